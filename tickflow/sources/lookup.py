@@ -86,11 +86,12 @@ def hash_as_of(hash_rows: DataFrame, updates: DataFrame, as_of) -> DataFrame:
 
     For each key and field the edit with the largest ``update_seq`` at or before
     ``as_of`` wins; a null value removes the field. Keys and fields never edited
-    keep the dump value.
+    keep the dump value. ``as_of=None`` applies every edit.
     """
-    cutoff = F.lit(as_of).cast("timestamp")
-    last_edit = (distinct_updates(updates).filter(F.col("update_ts") <= cutoff)
-                 .groupBy("hkey", "field")
+    edits = distinct_updates(updates)
+    if as_of is not None:
+        edits = edits.filter(F.col("update_ts") <= F.lit(as_of).cast("timestamp"))
+    last_edit = (edits.groupBy("hkey", "field")
                  .agg(F.max_by("value", "update_seq").alias("edit_value"),
                       F.max("update_seq").alias("edit_seq")))
     dump = hash_rows.dropDuplicates(["hkey", "field", "value"])
