@@ -9,11 +9,13 @@ import pytest
 
 from compare import assert_same
 from conftest import duck_for, folder
-from tickflow.plans import queries
+from tickflow.plans import queries, stream_queries
 from tickflow.plans.reference_sql import REFERENCE_SQL
 
 QUERY_FUNCTIONS = {name: getattr(queries, name) for name in REFERENCE_SQL if hasattr(queries, name)}
 QUERY_FUNCTIONS["read_ticket_stream"] = queries.read_ticket_messages
+QUERY_FUNCTIONS["ingest_ticket_feed"] = queries.accepted_tickets
+QUERY_FUNCTIONS["stream_color_units_running"] = stream_queries.stream_color_units_running
 
 FOLDERS = ["sf0.001", "odd"]
 

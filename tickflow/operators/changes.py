@@ -50,7 +50,8 @@ def change_reason() -> Column:
 
 
 def distinct_changes(log: DataFrame) -> DataFrame:
-    return log.dropDuplicates(["seq"])
+    """One row per change: rows repeating a ``seq`` are identical copies."""
+    return log.distinct()
 
 
 def invalid_changes(log: DataFrame) -> DataFrame:
@@ -123,7 +124,7 @@ def _ordered_concat(df: DataFrame, keys: list[str], order: str, text: str, name:
 def changes_append(log: DataFrame) -> DataFrame:
     """Append-built cells: the last put's value (empty without one) plus later appends in seq order."""
     apps = valid_changes(log, [APPEND]).join(_last_put(log), CELL, "left")
-    cells = apps.select(*CELL, "p_value").dropDuplicates(CELL)
+    cells = apps.select(*CELL, "p_value").distinct()
     after = apps.filter(F.col("p_seq").isNull() | (F.col("seq") > F.col("p_seq")))
     tail = _ordered_concat(after, CELL, "seq", "value", "tail")
     out = cells.join(tail, CELL, "left")

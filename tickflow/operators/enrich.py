@@ -156,10 +156,15 @@ def item_reason() -> Column:
             .when(~F.col("product_complete"), F.lit(INCOMPLETE_DIMENSION)))
 
 
+def classify_parsed(parsed: DataFrame, dims: Dimensions) -> DataFrame:
+    """Parsed messages with their store attributes and ``reason`` (null if accepted)."""
+    with_store = join_stores(parsed, dims)
+    return with_store.withColumn("reason", message_reason(with_store))
+
+
 def classify_messages(messages: DataFrame, dims: Dimensions) -> DataFrame:
     """Every distinct message parsed, with its store attributes and ``reason`` (null if accepted)."""
-    parsed = join_stores(parse_tickets(messages), dims)
-    return parsed.withColumn("reason", message_reason(parsed))
+    return classify_parsed(parse_tickets(messages), dims)
 
 
 def classify_items(classified: DataFrame, dims: Dimensions) -> DataFrame:

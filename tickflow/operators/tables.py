@@ -16,10 +16,15 @@ from tickflow.operators import kpis
 from tickflow.schemas import MONEY
 
 
-def latest_per_key(df: DataFrame, keys: list[str], newest_first: list[Column]) -> DataFrame:
-    """One row per key: the first in ``newest_first`` order (the last write)."""
-    w = Window.partitionBy(*keys).orderBy(*newest_first)
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """One row per key: the row with the largest ``order`` (the last write).
+
+    An aggregate rather than a window: partial aggregation keeps one candidate
+    per key and input partition before the shuffle.
+    """
+    values = [c for c in df.columns if c not in keys]
+    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_last"))
+    return latest.select(*keys, *[F.col(f"_last.{c}").alias(c) for c in values])
 
 
 SALE_LINES_TABLE_COLUMNS = [
@@ -35,7 +40,7 @@ def sale_lines_table(lines: DataFrame) -> DataFrame:
     The line from the latest-arriving message wins, ties to the larger feed position.
     """
     latest = latest_per_key(lines, ["brand", "ticket_id", "item_pos"],
-                            [F.desc("arrival_ts"), F.desc("topic_partition"), F.desc("msg_offset")])
+                            ["arrival_ts", "topic_partition", "msg_offset"])
     return latest.select(*SALE_LINES_TABLE_COLUMNS)
 
 

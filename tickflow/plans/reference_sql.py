@@ -591,3 +591,63 @@ REFERENCE_SQL = {
     "unknown_keys_report": UNKNOWN_KEYS_REPORT_SQL,
     "offset_gap_report": OFFSET_GAP_REPORT_SQL,
 }
+
+INGEST_TICKET_FEED_SQL = _with("""
+SELECT topic_partition, msg_offset, arrival_ts, ticket_id, store_id, sale_ts, payment_method, items
+FROM parsed WHERE status IS NULL
+""")
+
+STREAM_COLOR_UNITS_RUNNING_SQL = _with("""
+SELECT color, count(*) AS units, max(sale_ts) AS last_sale_ts FROM lines GROUP BY color
+""")
+
+PRODUCTS_AS_OF_END_SQL = r"""
+WITH dump AS (SELECT DISTINCT hkey, field, value FROM lookup_hash),
+edits AS (SELECT DISTINCT * FROM lookup_updates),
+last_edit AS (
+  SELECT hkey, field, value, update_seq AS s FROM edits
+  QUALIFY row_number() OVER (PARTITION BY hkey, field ORDER BY update_seq DESC) = 1
+),
+merged AS (
+  SELECT COALESCE(d.hkey, e.hkey) AS hkey, COALESCE(d.field, e.field) AS field,
+    CASE WHEN e.s IS NOT NULL THEN e.value ELSE d.value END AS value
+  FROM dump d FULL OUTER JOIN last_edit e ON d.hkey = e.hkey AND d.field = e.field
+),
+h AS (SELECT * FROM merged WHERE value IS NOT NULL AND field IN ('ben', 'color', 'talla', 'nombre', 'modelo', 'clase')),
+p AS (
+  SELECT hkey AS product_id,
+    CASE WHEN regexp_full_match(max(value) FILTER (WHERE field = 'ben'), '-?[0-9]+(\.[0-9]+)?')
+         THEN TRY_CAST(max(value) FILTER (WHERE field = 'ben') AS DECIMAL(18, 2)) END AS profit,
+    max(value) FILTER (WHERE field = 'color') AS color, max(value) FILTER (WHERE field = 'talla') AS size_label,
+    max(value) FILTER (WHERE field = 'nombre') AS product_name, max(value) FILTER (WHERE field = 'modelo') AS model,
+    max(value) FILTER (WHERE field = 'clase') AS product_class
+  FROM h GROUP BY hkey
+)
+SELECT *, profit IS NOT NULL AND color IS NOT NULL AND size_label IS NOT NULL AND product_name IS NOT NULL
+  AND model IS NOT NULL AND product_class IS NOT NULL AS complete
+FROM p
+"""
+
+DIMENSION_CHANGE_HISTORY_SQL = """
+WITH events AS (
+  SELECT DISTINCT hkey, field, value, NULL::TIMESTAMP AS ts, NULL::BIGINT AS seq FROM lookup_hash
+  UNION ALL
+  SELECT DISTINCT hkey, field, value, timezone('UTC', update_ts), update_seq FROM lookup_updates
+),
+ordered AS (
+  SELECT *, lag(value) OVER w AS prev, row_number() OVER w AS rn FROM events
+  WINDOW w AS (PARTITION BY hkey, field ORDER BY seq ASC NULLS FIRST)
+),
+changes AS (SELECT * FROM ordered WHERE rn = 1 OR value IS DISTINCT FROM prev),
+periods AS (
+  SELECT *, lead(ts) OVER (PARTITION BY hkey, field ORDER BY seq ASC NULLS FIRST) AS valid_to FROM changes
+)
+SELECT hkey, field, value, ts AS valid_from, valid_to FROM periods WHERE value IS NOT NULL
+"""
+
+REFERENCE_SQL.update({
+    "ingest_ticket_feed": INGEST_TICKET_FEED_SQL,
+    "stream_color_units_running": STREAM_COLOR_UNITS_RUNNING_SQL,
+    "products_as_of": PRODUCTS_AS_OF_END_SQL,
+    "dimension_change_history": DIMENSION_CHANGE_HISTORY_SQL,
+})

@@ -8,6 +8,8 @@ under a new offset is a different message and is kept.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,16 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(stream_path(path))
+
+
+def stream_path(path: str) -> str:
+    """A path the file stream source accepts: folders as they are, a single
+    local file as a glob matching exactly that file."""
+    if os.path.isfile(path):
+        folder, name = os.path.split(path)
+        return os.path.join(folder, "{" + name + "}")
+    return path
 
 
 def read_kafka_feed(spark: SparkSession, bootstrap_servers: str, topic: str,
@@ -53,12 +64,14 @@ def read_kafka_feed(spark: SparkSession, bootstrap_servers: str, topic: str,
 
 
 def distinct_messages(feed: DataFrame) -> DataFrame:
-    """One row per message position; redeliveries are identical copies.
+    """One row per message position.
 
-    Partial aggregation removes copies within each input partition before the
-    shuffle, so redelivery bursts do not travel over the network.
+    Redeliveries of a position are identical copies, so ``distinct`` removes
+    them exactly; it is a plain hash aggregate whose partial step drops copies
+    within each input partition before the shuffle, so redelivery bursts do
+    not travel over the network.
     """
-    return feed.dropDuplicates(MESSAGE_KEY)
+    return feed.distinct()
 
 
 def distinct_messages_in_stream(feed: DataFrame, watermark: str = "1 day") -> DataFrame:

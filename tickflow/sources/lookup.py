@@ -77,8 +77,8 @@ def product_dimension(hash_rows: DataFrame) -> DataFrame:
 
 
 def distinct_updates(updates: DataFrame) -> DataFrame:
-    """Timed edits with repeated deliveries (same ``update_seq``) collapsed."""
-    return updates.dropDuplicates(["update_seq"])
+    """Timed edits with repeated deliveries (identical rows with the same ``update_seq``) collapsed."""
+    return updates.distinct()
 
 
 def hash_as_of(hash_rows: DataFrame, updates: DataFrame, as_of) -> DataFrame:
@@ -94,7 +94,7 @@ def hash_as_of(hash_rows: DataFrame, updates: DataFrame, as_of) -> DataFrame:
     last_edit = (edits.groupBy("hkey", "field")
                  .agg(F.max_by("value", "update_seq").alias("edit_value"),
                       F.max("update_seq").alias("edit_seq")))
-    dump = hash_rows.dropDuplicates(["hkey", "field", "value"])
+    dump = hash_rows.select("hkey", "field", "value").distinct()
     merged = dump.join(last_edit, ["hkey", "field"], "full_outer")
     value = F.when(F.col("edit_seq").isNotNull(), F.col("edit_value")).otherwise(F.col("value"))
     return (merged.select("hkey", "field", value.alias("value"))
@@ -117,7 +117,7 @@ def change_history(hash_rows: DataFrame, updates: DataFrame) -> DataFrame:
     already held starts no new period, removed periods give no row, and
     ``valid_to`` (exclusive) is null while a value is current.
     """
-    dump = (hash_rows.dropDuplicates(["hkey", "field", "value"])
+    dump = (hash_rows.select("hkey", "field", "value").distinct()
             .select("hkey", "field", "value", F.lit(None).cast("timestamp").alias("ts"),
                     F.lit(None).cast("bigint").alias("seq")))
     edits = distinct_updates(updates).select(
