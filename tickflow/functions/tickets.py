@@ -12,11 +12,15 @@ is looked up by its case-sensitive name and checked for its JSON kind:
 The status of a message is the first failing check: ``malformed_json`` (null,
 empty or not a JSON object), ``missing_field`` (a field absent or JSON null),
 ``bad_field`` (a field of the wrong kind). Other fields are ignored.
+
+The work is staged as successive projections (parse, look up, classify,
+convert) so that each intermediate value is computed once per message;
+Catalyst keeps the stages apart because merging them would repeat the parse.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.numbers import INTEGER_TEXT
@@ -30,71 +34,67 @@ MALFORMED_JSON = "malformed_json"
 MISSING_FIELD = "missing_field"
 BAD_FIELD = "bad_field"
 
-
-def _field(doc: Column, name: str) -> Column:
-    return F.try_variant_get(doc, f"$.{name}", "variant")
+# JSON field name -> short name of its temporary columns.
+_FIELDS = {"id_Transaccion": "tid", "id_Tienda": "sid", "fecha": "fecha", "metodoPago": "pay", "Prendas": "items"}
+_INTEGER_FIELDS = ("tid", "sid", "fecha")
 
 
 def _kind(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def _present(value: Column) -> Column:
-    return value.isNotNull() & ~F.is_variant_null(value)
-
-
-def _integer(value: Column) -> Column:
-    """The field as a 64-bit integer, or null when it is not an integer."""
-    kind = _kind(value)
-    text = F.try_variant_get(value, "$", "string")
-    return (F.when(kind.isin(*INTEGRAL_KINDS), F.try_variant_get(value, "$", "bigint"))
-            .when((kind == "STRING") & text.rlike(INTEGER_TEXT), text.try_cast("bigint")))
-
-
-def _items(value: Column) -> Column:
-    elements = F.try_variant_get(value, "$", "array<variant>")
-    return F.transform(
-        elements,
-        lambda e: F.when(_kind(e) == "STRING", F.try_variant_get(e, "$", "string")).otherwise(F.to_json(e)))
+def _element_text(e: Column) -> Column:
+    return F.when(_kind(e) == "STRING", F.try_variant_get(e, "$", "string")).otherwise(F.to_json(e))
 
 
-def parse_ticket_columns(value: Column) -> dict[str, Column]:
-    """Columns ``ticket_id, store_id, sale_ts, payment_method, items, status`` for one message.
+def parse_ticket_frame(messages: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``ticket_id, store_id, sale_ts, payment_method, items, status`` to each message.
 
     Fields are null when absent, JSON null or of the wrong kind, and all five
     are null for malformed JSON. ``status`` is null for a valid ticket.
     """
-    doc = F.try_parse_json(value)
-    is_object = F.coalesce(_kind(doc).startswith("OBJECT"), F.lit(False))
-    raw = {name: _field(doc, name) for name in
-           ("id_Transaccion", "id_Tienda", "fecha", "metodoPago", "Prendas")}
-
-    ticket_id = _integer(raw["id_Transaccion"])
-    store_id = _integer(raw["id_Tienda"])
-    fecha = _integer(raw["fecha"])
-    fecha_ok = fecha.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
-    sale_ts = F.when(fecha_ok, F.timestamp_seconds(fecha))
-    payment = F.when(_kind(raw["metodoPago"]) == "STRING",
-                     F.try_variant_get(raw["metodoPago"], "$", "string"))
-    items = F.when(_kind(raw["Prendas"]).startswith("ARRAY"), _items(raw["Prendas"]))
-
-    all_present = F.lit(True)
-    for v in raw.values():
-        all_present = all_present & _present(v)
-    all_valid = (ticket_id.isNotNull() & store_id.isNotNull() & F.coalesce(fecha_ok, F.lit(False))
-                 & payment.isNotNull() & items.isNotNull())
-    status = (F.when(~is_object, F.lit(MALFORMED_JSON))
-              .when(~all_present, F.lit(MISSING_FIELD))
-              .when(~all_valid, F.lit(BAD_FIELD)))
+    doc = F.try_parse_json(F.col(value))
+    staged = messages.withColumn("_doc", doc)
+    staged = staged.withColumn(
+        "_is_object", F.col("_doc").isNotNull() & F.coalesce(F.col(value).rlike(r"^\s*\{"), F.lit(False)))
+    staged = staged.select(
+        "*", *[F.try_variant_get(F.col("_doc"), f"$.{name}", "variant").alias(f"_v_{short}")
+               for name, short in _FIELDS.items()])
+    staged = staged.select(
+        "*", *[_kind(F.col(f"_v_{short}")).alias(f"_k_{short}") for short in _FIELDS.values()],
+        *[F.try_variant_get(F.col(f"_v_{short}"), "$", "string").alias(f"_s_{short}") for short in _INTEGER_FIELDS])
+
+    def integer(short: str) -> Column:
+        kind, text = F.col(f"_k_{short}"), F.col(f"_s_{short}")
+        return (F.when(kind.isin(*INTEGRAL_KINDS), text.try_cast("bigint"))
+                .when((kind == "STRING") & text.rlike(INTEGER_TEXT), text.try_cast("bigint")))
+
+    staged = staged.select(
+        "*", integer("tid").alias("_tid"), integer("sid").alias("_sid"), integer("fecha").alias("_fecha"),
+        F.when(F.col("_k_pay") == "STRING", F.try_variant_get(F.col("_v_pay"), "$", "string")).alias("_pay"),
+        F.when(F.col("_k_items").startswith("ARRAY"),
+               F.transform(F.try_variant_get(F.col("_v_items"), "$", "array<variant>"), _element_text))
+        .alias("_items"))
+
+    fecha_ok = F.coalesce(F.col("_fecha").between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS), F.lit(False))
+    present = F.lit(True)
+    for short in _FIELDS.values():
+        present = present & F.coalesce(F.col(f"_k_{short}") != "VOID", F.lit(False))
+    valid = (F.col("_tid").isNotNull() & F.col("_sid").isNotNull() & fecha_ok & F.col("_pay").isNotNull()
+             & F.col("_items").isNotNull())
+    status = (F.when(~F.col("_is_object"), F.lit(MALFORMED_JSON))
+              .when(~present, F.lit(MISSING_FIELD))
+              .when(~valid, F.lit(BAD_FIELD)))
 
     def keep(c: Column) -> Column:
-        return F.when(is_object, c)
-
-    return {
-        "ticket_id": keep(ticket_id),
-        "store_id": keep(store_id),
-        "sale_ts": keep(sale_ts),
-        "payment_method": keep(payment),
-        "items": keep(items),
-        "status": status,
-    }
+        return F.when(F.col("_is_object"), c)
+
+    out = staged.select(
+        *messages.columns,
+        keep(F.col("_tid")).alias("ticket_id"),
+        keep(F.col("_sid")).alias("store_id"),
+        keep(F.when(fecha_ok, F.timestamp_seconds(F.col("_fecha")))).alias("sale_ts"),
+        keep(F.col("_pay")).alias("payment_method"),
+        keep(F.col("_items")).alias("items"),
+        status.alias("status"))
+    return out

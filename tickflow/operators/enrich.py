@@ -38,6 +38,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS)
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def dimension_sizes(hash_rows: DataFrame) -> tuple[int, int]:
+    """Number of store keys and of product keys in the hash, counted in one job."""
+    store = F.when(F.col("field").isin(*STORE_FIELDS.keys()), F.col("hkey"))
+    product = F.when(F.col("field").isin(*PRODUCT_FIELDS.keys()), F.col("hkey"))
+    row = hash_rows.agg(F.count_distinct(store).alias("s"), F.count_distinct(product).alias("p")).first()
+    return int(row["s"]), int(row["p"])
+
+
 @dataclass
 class Dimensions:
     """Store and product tables used for enrichment.
@@ -59,7 +67,9 @@ class Dimensions:
         products = product_dimension(hash_rows).select(
             F.col("product_id").alias("product_key"), *PRODUCT_COLUMNS,
             F.col("complete").alias("product_complete"))
-        return cls(bounded_broadcast(stores, max_broadcast_rows), bounded_broadcast(products, max_broadcast_rows))
+        n_stores, n_products = dimension_sizes(hash_rows)
+        return cls(F.broadcast(stores) if n_stores <= max_broadcast_rows else stores,
+                   F.broadcast(products) if n_products <= max_broadcast_rows else products)
 
     @classmethod
     def from_hash_with_edits(cls, hash_rows: DataFrame, updates: DataFrame,

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.tickets import parse_ticket_columns
+from tickflow.functions.tickets import parse_ticket_frame
 
 TICKET_COLUMNS = ["ticket_id", "store_id", "sale_ts", "payment_method", "items"]
 
@@ -20,8 +20,7 @@ def parse_tickets(messages: DataFrame) -> DataFrame:
     ``status`` is null for a valid ticket, else ``malformed_json``,
     ``missing_field`` or ``bad_field``. The message columns are kept.
     """
-    cols = parse_ticket_columns(F.col("value"))
-    return messages.select("*", *[c.alias(name) for name, c in cols.items()])
+    return parse_ticket_frame(messages)
 
 
 def accepted_tickets(parsed: DataFrame) -> DataFrame:

@@ -14,9 +14,11 @@ them and summed again inside the same partitions, without another shuffle.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tickflow.functions.timefmt import MICROS, bucket_start, shift_seconds
 from tickflow.schemas import MONEY
@@ -29,8 +31,10 @@ SLIDE = 30
 class Measure:
     """One output of a windowed KPI.
 
-    kind: ``sum`` (of ``column``), ``count`` (lines), ``max`` (of ``column``) or
-    ``max_by`` (``column`` of the row with the largest ``order``, a list of columns).
+    kind: ``sum`` (of ``column``), ``money`` (sum of a money column, carried as
+    whole cents in a 64-bit integer so aggregation buffers stay fixed-width),
+    ``count`` (lines), ``max`` (of ``column``) or ``max_by`` (``column`` of the
+    row with the largest ``order``, a list of columns).
     """
 
     name: str
@@ -39,6 +43,8 @@ class Measure:
     order: tuple[str, ...] = ()
 
     def partial(self) -> list[Column]:
+        if self.kind == "money":
+            return [F.sum(to_cents(F.col(self.column))).alias(self.name)]
         if self.kind == "sum":
             return [F.sum(self.column).alias(self.name)]
         if self.kind == "count":
@@ -51,14 +57,14 @@ class Measure:
         raise ValueError(f"unknown measure kind {self.kind}")
 
     def combine(self) -> list[Column]:
-        if self.kind in ("sum", "count"):
+        if self.kind in ("sum", "count", "money"):
             return [F.sum(self.name).alias(self.name)]
         if self.kind == "max":
             return [F.max(self.name).alias(self.name)]
         return [F.max_by(self.name, f"{self.name}__ord").alias(self.name)]
 
 
-REVENUE = Measure("revenue", "sum", "price")
+REVENUE = Measure("revenue", "money", "price")
 UNITS = Measure("units", "count")
 LAST_SALE = Measure("last_sale_ts", "max", "sale_ts")
 # Sale time of the line whose message arrived last.
@@ -66,10 +72,22 @@ LAST_ARRIVED_SALE = Measure("last_sale_ts", "max_by", "sale_ts",
                             ("arrival_ts", "topic_partition", "msg_offset", "item_pos"))
 
 
+def to_cents(money: Column) -> Column:
+    """A DECIMAL(18,2) amount as whole cents (exact)."""
+    return (money * F.lit(100)).cast("bigint")
+
+
+def from_cents(cents: Column) -> Column:
+    """Whole cents back to DECIMAL(18,2) (exact)."""
+    return (cents.cast(DecimalType(20, 0)) * F.lit(Decimal("0.01"))).cast(MONEY)
+
+
 def _finish(df: DataFrame, measures: list[Measure]) -> DataFrame:
     out = df
     for m in measures:
-        if m.kind == "sum":
+        if m.kind == "money":
+            out = out.withColumn(m.name, from_cents(F.col(m.name)))
+        elif m.kind == "sum":
             out = out.withColumn(m.name, F.col(m.name).cast(MONEY))
         elif m.kind == "count":
             out = out.withColumn(m.name, F.col(m.name).cast("bigint"))
@@ -150,7 +168,8 @@ def country_sales_hourly(lines: DataFrame) -> DataFrame:
     out = (lines.groupBy(ws, "country")
            .agg(F.min_by("sales_zone", first).alias("sales_zone"),
                 F.max("sale_ts").alias("last_sale_ts"),
-                F.sum("price").cast(MONEY).alias("revenue")))
+                F.sum(to_cents(F.col("price"))).alias("revenue")))
+    out = out.withColumn("revenue", from_cents(F.col("revenue")))
     return out.select("window_start", shift_seconds(F.col("window_start"), HOUR).alias("window_end"),
                       "country", "sales_zone", "last_sale_ts", "revenue")
 

@@ -67,7 +67,7 @@ def store_sales_table(lines: DataFrame, stores: DataFrame, as_of=None) -> DataFr
     with_end = panes.withColumn("window_end", end)
     in_window = with_end.filter(F.col("pane_start") >= shift_seconds(F.col("window_end"), -kpis.HOUR))
     agg = in_window.groupBy("store_id", "window_end").agg(
-        F.max("last_sale_ts").alias("last_sale_ts"), F.sum("revenue").cast(MONEY).alias("revenue"))
+        F.max("last_sale_ts").alias("last_sale_ts"), kpis.from_cents(F.sum("revenue")).alias("revenue"))
     attrs = kpis.store_attributes(stores)
     out = agg.join(attrs, F.col("store_id").cast("string") == F.col("store_key"), "left")
     return out.select("brand", "store_id", "section", "country", "store_region", "sales_zone", "window_end",
