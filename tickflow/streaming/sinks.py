@@ -54,7 +54,8 @@ class KeyedTable:
         values = [c for c in rows.columns if c not in self.keys and c != BATCH_COLUMN]
         rank: Column = F.struct(*[F.col(c) for c in self.order], F.col(BATCH_COLUMN))
         latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), rank).alias("_last"))
-        return latest.select(*self.keys, *[F.col(f"_last.{c}").alias(c) for c in values])
+        written = [c for c in rows.columns if c != BATCH_COLUMN]
+        return latest.select(*[F.col(c) if c in self.keys else F.col(f"_last.{c}").alias(c) for c in written])
 
     def compact(self, spark: SparkSession, snapshot_path: str) -> DataFrame:
         """Write the current table as one snapshot at ``snapshot_path`` and return it."""
