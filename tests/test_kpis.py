@@ -93,8 +93,9 @@ def test_sliding_kpis(lines, stores):
     assert {r["units"] for r in color.filter(F.col("color") == "Negro").collect()} == {2}
 
 
-def test_pane_plan_equals_direct_window(lines):
-    panes = kpis.sliding_kpi(lines, ["color"], [kpis.LAST_SALE, kpis.UNITS])
+@pytest.mark.parametrize("plan", ["expand", "range", "auto"])
+def test_pane_plans_equal_direct_window(lines, plan):
+    panes = kpis.sliding_kpi(lines, ["color"], [kpis.LAST_SALE, kpis.UNITS], plan=plan)
     w = F.window("sale_ts", "1 hour", "30 seconds")
     direct = lines.groupBy(w.alias("w"), "color").agg(F.max("sale_ts").alias("last_sale_ts"),
                                                       F.count(F.lit(1)).alias("units"))
@@ -161,3 +162,22 @@ def test_stored_store_table_shows_last_pane(lines, stores):
     early = {r["store_id"]: r["revenue"]
              for r in tables.store_sales_table(lines, stores, as_of="2017-05-19 11:28:00").collect()}
     assert early == {2294: D("421.62"), 7303: D("64.05"), 4035: D("321.95")}
+
+
+def test_sliding_plans_agree_on_dense_and_sparse_keys(spark):
+    base = dt.datetime(2026, 3, 2, 10, 0, 0)
+    # A dense key with a sale every 7 s for three hours, and a sparse key with a few sales.
+    rows = [("dense", base + dt.timedelta(seconds=7 * i), D("1.25"), dt.datetime(2026, 3, 2), 0, i, 0)
+            for i in range(1500)]
+    rows += [("sparse", base + dt.timedelta(minutes=50 * i), D("2.00"), dt.datetime(2026, 3, 2), 1, i, 0)
+             for i in range(4)]
+    df = spark.createDataFrame(rows, f"color string, sale_ts timestamp, price {MONEY.simpleString()}, "
+                                     "arrival_ts timestamp, topic_partition int, msg_offset bigint, item_pos int")
+    measures = [kpis.LAST_SALE, kpis.UNITS, kpis.REVENUE, kpis.LAST_ARRIVED_SALE]
+    expand = kpis.sliding_kpi(df, ["color"], measures[:3], plan="expand")
+    ranged = kpis.sliding_kpi(df, ["color"], measures[:3], plan="range")
+    assert expand.exceptAll(ranged).count() == 0 and ranged.exceptAll(expand).count() == 0
+    assert kpis.choose_window_plan(kpis.pane_aggregate(df.filter(F.col("color") == "dense"), ["color"],
+                                                       measures[:3]), ["color"], 120, 30) == "range"
+    by_arrival = [kpis.sliding_kpi(df, ["color"], [measures[3]], time_col="sale_ts", plan=p) for p in ("expand", "range")]
+    assert by_arrival[0].exceptAll(by_arrival[1]).count() == 0

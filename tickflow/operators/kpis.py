@@ -6,9 +6,11 @@ Every windowed result carries ``window_start``, ``window_end`` and
 
 Sliding windows (one hour, every 30 s) put each line in 120 windows. Instead
 of expanding lines 120-fold, lines are first summed into 30-second panes per
-key (partial aggregation absorbs hot keys before the shuffle), the panes are
-hash-partitioned by key, and only then expanded to the windows that contain
-them and summed again inside the same partitions, without another shuffle.
+key (partial aggregation absorbs hot keys before the shuffle). Panes then
+become windows by one of two exact plans, chosen by pane density: expansion
+of each pane to its windows inside key partitions (cheapest when panes are
+sparse), or one row per distinct window start summed with a range frame
+(linear in panes plus windows, for dense keys at large scale).
 """
 
 from __future__ import annotations
@@ -16,12 +18,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tickflow.functions.timefmt import MICROS, bucket_start, shift_seconds
 from tickflow.schemas import MONEY
+from tickflow.session import checkpoint_root
 
 HOUR = 3600
 SLIDE = 30
@@ -106,11 +109,15 @@ def tumbling_kpi(lines: DataFrame, keys: list[str], measures: list[Measure], siz
 
 
 def sliding_kpi(lines: DataFrame, keys: list[str], measures: list[Measure], size_seconds: int = HOUR,
-                slide_seconds: int = SLIDE, time_col: str = "sale_ts") -> DataFrame:
+                slide_seconds: int = SLIDE, time_col: str = "sale_ts", plan: str = "auto") -> DataFrame:
     """One row per sliding window and key with at least one line.
 
-    Uses the pane plan when the slide divides the size, else Spark's
-    ``window`` expression.
+    Lines are first summed into panes of one slide per key. ``plan`` picks how
+    panes become windows: ``expand`` (each pane to every window holding it),
+    ``range`` (each window start generated once, panes summed by a range
+    frame) or ``auto``, which materialises the pane table with ``checkpoint()``
+    and picks the cheaper plan for its density (:func:`choose_window_plan`).
+    Spark's ``window`` expression is used when the slide does not divide the size.
     """
     if size_seconds % slide_seconds != 0:
         w = F.window(time_col, f"{size_seconds} seconds", f"{slide_seconds} seconds")
@@ -121,7 +128,39 @@ def sliding_kpi(lines: DataFrame, keys: list[str], measures: list[Measure], size
         return _finish(out, measures)
 
     panes = pane_aggregate(lines, keys, measures, slide_seconds, time_col)
-    return windows_from_panes(panes, keys, measures, size_seconds, slide_seconds)
+    if plan == "auto":
+        checkpoint_root(panes.sparkSession)
+        panes = panes.checkpoint()
+        plan = choose_window_plan(panes, keys, size_seconds // slide_seconds, slide_seconds)
+    if plan == "range":
+        return windows_from_panes(panes, keys, measures, size_seconds, slide_seconds)
+    return windows_by_expansion(panes, keys, measures, size_seconds, slide_seconds)
+
+
+# Per-row cost of the range-frame plan relative to the expansion plan (measured on local[8]).
+RANGE_PLAN_ROW_COST = 6
+
+
+def choose_window_plan(panes: DataFrame, keys: list[str], panes_per_window: int, slide_seconds: int) -> str:
+    """``range`` when panes are dense enough that generating each window start once pays off.
+
+    Expansion handles ``panes_per_window`` rows per pane; the range plan handles
+    one row per pane plus one per distinct window start, at most the key's span
+    in slides plus one window. Sparse keys gain nothing from it, dense ones
+    (a pane in most slides) up to ``panes_per_window`` times.
+    """
+    step = slide_seconds * MICROS
+    span = (F.max(F.unix_micros("pane_start")) - F.min(F.unix_micros("pane_start"))) / F.lit(step) + F.lit(1)
+    per_key = panes.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), span.alias("span"))
+    row = per_key.agg(
+        F.sum("n").alias("panes"),
+        F.sum(F.least(F.col("span") + F.lit(panes_per_window - 1), F.col("n") * F.lit(panes_per_window)))
+        .alias("starts")).first()
+    if not row["panes"]:
+        return "expand"
+    expanded_rows = row["panes"] * panes_per_window
+    range_rows = row["panes"] + row["starts"]
+    return "range" if range_rows * RANGE_PLAN_ROW_COST < expanded_rows else "expand"
 
 
 def pane_aggregate(lines: DataFrame, keys: list[str], measures: list[Measure], slide_seconds: int = SLIDE,
@@ -132,9 +171,14 @@ def pane_aggregate(lines: DataFrame, keys: list[str], measures: list[Measure], s
     return lines.groupBy(*keys, pane).agg(*aggs)
 
 
-def windows_from_panes(panes: DataFrame, keys: list[str], measures: list[Measure], size_seconds: int = HOUR,
-                       slide_seconds: int = SLIDE) -> DataFrame:
-    """Expand each pane to the windows that contain it and combine per window and key."""
+def windows_by_expansion(panes: DataFrame, keys: list[str], measures: list[Measure], size_seconds: int = HOUR,
+                         slide_seconds: int = SLIDE) -> DataFrame:
+    """Expand each pane to every window containing it and combine per window and key.
+
+    Panes are hash-partitioned by key first, so the combining aggregation runs
+    inside those partitions without another shuffle; hot keys were already
+    reduced to one row per pane by partial aggregation.
+    """
     n = size_seconds // slide_seconds
     step = F.lit(slide_seconds * MICROS)
     expanded = (panes.repartition(*keys)
@@ -146,6 +190,48 @@ def windows_from_panes(panes: DataFrame, keys: list[str], measures: list[Measure
     return _finish(out.select("window_start", "window_end", *keys, *[m.name for m in measures]), measures)
 
 
+def windows_from_panes(panes: DataFrame, keys: list[str], measures: list[Measure], size_seconds: int = HOUR,
+                       slide_seconds: int = SLIDE) -> DataFrame:
+    """Combine pane results into every sliding window holding at least one pane (range plan).
+
+    Each pane adds only the window starts no earlier pane of its key already
+    produced (those after the previous pane, up to the pane itself), so every
+    window start is generated once; a range frame of one window length then
+    sums the panes of each window. Work is linear in panes plus windows, and
+    a key's partition never holds more than two rows per slide of the period,
+    however hot the key is. Both window functions share one partitioning.
+    """
+    size_us = size_seconds * MICROS
+    step = slide_seconds * MICROS
+    by_key = Window.partitionBy(*keys)
+    t = F.unix_micros("pane_start")
+    prev = F.lag(t).over(by_key.orderBy("pane_start"))
+    first_new = F.when(prev.isNull(), t - F.lit(size_us - step)).otherwise(
+        F.greatest(t - F.lit(size_us - step), prev + F.lit(step)))
+    value_fields = [c for m in measures for c in ([m.name] + ([f"{m.name}__ord"] if m.kind == "max_by" else []))]
+    pane_row = F.struct(t.alias("t"), F.lit(False).alias("is_start"), *[F.col(c) for c in value_fields])
+    null_values = [F.lit(None).cast(panes.schema[c].dataType).alias(c) for c in value_fields]
+    start_rows = F.transform(F.sequence(F.col("_first"), t, F.lit(step)),
+                             lambda s: F.struct(s.alias("t"), F.lit(True).alias("is_start"), *null_values))
+    rows = (panes.withColumn("_first", first_new)
+            .select(*keys, F.inline(F.concat(F.array(pane_row), start_rows))))
+    frame = by_key.orderBy("t").rangeBetween(0, size_us - 1)
+    over = []
+    for m in measures:
+        if m.kind in ("sum", "count", "money"):
+            over.append(F.sum(m.name).over(frame).alias(m.name))
+        elif m.kind == "max":
+            over.append(F.max(m.name).over(frame).alias(m.name))
+        else:
+            best = F.max(F.struct(F.col(f"{m.name}__ord").alias("o"), F.col(m.name).alias("v"))).over(frame)
+            over.append(best["v"].alias(m.name))
+    windows = rows.select(*keys, "t", "is_start", *over).filter(F.col("is_start"))
+    out = windows.select(F.timestamp_micros("t").alias("window_start"),
+                         F.timestamp_micros(F.col("t") + F.lit(size_us)).alias("window_end"),
+                         *keys, *[m.name for m in measures])
+    return _finish(out, measures)
+
+
 def total_sales_tumbling(lines: DataFrame, size_seconds: int = 20) -> DataFrame:
     """Revenue and line count of all lines per tumbling window (no key)."""
     out = tumbling_kpi(lines, [], [Measure("lines", "count"), REVENUE], size_seconds)
