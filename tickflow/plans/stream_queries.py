@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tickflow.operators import enrich, kpis, ranking, tables
 from tickflow.plans.catalog import Catalog
 from tickflow.schemas import FEED_SCHEMA, MONEY, SALE_LINE_COLUMNS
-from tickflow.session import work_dir
+from tickflow.session import use_rocksdb_state, work_dir
 from tickflow.sources.feed import read_feed_stream
 from tickflow.streaming import jobs
 from tickflow.streaming.sinks import KeyedTable
@@ -33,6 +33,7 @@ class _Run:
 
     def __init__(self, spark: SparkSession, name: str):
         self.root = work_dir(spark, name)
+        use_rocksdb_state(spark)
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)

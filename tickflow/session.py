@@ -24,8 +24,25 @@ RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
+STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DEFAULT_PROVIDER_SUFFIX = "HDFSBackedStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off the JVM heap) unless another store was chosen.
+
+    Sliding windows keep one state row per open window and key; the default
+    in-memory store would hold all of them on the heap. Applies to queries
+    started afterwards with new checkpoints.
+    """
+    current = spark.conf.get(STATE_STORE_PROVIDER, None)
+    if current is None or current.endswith(DEFAULT_PROVIDER_SUFFIX):
+        spark.conf.set(STATE_STORE_PROVIDER, ROCKSDB_PROVIDER)
+
 
 def build_session(master: str = "local[*]", app_name: str = "tickflow",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:

@@ -223,6 +223,11 @@ class TicketControlTables:
         return self.table("sale_lines", ["brand", "ticket_id", "item_pos"],
                           ["arrival_ts", "topic_partition", "msg_offset"])
 
+    @property
+    def line_log(self) -> str:
+        """Folder of the append-only log of enriched lines (a Parquet file sink)."""
+        return os.path.join(self.root, "line_log")
+
     @property
     def quarantine(self) -> KeyedTable:
         return self.table("quarantine", ["topic_partition", "msg_offset", "item_pos"])
@@ -254,45 +259,57 @@ def _hour_of_last_sale(batch: DataFrame) -> DataFrame:
 
 def start_ticket_control_job(spark: SparkSession, feed_source, hash_rows: DataFrame, load_dimensions,
                              out: TicketControlTables, checkpoint_root: str, trigger: dict | None = None) -> list:
-    """Start the application: fact table and quarantine, and the five KPI tables.
-
-    ``feed_source()`` returns a new feed stream (one per query). The fact
-    stage re-loads dimensions every batch; the KPI stages enrich with the
-    dimensions as loaded at start (stream-static broadcast joins) and write
-    sliding windows in update mode into tables keyed like the stored tables.
+    """Start the application: fact table and quarantine, a log of enriched lines, and the five KPI tables.
+
+    ``feed_source()`` returns a new feed stream. Two queries read the feed: the
+    fact stage (dimensions re-loaded every batch, rejects to the quarantine)
+    and the line log, which appends enriched lines through Spark's Parquet
+    file sink, whose commit log makes it exactly-once. The five KPI queries
+    read that log as a stream, watermarked on sale time, so the feed is parsed
+    twice rather than once per KPI. With an ``availableNow`` trigger the KPI
+    queries start once the log is complete.
     """
     def ck(name: str) -> str:
         return os.path.join(checkpoint_root, name)
 
+    trigger = trigger or {"availableNow": True}
     dims = enrich.Dimensions.from_hash(hash_rows)
     queries = [start_enrichment(feed_source(), load_dimensions, out.sale_lines, out.quarantine, ck("facts"),
                                 trigger)]
-
-    store = sliding_stream(sale_time_line_stream(feed_source(), dims), ["store_id"],
+    log_lines = line_stream(feed_source(), dims)
+    line_log = (log_lines.writeStream.format("parquet").option("path", out.line_log)
+                .option("checkpointLocation", ck("line_log")).trigger(**trigger).start())
+    queries.append(line_log)
+    if trigger.get("availableNow"):
+        await_all(line_log)
+
+    def lines() -> DataFrame:
+        stream = spark.readStream.schema(log_lines.schema).parquet(out.line_log)
+        return stream.withWatermark("sale_ts", SALE_TIME_LATENESS)
+
+    store = sliding_stream(lines(), ["store_id"],
                            {"last_sale_ts": F.max("sale_ts"), "revenue": F.sum("price").cast(MONEY)})
     queries.append(start_keyed(store, out.store_sales, ck("store_sales"),
                                transform=attach_store_attributes(dims.stores), trigger=trigger))
 
-    product = sliding_stream(sale_time_line_stream(feed_source(), dims), ["brand", "product_class", "model"],
+    product = sliding_stream(lines(), ["brand", "product_class", "model"],
                              {"last_sale_ts": F.max("sale_ts"), "units": F.count(F.lit(1))})
     queries.append(start_keyed(product, out.product_units, ck("product_units"), transform=_hour_of_last_sale,
                                trigger=trigger))
 
-    color = sliding_stream(sale_time_line_stream(feed_source(), dims), ["color"],
-                           {"last_sale_ts": F.max("sale_ts"), "units": F.count(F.lit(1))})
+    color = sliding_stream(lines(), ["color"], {"last_sale_ts": F.max("sale_ts"), "units": F.count(F.lit(1))})
     queries.append(start_keyed(color, out.color_units, ck("color_units"), transform=_hour_of_last_sale,
                                trigger=trigger))
 
-    lines = sale_time_line_stream(feed_source(), dims)
     first = F.struct("sale_ts", "ticket_id", "item_pos")
-    country = lines.groupBy(F.window("sale_ts", "1 hour"), "country").agg(
+    country = lines().groupBy(F.window("sale_ts", "1 hour"), "country").agg(
         F.min_by("sales_zone", first).alias("sales_zone"), F.max("sale_ts").alias("last_sale_ts"),
         F.sum("price").cast(MONEY).alias("revenue"))
     country = country.select(F.col("window.start").alias("hour"), "sales_zone", "country", "last_sale_ts",
                              "revenue")
     queries.append(start_keyed(country, out.country_sales, ck("country_sales"), trigger=trigger))
 
-    brand = tumbling_stream(sale_time_line_stream(feed_source(), dims), ["brand"]).select(
+    brand = tumbling_stream(lines(), ["brand"]).select(
         F.col("window_start").alias("hour"), "brand", "last_sale_ts", "revenue")
     queries.append(start_keyed(brand, out.brand_sales, ck("brand_sales"), trigger=trigger))
     return queries
