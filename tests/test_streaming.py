@@ -131,3 +131,29 @@ def test_resent_tickets_processed_once(spark, replay):
              .select("ticket_id", "f.topic_partition", "f.msg_offset"))
     kept = got.select("ticket_id", "topic_partition", "msg_offset").distinct()
     assert kept.exceptAll(first).count() == 0 and first.exceptAll(kept).count() == 0
+
+
+def test_application_tables_equal_batch(spark):
+    from tickflow.plans import queries as q
+    from tickflow.session import use_rocksdb_state
+
+    path = folder("sf0.001")
+    cat = Catalog(spark, path)
+    use_rocksdb_state(spark)
+    root = tempfile.mkdtemp(prefix="tickflow-app-")
+    out = jobs.TicketControlTables(os.path.join(root, "tables"))
+    started = jobs.start_ticket_control_job(spark, lambda: read_feed_stream(spark, cat.path("ticket_feed")),
+                                            cat.lookup_hash(), cat.dimensions, out, os.path.join(root, "ck"))
+    jobs.await_all(*started)
+    dims = cat.dimensions()
+    pairs = [
+        (out.store_sales_table(spark, dims.stores), q.store_sales_table(spark, path)),
+        (out.product_units_table(spark), q.product_units_table(spark, path)),
+        (out.color_units_table(spark), q.color_units_table(spark, path)),
+        (out.brand_sales.read(spark), q.brand_sales_table(spark, path)),
+        (out.country_sales.read(spark), q.country_sales_table(spark, path)),
+        (out.sale_lines.read(spark), q.sale_lines_table(spark, path)),
+    ]
+    for streamed, batch in pairs:
+        streamed = streamed.select(*batch.columns)
+        assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0

@@ -128,6 +128,12 @@ def sliding_kpi(lines: DataFrame, keys: list[str], measures: list[Measure], size
         return _finish(out, measures)
 
     panes = pane_aggregate(lines, keys, measures, slide_seconds, time_col)
+    return windows_from_pane_table(panes, keys, measures, size_seconds, slide_seconds, plan)
+
+
+def windows_from_pane_table(panes: DataFrame, keys: list[str], measures: list[Measure], size_seconds: int = HOUR,
+                            slide_seconds: int = SLIDE, plan: str = "auto") -> DataFrame:
+    """Sliding windows from a table of pane partial results (``keys``, ``pane_start``, measures)."""
     if plan == "auto":
         checkpoint_root(panes.sparkSession)
         panes = panes.checkpoint()

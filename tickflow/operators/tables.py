@@ -49,17 +49,28 @@ def _as_of_col(as_of) -> Column | None:
 
 
 def store_sales_table(lines: DataFrame, stores: DataFrame, as_of=None) -> DataFrame:
-    """Per-store revenue as the sliding windows leave it, keyed by (brand, store_id).
+    """Per-store revenue as the sliding windows leave it, keyed by (brand, store_id)."""
+    cutoff = _as_of_col(as_of)
+    src = lines if cutoff is None else lines.filter(F.col("sale_ts") < cutoff)
+    return store_table_from_panes(kpis.pane_aggregate(src, ["store_id"], STORE_PANE_MEASURES), stores, as_of)
+
+
+STORE_PANE_MEASURES = [kpis.LAST_SALE, kpis.REVENUE]
+UNIT_PANE_MEASURES = [kpis.LAST_SALE, kpis.UNITS]
+
+
+def store_table_from_panes(panes: DataFrame, stores: DataFrame, as_of=None) -> DataFrame:
+    """The stored store table from per-store 30-second pane sums (``STORE_PANE_MEASURES``).
 
     A store's row holds its latest-ending window with ``window_end <= as_of``.
     That window ends at ``E = min(as_of, last_pane + 1 h)``, where ``last_pane``
-    is the store's last 30-second pane of sales before ``as_of``, so the row is
-    the sum of the store's panes in ``[E - 1 h, E)``. Computed from pane sums
-    with one window function per store, without expanding windows.
+    is the store's last pane before ``as_of``, so the row is the sum of the
+    store's panes in ``[E - 1 h, E)``: one window function per store over its
+    panes (at most one per slide of the period), without expanding windows.
     """
     cutoff = _as_of_col(as_of)
-    src = lines if cutoff is None else lines.filter(F.col("sale_ts") < cutoff)
-    panes = kpis.pane_aggregate(src, ["store_id"], [kpis.LAST_SALE, kpis.REVENUE])
+    if cutoff is not None:
+        panes = panes.filter(F.col("pane_start") < cutoff)
     last_pane = F.max("pane_start").over(Window.partitionBy("store_id"))
     end = shift_seconds(last_pane, kpis.HOUR)
     if cutoff is not None:
@@ -85,16 +96,29 @@ def _stored_by_hour(sliding: DataFrame, keys: list[str], value_cols: list[str],
     return latest.select("hour", *keys, "w.window_end", *[f"w.{c}" for c in value_cols])
 
 
+PRODUCT_KEYS = ["brand", "product_class", "model"]
+
+
 def product_units_table(lines: DataFrame, as_of=None) -> DataFrame:
     """Units per (hour of last sale, brand, model, product_class) as sliding windows leave them."""
-    sliding = kpis.product_units_sliding(lines)
+    return product_table_from_panes(kpis.pane_aggregate(lines, PRODUCT_KEYS, UNIT_PANE_MEASURES), as_of)
+
+
+def product_table_from_panes(panes: DataFrame, as_of=None) -> DataFrame:
+    """The stored product-group table from 30-second pane counts (``UNIT_PANE_MEASURES``)."""
+    sliding = kpis.windows_from_pane_table(panes, PRODUCT_KEYS, UNIT_PANE_MEASURES)
     out = _stored_by_hour(sliding, ["brand", "model", "product_class"], ["last_sale_ts", "units"], as_of)
     return out.select("hour", "brand", "model", "product_class", "window_end", "last_sale_ts", "units")
 
 
 def color_units_table(lines: DataFrame, as_of=None) -> DataFrame:
     """Units per (hour of last sale, color) as sliding windows leave them."""
-    sliding = kpis.color_units_sliding(lines)
+    return color_table_from_panes(kpis.pane_aggregate(lines, ["color"], UNIT_PANE_MEASURES), as_of)
+
+
+def color_table_from_panes(panes: DataFrame, as_of=None) -> DataFrame:
+    """The stored color table from 30-second pane counts (``UNIT_PANE_MEASURES``)."""
+    sliding = kpis.windows_from_pane_table(panes, ["color"], UNIT_PANE_MEASURES)
     out = _stored_by_hour(sliding, ["color"], ["last_sale_ts", "units"], as_of)
     return out.select("hour", "color", "window_end", "last_sale_ts", "units")
 

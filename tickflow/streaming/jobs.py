@@ -22,8 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tickflow.functions.timefmt import hour_start
-from tickflow.operators import enrich, kpis, ranking
+from tickflow.operators import enrich, kpis, ranking, tables
 from tickflow.operators.ingest import accepted_tickets, parse_tickets
 from tickflow.schemas import MESSAGE_KEY, MONEY, STORE_COLUMNS
 from tickflow.streaming import resends
@@ -163,6 +162,18 @@ def sliding_stream(lines: DataFrame, keys: list[str], measures: dict, time_col:
     return _window_columns(agg).select("window_start", "window_end", *keys, *measures)
 
 
+def pane_stream(lines: DataFrame, keys: list[str], measures: list, slide: str = "30 seconds") -> DataFrame:
+    """Partial results per key and 30-second pane of sale time, on a stream.
+
+    State holds one row per open pane and key, a 120th of what one-hour
+    windows sliding every 30 s would hold; windows are derived from the pane
+    table with the batch operators.
+    """
+    aggs = [c for m in measures for c in m.partial()]
+    agg = lines.groupBy(F.window("sale_ts", slide), *keys).agg(*aggs)
+    return agg.select(*keys, F.col("window.start").alias("pane_start"), *[m.name for m in measures])
+
+
 def start_keyed(stream: DataFrame, table: KeyedTable, checkpoint: str, output_mode: str = "update",
                 transform=None, trigger: dict | None = None):
     """Write a result stream into a keyed table; the last write per key wins."""
@@ -233,16 +244,26 @@ class TicketControlTables:
         return self.table("quarantine", ["topic_partition", "msg_offset", "item_pos"])
 
     @property
-    def store_sales(self) -> KeyedTable:
-        return self.table("store_sales", ["brand", "store_id"], ["window_end"])
+    def store_panes(self) -> KeyedTable:
+        return self.table("store_panes", ["store_id", "pane_start"])
 
     @property
-    def product_units(self) -> KeyedTable:
-        return self.table("product_units", ["hour", "brand", "model", "product_class"], ["window_end"])
+    def product_panes(self) -> KeyedTable:
+        return self.table("product_panes", [*tables.PRODUCT_KEYS, "pane_start"])
 
     @property
-    def color_units(self) -> KeyedTable:
-        return self.table("color_units", ["hour", "color"], ["window_end"])
+    def color_panes(self) -> KeyedTable:
+        return self.table("color_panes", ["color", "pane_start"])
+
+    def store_sales_table(self, spark: SparkSession, stores: DataFrame, as_of=None) -> DataFrame:
+        """The stored per-store sliding table, derived from the streamed panes."""
+        return tables.store_table_from_panes(self.store_panes.read(spark), stores, as_of)
+
+    def product_units_table(self, spark: SparkSession, as_of=None) -> DataFrame:
+        return tables.product_table_from_panes(self.product_panes.read(spark), as_of)
+
+    def color_units_table(self, spark: SparkSession, as_of=None) -> DataFrame:
+        return tables.color_table_from_panes(self.color_panes.read(spark), as_of)
 
     @property
     def country_sales(self) -> KeyedTable:
@@ -253,21 +274,19 @@ class TicketControlTables:
         return self.table("brand_sales", ["hour", "brand"])
 
 
-def _hour_of_last_sale(batch: DataFrame) -> DataFrame:
-    return batch.withColumn("hour", hour_start(F.col("last_sale_ts")))
-
-
 def start_ticket_control_job(spark: SparkSession, feed_source, hash_rows: DataFrame, load_dimensions,
                              out: TicketControlTables, checkpoint_root: str, trigger: dict | None = None) -> list:
-    """Start the application: fact table and quarantine, a log of enriched lines, and the five KPI tables.
+    """Start the application: fact table and quarantine, a log of enriched lines, and the KPI tables.
 
     ``feed_source()`` returns a new feed stream. Two queries read the feed: the
     fact stage (dimensions re-loaded every batch, rejects to the quarantine)
     and the line log, which appends enriched lines through Spark's Parquet
     file sink, whose commit log makes it exactly-once. The five KPI queries
     read that log as a stream, watermarked on sale time, so the feed is parsed
-    twice rather than once per KPI. With an ``availableNow`` trigger the KPI
-    queries start once the log is complete.
+    twice rather than once per KPI. Hourly KPIs are kept per window; the three
+    sliding KPIs are kept as 30-second panes, from which
+    :class:`TicketControlTables` derives the stored sliding tables. With an
+    ``availableNow`` trigger the KPI queries start once the log is complete.
     """
     def ck(name: str) -> str:
         return os.path.join(checkpoint_root, name)
@@ -287,19 +306,11 @@ def start_ticket_control_job(spark: SparkSession, feed_source, hash_rows: DataFr
         stream = spark.readStream.schema(log_lines.schema).parquet(out.line_log)
         return stream.withWatermark("sale_ts", SALE_TIME_LATENESS)
 
-    store = sliding_stream(lines(), ["store_id"],
-                           {"last_sale_ts": F.max("sale_ts"), "revenue": F.sum("price").cast(MONEY)})
-    queries.append(start_keyed(store, out.store_sales, ck("store_sales"),
-                               transform=attach_store_attributes(dims.stores), trigger=trigger))
-
-    product = sliding_stream(lines(), ["brand", "product_class", "model"],
-                             {"last_sale_ts": F.max("sale_ts"), "units": F.count(F.lit(1))})
-    queries.append(start_keyed(product, out.product_units, ck("product_units"), transform=_hour_of_last_sale,
-                               trigger=trigger))
-
-    color = sliding_stream(lines(), ["color"], {"last_sale_ts": F.max("sale_ts"), "units": F.count(F.lit(1))})
-    queries.append(start_keyed(color, out.color_units, ck("color_units"), transform=_hour_of_last_sale,
-                               trigger=trigger))
+    for table, keys, measures in ((out.store_panes, ["store_id"], tables.STORE_PANE_MEASURES),
+                                   (out.product_panes, tables.PRODUCT_KEYS, tables.UNIT_PANE_MEASURES),
+                                   (out.color_panes, ["color"], tables.UNIT_PANE_MEASURES)):
+        queries.append(start_keyed(pane_stream(lines(), keys, measures), table,
+                                   ck(os.path.basename(table.path)), trigger=trigger))
 
     first = F.struct("sale_ts", "ticket_id", "item_pos")
     country = lines().groupBy(F.window("sale_ts", "1 hour"), "country").agg(
