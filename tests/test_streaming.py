@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,7 +24,8 @@ def replay(spark):
     """The sf0.001 feed cut into files by arrival time, written oldest first."""
     cat = Catalog(spark, folder("sf0.001"))
     feed = cat.feed()
-    bounds =feed.select(F.unix_micros("arrival_ts").alias("u")).approxQuantile("u", [i / SLICES for i in range(1, SLICES)], 0.0)
+    quantiles = [i / SLICES for i in range(1, SLICES)]
+    bounds = feed.select(F.unix_micros("arrival_ts").alias("u")).approxQuantile("u", quantiles, 0.0)
     root = tempfile.mkdtemp(prefix="tickflow-replay-")
     edges = [None, *bounds, None]
     parts = []
@@ -99,7 +101,6 @@ def test_sale_time_watermark_bounds(spark, replay):
             latest_before[idx] = running_max
         top = group["sale_ts"].max()
         running_max = top if running_max is None else max(running_max, top)
-    import pandas as pd
     batch["sure"] = [m is None or s >= m - pd.Timedelta(minutes=10)
                      for s, m in zip(batch["sale_ts"], [latest_before[i] for i in batch.index])]
     for (ws, brand), group in batch.groupby(["window_start", "brand"]):
