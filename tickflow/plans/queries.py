@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickflow.operators import cells, changes, enrich, ingest, kpis, ranking, reports, running, tables
 from tickflow.plans.catalog import Catalog
+from tickflow.session import materialize
 from tickflow.sources import lookup
 
 
@@ -188,9 +189,10 @@ def row_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Wide-column export of the five stored KPI tables, all built from one materialised set of lines."""
     cat = Catalog(spark, folder)
     dims = cat.dimensions()
-    lines = _lines(cat, dims)
+    lines = materialize(_lines(cat, dims))
     return cells.kpi_cells({
         "store": tables.store_sales_table(lines, dims.stores),
         "brand": tables.brand_sales_table(kpis.brand_sales_hourly(lines)),

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tickflow.operators import enrich, kpis, ranking, tables
 from tickflow.plans.catalog import Catalog
 from tickflow.schemas import FEED_SCHEMA, MONEY, SALE_LINE_COLUMNS
-from tickflow.session import use_rocksdb_state, work_dir
+from tickflow.session import materialize, use_rocksdb_state, work_dir
 from tickflow.sources.feed import read_feed_stream
 from tickflow.streaming import jobs
 from tickflow.streaming.sinks import KeyedTable
@@ -219,20 +219,17 @@ def kpi_backfill(spark: SparkSession, folder: str) -> DataFrame:
 def backfill_tables(cat: Catalog, root: str) -> dict[str, str]:
     """Write the six result tables computed in batch under ``root``; returns name -> path."""
     dims = cat.dimensions()
-    lines = _batch_lines(cat, dims).persist()
-    try:
-        outputs = {
-            "sale_lines": tables.sale_lines_table(lines),
-            "store_sales": tables.store_sales_table(lines, dims.stores),
-            "product_units": tables.product_units_table(lines),
-            "color_units": tables.color_units_table(lines),
-            "country_sales": tables.country_sales_table(kpis.country_sales_hourly(lines)),
-            "brand_sales": tables.brand_sales_table(kpis.brand_sales_hourly(lines)),
-        }
-        paths = {}
-        for name, df in outputs.items():
-            paths[name] = os.path.join(root, name)
-            df.write.mode("overwrite").parquet(paths[name])
-        return paths
-    finally:
-        lines.unpersist()
+    lines = materialize(_batch_lines(cat, dims))
+    outputs = {
+        "sale_lines": tables.sale_lines_table(lines),
+        "store_sales": tables.store_sales_table(lines, dims.stores),
+        "product_units": tables.product_units_table(lines),
+        "color_units": tables.color_units_table(lines),
+        "country_sales": tables.country_sales_table(kpis.country_sales_hourly(lines)),
+        "brand_sales": tables.brand_sales_table(kpis.brand_sales_hourly(lines)),
+    }
+    paths = {}
+    for name, df in outputs.items():
+        paths[name] = os.path.join(root, name)
+        df.write.mode("overwrite").parquet(paths[name])
+    return paths

@@ -93,3 +93,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint root for one job run."""
     root = checkpoint_root(spark)
     return os.path.join(root, "tickflow", name, uuid.uuid4().hex)
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from there.
+
+    Used where one expensive intermediate (such as the enriched lines) feeds
+    several outputs: it is computed once, and lost executors re-read it
+    instead of recomputing its whole lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
