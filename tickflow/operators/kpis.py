@@ -285,6 +285,15 @@ def store_sales_sliding(lines: DataFrame, stores: DataFrame, time_col: str = "sa
                       "sales_zone", "last_sale_ts", "revenue")
 
 
+def store_sales_sliding_from_panes(panes: DataFrame, stores: DataFrame, measures: list[Measure]) -> DataFrame:
+    """Per-store sliding windows from a table of per-store pane results, with the store's attributes."""
+    sliding = windows_from_pane_table(panes, ["store_id"], measures)
+    attrs = store_attributes(stores)
+    out = sliding.join(attrs, F.col("store_id").cast("string") == F.col("store_key"), "left")
+    return out.select("window_start", "window_end", "store_id", "brand", "section", "country", "store_region",
+                      "sales_zone", "last_sale_ts", "revenue")
+
+
 def product_units_sliding(lines: DataFrame) -> DataFrame:
     out = sliding_kpi(lines, ["brand", "product_class", "model"], [LAST_SALE, UNITS])
     return out.select("window_start", "window_end", "brand", "product_class", "model", "last_sale_ts", "units")

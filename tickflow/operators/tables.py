@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.timefmt import hour_start, shift_seconds
 from tickflow.operators import kpis
-from tickflow.schemas import MONEY
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:

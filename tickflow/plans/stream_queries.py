@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tickflow.operators import enrich, kpis, ranking, tables
 from tickflow.plans.catalog import Catalog
-from tickflow.schemas import FEED_SCHEMA, MONEY, SALE_LINE_COLUMNS
+from tickflow.schemas import FEED_SCHEMA, SALE_LINE_COLUMNS
 from tickflow.session import materialize, use_rocksdb_state, work_dir
 from tickflow.sources.feed import read_feed_stream
 from tickflow.streaming import jobs
@@ -100,18 +100,15 @@ def arrival_time_brand_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def arrival_time_store_sales_sliding(spark: SparkSession, folder: str) -> DataFrame:
-    """Sliding per-store revenue on arrival time, as a stream in update mode into a keyed table."""
+    """Sliding per-store revenue on arrival time: 30-second panes kept as stream state and
+    upserted by key, windows derived from the pane table."""
     cat, run = Catalog(spark, folder), _Run(spark, "arrival_time_store_sales_sliding")
     dims = cat.dimensions()
-    last = F.max_by("sale_ts", F.struct("arrival_ts", "topic_partition", "msg_offset", "item_pos"))
-    result = jobs.sliding_stream(jobs.line_stream(_feed(cat), dims), ["store_id"],
-                                 {"last_sale_ts": last, "revenue": F.sum("price").cast(MONEY)},
-                                 time_col="arrival_ts", lateness=None)
-    table = KeyedTable(run.path("store"), ["window_start", "store_id"])
-    jobs.await_all(jobs.start_keyed(result, table, run.checkpoint("store"),
-                                    transform=jobs.attach_store_attributes(dims.stores)))
-    return table.read(spark).select("window_start", "window_end", "store_id", "brand", "section", "country",
-                                    "store_region", "sales_zone", "last_sale_ts", "revenue")
+    measures = [kpis.LAST_ARRIVED_SALE, kpis.REVENUE]
+    panes = jobs.pane_stream(jobs.line_stream(_feed(cat), dims), ["store_id"], measures, time_col="arrival_ts")
+    table = KeyedTable(run.path("store_panes"), ["store_id", "pane_start"])
+    jobs.await_all(jobs.start_keyed(panes, table, run.checkpoint("store_panes")))
+    return kpis.store_sales_sliding_from_panes(table.read(spark), dims.stores, measures)
 
 
 def stream_brand_sales_watermarked(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,16 +125,15 @@ def stream_brand_sales_watermarked(spark: SparkSession, folder: str) -> DataFram
 
 
 def stream_store_sales_sliding(spark: SparkSession, folder: str) -> DataFrame:
-    """Sliding per-store revenue on sale time, with window state kept across restarts, upserted by key."""
+    """Sliding per-store revenue on sale time: 30-second panes kept as stream state across
+    restarts and upserted by key; windows derived from the pane table."""
     cat, run = Catalog(spark, folder), _Run(spark, "stream_store_sales_sliding")
     dims = cat.dimensions()
-    result = jobs.sliding_stream(jobs.sale_time_line_stream(_feed(cat), dims), ["store_id"],
-                                 {"last_sale_ts": F.max("sale_ts"), "revenue": F.sum("price").cast(MONEY)})
-    table = KeyedTable(run.path("store"), ["window_start", "store_id"])
-    jobs.await_all(jobs.start_keyed(result, table, run.checkpoint("store"),
-                                    transform=jobs.attach_store_attributes(dims.stores)))
-    return table.read(spark).select("window_start", "window_end", "store_id", "brand", "section", "country",
-                                    "store_region", "sales_zone", "last_sale_ts", "revenue")
+    panes = jobs.pane_stream(jobs.sale_time_line_stream(_feed(cat), dims), ["store_id"],
+                             tables.STORE_PANE_MEASURES)
+    table = KeyedTable(run.path("store_panes"), ["store_id", "pane_start"])
+    jobs.await_all(jobs.start_keyed(panes, table, run.checkpoint("store_panes")))
+    return kpis.store_sales_sliding_from_panes(table.read(spark), dims.stores, tables.STORE_PANE_MEASURES)
 
 
 def stream_color_units_running(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,16 +173,16 @@ def stream_dedup_tickets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_by_key(spark: SparkSession, folder: str) -> DataFrame:
-    """The generic keyed sink at work: sliding store revenue written into a table keyed by
-    (brand, store_id), where the latest-ending window per store wins."""
+    """The generic keyed sink at work: per-store 30-second panes streamed into a table keyed by
+    (store_id, pane_start), re-written as they change, and the stored store table (the
+    latest-ending window per brand and store) read from it."""
     cat, run = Catalog(spark, folder), _Run(spark, "upsert_by_key")
     dims = cat.dimensions()
-    result = jobs.sliding_stream(jobs.sale_time_line_stream(_feed(cat), dims), ["store_id"],
-                                 {"last_sale_ts": F.max("sale_ts"), "revenue": F.sum("price").cast(MONEY)})
-    table = KeyedTable(run.path("store_sales"), ["brand", "store_id"], ["window_end"])
-    jobs.await_all(jobs.start_keyed(result, table, run.checkpoint("store_sales"),
-                                    transform=jobs.attach_store_attributes(dims.stores)))
-    return table.read(spark).select(*jobs.STORE_TABLE_COLUMNS)
+    panes = jobs.pane_stream(jobs.sale_time_line_stream(_feed(cat), dims), ["store_id"],
+                             tables.STORE_PANE_MEASURES)
+    table = KeyedTable(run.path("store_panes"), ["store_id", "pane_start"])
+    jobs.await_all(jobs.start_keyed(panes, table, run.checkpoint("store_panes")))
+    return tables.store_table_from_panes(table.read(spark), dims.stores)
 
 
 def ticket_control_job(spark: SparkSession, folder: str) -> DataFrame:

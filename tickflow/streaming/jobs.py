@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tickflow.operators import enrich, kpis, ranking, tables
+from tickflow.operators import enrich, ranking, tables
 from tickflow.operators.ingest import accepted_tickets, parse_tickets
-from tickflow.schemas import MESSAGE_KEY, MONEY, STORE_COLUMNS
+from tickflow.schemas import MESSAGE_KEY, MONEY
 from tickflow.streaming import resends
 from tickflow.streaming.sinks import KeyedTable
 
@@ -162,16 +162,19 @@ def sliding_stream(lines: DataFrame, keys: list[str], measures: dict, time_col:
     return _window_columns(agg).select("window_start", "window_end", *keys, *measures)
 
 
-def pane_stream(lines: DataFrame, keys: list[str], measures: list, slide: str = "30 seconds") -> DataFrame:
-    """Partial results per key and 30-second pane of sale time, on a stream.
+def pane_stream(lines: DataFrame, keys: list[str], measures: list, slide: str = "30 seconds",
+                time_col: str = "sale_ts") -> DataFrame:
+    """Partial results per key and 30-second pane of ``time_col``, on a stream.
 
     State holds one row per open pane and key, a 120th of what one-hour
     windows sliding every 30 s would hold; windows are derived from the pane
-    table with the batch operators.
+    table with the batch operators. A line is dropped only when its pane has
+    closed, so every line within the lateness allowance counts in all its windows.
     """
     aggs = [c for m in measures for c in m.partial()]
-    agg = lines.groupBy(F.window("sale_ts", slide), *keys).agg(*aggs)
-    return agg.select(*keys, F.col("window.start").alias("pane_start"), *[m.name for m in measures])
+    agg = lines.groupBy(F.window(time_col, slide), *keys).agg(*aggs)
+    partials = [c for m in measures for c in ([m.name] + ([f"{m.name}__ord"] if m.kind == "max_by" else []))]
+    return agg.select(*keys, F.col("window.start").alias("pane_start"), *partials)
 
 
 def start_keyed(stream: DataFrame, table: KeyedTable, checkpoint: str, output_mode: str = "update",
@@ -181,16 +184,6 @@ def start_keyed(stream: DataFrame, table: KeyedTable, checkpoint: str, output_mo
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
 
-def attach_store_attributes(stores: DataFrame):
-    """A per-batch transform adding the store attributes to rows keyed by ``store_id``."""
-    attrs = kpis.store_attributes(stores)
-
-    def add(batch: DataFrame) -> DataFrame:
-        joined = batch.join(attrs, F.col("store_id").cast("string") == F.col("store_key"), "left")
-        return joined.drop("store_key")
-    return add
-
-
 def rank_colors(batch: DataFrame) -> DataFrame:
     """Top five colors of each window closed in this batch."""
     return ranking.top_colors(batch)
@@ -324,7 +317,3 @@ def start_ticket_control_job(spark: SparkSession, feed_source, hash_rows: DataFr
         F.col("window_start").alias("hour"), "brand", "last_sale_ts", "revenue")
     queries.append(start_keyed(brand, out.brand_sales, ck("brand_sales"), trigger=trigger))
     return queries
-
-
-STORE_TABLE_COLUMNS = ["brand", "store_id", *[c for c in STORE_COLUMNS if c != "brand"], "window_end",
-                       "last_sale_ts", "revenue"]
