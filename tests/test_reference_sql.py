@@ -16,6 +16,7 @@ QUERY_FUNCTIONS = {name: getattr(queries, name) for name in REFERENCE_SQL if has
 QUERY_FUNCTIONS["read_ticket_stream"] = queries.read_ticket_messages
 QUERY_FUNCTIONS["ingest_ticket_feed"] = queries.accepted_tickets
 QUERY_FUNCTIONS["stream_color_units_running"] = stream_queries.stream_color_units_running
+QUERY_FUNCTIONS["enrich_live_dimensions"] = queries.enrich_live_dimensions
 
 FOLDERS = ["sf0.001", "odd"]
 

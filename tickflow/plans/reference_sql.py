@@ -651,3 +651,75 @@ REFERENCE_SQL.update({
     "products_as_of": PRODUCTS_AS_OF_END_SQL,
     "dimension_change_history": DIMENSION_CHANGE_HISTORY_SQL,
 })
+
+# Enrichment against the hash as it stood at each message's arrival: for every looked-up key and
+# field, the latest edit (by update_seq) at or before the arrival wins over the dump value; a null
+# edit removes the field.
+LIVE_TICKET_CTES = TICKET_CTES.split("hash AS (", 1)[0] + r"""
+dump AS (SELECT DISTINCT hkey, field, value FROM lookup_hash),
+edits AS (SELECT DISTINCT update_seq, timezone('UTC', update_ts) AS update_ts, hkey, field, value
+          FROM lookup_updates),
+versions AS (
+  SELECT hkey, field, value, -1 AS seq, NULL::TIMESTAMP AS ts FROM dump
+  UNION ALL SELECT hkey, field, value, update_seq, update_ts FROM edits
+),
+store_at AS (
+  SELECT p.topic_partition, p.msg_offset, v.field, v.value
+  FROM parsed p JOIN versions v ON v.hkey = CAST(p.store_id AS VARCHAR)
+   AND v.field IN ('cadena', 'sexo', 'pais', 'region', 'zona') AND (v.ts IS NULL OR v.ts <= p.arrival_ts)
+  WHERE p.status IS NULL
+  QUALIFY row_number() OVER (PARTITION BY p.topic_partition, p.msg_offset, v.field ORDER BY v.seq DESC) = 1
+),
+store_rows AS (
+  SELECT topic_partition, msg_offset,
+    max(value) FILTER (WHERE field = 'cadena') AS brand, max(value) FILTER (WHERE field = 'sexo') AS section,
+    max(value) FILTER (WHERE field = 'pais') AS country, max(value) FILTER (WHERE field = 'region') AS store_region,
+    max(value) FILTER (WHERE field = 'zona') AS sales_zone, count(value) AS known_fields
+  FROM store_at GROUP BY ALL
+),
+classified AS (
+  SELECT p.*, s.brand, s.section, s.country, s.store_region, s.sales_zone,
+    CASE WHEN p.status IS NOT NULL THEN p.status
+         WHEN COALESCE(s.known_fields, 0) = 0 THEN 'unknown_store'
+         WHEN s.known_fields < 5 THEN 'incomplete_dimension' END AS reason
+  FROM parsed p LEFT JOIN store_rows s USING (topic_partition, msg_offset)
+),
+exploded AS (
+  SELECT c.*, g.pos::INTEGER AS item_pos, c.items[g.pos + 1] AS token
+  FROM classified c, LATERAL (SELECT unnest(range(len(c.items))) AS pos) g
+  WHERE c.reason IS NULL
+),
+items AS (
+  SELECT e.*, split_part(e.token, ':', 1) AS product_id,
+    CASE WHEN contains(e.token, ':') THEN split_part(e.token, ':', 2) END AS price_text
+  FROM exploded e
+),
+product_at AS (
+  SELECT i.topic_partition, i.msg_offset, i.item_pos, v.field, v.value
+  FROM items i JOIN versions v ON v.hkey = i.product_id
+   AND v.field IN ('ben', 'color', 'talla', 'nombre', 'modelo', 'clase') AND (v.ts IS NULL OR v.ts <= i.arrival_ts)
+  QUALIFY row_number() OVER (PARTITION BY i.topic_partition, i.msg_offset, i.item_pos, v.field ORDER BY v.seq DESC) = 1
+),
+product_rows AS (
+  SELECT topic_partition, msg_offset, item_pos,
+    CASE WHEN regexp_full_match(max(value) FILTER (WHERE field = 'ben'), '-?[0-9]+(\.[0-9]+)?')
+         THEN TRY_CAST(max(value) FILTER (WHERE field = 'ben') AS DECIMAL(18, 2)) END AS profit,
+    max(value) FILTER (WHERE field = 'color') AS color, max(value) FILTER (WHERE field = 'talla') AS size_label,
+    max(value) FILTER (WHERE field = 'nombre') AS product_name, max(value) FILTER (WHERE field = 'modelo') AS model,
+    max(value) FILTER (WHERE field = 'clase') AS product_class, count(value) AS known_fields
+  FROM product_at GROUP BY ALL
+),
+lines AS (
+  SELECT i.topic_partition, i.msg_offset, i.arrival_ts, i.ticket_id, i.item_pos, i.ticket_id * 10 + i.item_pos AS line_id,
+    i.sale_ts, i.payment_method, i.store_id, i.brand, i.section, i.country, i.store_region, i.sales_zone,
+    i.product_id, TRY_CAST(i.price_text AS DECIMAL(18, 2)) AS price, r.profit, r.color, r.size_label, r.product_name,
+    r.model, r.product_class
+  FROM items i JOIN product_rows r USING (topic_partition, msg_offset, item_pos)
+  WHERE regexp_full_match(i.price_text, '-?[0-9]+(\.[0-9]+)?') AND TRY_CAST(i.price_text AS DECIMAL(18, 2)) IS NOT NULL
+    AND r.known_fields = 6 AND r.profit IS NOT NULL
+)
+"""
+
+ENRICH_LIVE_DIMENSIONS_SQL = "WITH " + LIVE_TICKET_CTES + "SELECT * FROM lines"
+
+REFERENCE_SQL["enrich_live_dimensions"] = ENRICH_LIVE_DIMENSIONS_SQL
