@@ -14,7 +14,7 @@ partitions, holding only the cell's current versions in memory.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.numbers import integer_text_to_long
@@ -177,9 +177,19 @@ def _expand_to_cells(changes: DataFrame) -> DataFrame:
 
 
 def fold_changes(changes: DataFrame) -> DataFrame:
-    """Current ``version`` and ``value`` of every cell after folding its changes in seq order."""
-    ordered = (_expand_to_cells(changes).repartition(*CELL)
-               .sortWithinPartitions(*CELL, "seq"))
+    """Current ``version`` and ``value`` of every cell after folding its changes in seq order.
+
+    A delete without a version empties its cells, so each cell's changes up to
+    its last such delete are dropped before the fold; only the tail after it
+    is replayed. One shuffle places each cell in one partition, where a window
+    finds that delete and the rows are sorted for the fold.
+    """
+    cells = _expand_to_cells(changes).repartition(*CELL)
+    clears = F.col("op").isin(DELETE_COLUMN, DELETE_FAMILY, DELETE_ROW) & F.col("version").isNull()
+    last_clear = F.max(F.when(clears, F.col("seq"))).over(Window.partitionBy(*CELL))
+    tail = (cells.withColumn("_clear", last_clear)
+            .filter(F.col("_clear").isNull() | (F.col("seq") > F.col("_clear"))).drop("_clear"))
+    ordered = tail.sortWithinPartitions(*CELL, "seq")
     return ordered.mapInArrow(cellfold.fold_sorted_cells, cellfold.FOLD_SCHEMA)
 
 
