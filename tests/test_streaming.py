@@ -158,3 +158,28 @@ def test_application_tables_equal_batch(spark):
     for streamed, batch in pairs:
         streamed = streamed.select(*batch.columns)
         assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_closed_windows_emitted_once_across_batches(spark, replay):
+    from tickflow.operators import ranking
+
+    cat, parts = replay
+    dims = cat.dimensions()
+    source = _stage(parts, SLICES)
+    work = tempfile.mkdtemp(prefix="tickflow-job-")
+    pane_table = KeyedTable(os.path.join(work, "panes"), ["color", "pane_start"])
+    top = KeyedTable(os.path.join(work, "top"), ["window_start", "rank"])
+    panes = jobs.pane_stream(jobs.line_stream(read_feed_stream(spark, source, max_files_per_trigger=1), dims),
+                             ["color"], [kpis.UNITS], time_col="arrival_ts")
+    jobs.await_all(jobs.start_closed_windows(panes, pane_table, top, ["color"], [kpis.UNITS], jobs.rank_colors,
+                                             os.path.join(work, "ck")))
+    raw = spark.read.parquet(top.path)
+    assert raw.groupBy("window_start", "rank").count().filter(F.col("count") > 1).count() == 0
+    batch_units = kpis.sliding_kpi(enrich.enrich_sale_lines(cat.messages(), dims), ["color"], [kpis.UNITS],
+                                   time_col="arrival_ts")
+    expected = ranking.top_colors(batch_units)
+    last = raw.agg(F.max("window_end")).first()[0]
+    assert last is not None
+    emitted = top.read(spark).select(*expected.columns)
+    closed = expected.filter(F.col("window_end") <= F.lit(last))
+    assert emitted.exceptAll(closed).count() == 0 and closed.exceptAll(emitted).count() == 0

@@ -14,6 +14,7 @@ was ever late), so those are added as the final emission.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -147,21 +148,35 @@ def stream_color_units_running(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_top_colors(spark: SparkSession, folder: str) -> DataFrame:
-    """Top five colors per sliding hour on arrival time, each window emitted once after it closes."""
+    """Top five colors per sliding hour on arrival time, each window emitted once after it closes.
+
+    The stream keeps 30-second panes per color as state; a window is ranked
+    and emitted once all its panes have closed.
+    """
     cat, run = Catalog(spark, folder), _Run(spark, "stream_top_colors")
     dims = cat.dimensions()
-    units = jobs.sliding_stream(jobs.line_stream(_feed(cat), dims), ["color"], {"units": F.count(F.lit(1))},
-                                time_col="arrival_ts", lateness=None)
-    table = KeyedTable(run.path("top"), ["window_start", "rank"])
-    query = jobs.start_keyed(units, table, run.checkpoint("top"), output_mode="append",
-                             transform=jobs.rank_colors)
+    measures = [kpis.UNITS]
+    panes = jobs.pane_stream(jobs.line_stream(_feed(cat), dims), ["color"], measures, time_col="arrival_ts")
+    pane_table = KeyedTable(run.path("color_panes"), ["color", "pane_start"])
+    top = KeyedTable(run.path("top"), ["window_start", "rank"])
+    query = jobs.start_closed_windows(panes, pane_table, top, ["color"], measures, jobs.rank_colors,
+                                      run.checkpoint("top"))
     jobs.await_all(query)
-    emitted = table.read(spark)
-    batch_units = kpis.sliding_kpi(_batch_lines(cat, dims), ["color"], [kpis.UNITS], time_col="arrival_ts")
-    still_open = ranking.top_colors(_after(batch_units, jobs.final_watermark(query)))
+    batch_units = kpis.sliding_kpi(_batch_lines(cat, dims), ["color"], measures, time_col="arrival_ts")
+    still_open = ranking.top_colors(_after(batch_units, _last_closed(pane_table, spark)))
+    emitted = top.read(spark, still_open.schema)
     return emitted.select(*still_open.columns).unionByName(still_open)
 
 
+def _last_closed(pane_table: KeyedTable, spark: SparkSession):
+    """End of the last pane a closed-window stream stored (None before any)."""
+    rows = pane_table.rows_before(spark, 1 << 62)
+    if rows is None:
+        return None
+    end = rows.agg(F.max("pane_start").alias("p")).first()["p"]
+    return None if end is None else end + dt.timedelta(seconds=kpis.SLIDE)
+
+
 def stream_dedup_tickets(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of first messages only: a ticket resent within the resend window is processed once."""
     cat, run = Catalog(spark, folder), _Run(spark, "stream_dedup_tickets")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tickflow.operators import enrich, ranking, tables
+from tickflow.operators import enrich, kpis, ranking, tables
 from tickflow.operators.ingest import accepted_tickets, parse_tickets
 from tickflow.schemas import MESSAGE_KEY, MONEY
 from tickflow.streaming import resends
@@ -184,6 +184,44 @@ def start_keyed(stream: DataFrame, table: KeyedTable, checkpoint: str, output_mo
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
 
+def start_closed_windows(panes: DataFrame, pane_table: KeyedTable, windows_table: KeyedTable, keys: list[str],
+                         measures: list, finish, checkpoint: str, size_seconds: int = 3600,
+                         slide_seconds: int = 30, trigger: dict | None = None):
+    """Emit every sliding window once, as soon as all its panes have closed.
+
+    ``panes`` is a pane stream in append mode, so each pane arrives once,
+    after the watermark passed its end. A batch stores its panes, then takes
+    the windows ending after the last pane end of earlier batches and no
+    later than the last pane end including this batch: all their panes are
+    stored. ``finish`` turns those windows into output rows (for example a
+    ranking). A re-run batch sees the same earlier batches and emits the same rows.
+    """
+    size_us, slide_us = size_seconds * 1_000_000, slide_seconds * 1_000_000
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = pane_table.rows_before(spark, batch_id)
+        pane_table.write_batch(batch, batch_id)
+        end = F.max(F.unix_micros("pane_start")) + F.lit(slide_us)
+        prev = before.agg(end.alias("e")).first()["e"] if before is not None else None
+        new = batch.agg(end.alias("e")).first()["e"]
+        if new is None or (prev is not None and new <= prev):
+            return
+        lo = prev
+        stored = pane_table.rows_before(spark, batch_id + 1)
+        needed = stored.filter(F.unix_micros("pane_start") < F.lit(new))
+        if lo is not None:
+            needed = needed.filter(F.unix_micros("pane_start") >= F.lit(lo - size_us))
+        windows = kpis.windows_from_pane_table(needed, keys, measures, size_seconds, slide_seconds, plan="expand")
+        closed = windows.filter(F.unix_micros("window_end") <= F.lit(new))
+        if lo is not None:
+            closed = closed.filter(F.unix_micros("window_end") > F.lit(lo))
+        windows_table.write_batch(finish(closed), batch_id)
+
+    return (panes.writeStream.outputMode("append").foreachBatch(write)
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
+
+
 def rank_colors(batch: DataFrame) -> DataFrame:
     """Top five colors of each window closed in this batch."""
     return ranking.top_colors(batch)

@@ -57,6 +57,14 @@ class KeyedTable:
         written = [c for c in rows.columns if c != BATCH_COLUMN]
         return latest.select(*[F.col(c) if c in self.keys else F.col(f"_last.{c}").alias(c) for c in written])
 
+    def rows_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """Every row written by batches before ``batch_id`` (None when there are none)."""
+        try:
+            rows = spark.read.parquet(self.path)
+        except AnalysisException:
+            return None
+        return rows.filter(F.col(BATCH_COLUMN) < F.lit(batch_id)).drop(BATCH_COLUMN)
+
     def compact(self, spark: SparkSession, snapshot_path: str) -> DataFrame:
         """Write the current table as one snapshot at ``snapshot_path`` and return it."""
         self.read(spark).write.mode("overwrite").parquet(snapshot_path)
