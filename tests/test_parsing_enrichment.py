@@ -40,9 +40,9 @@ MESSAGES = [
 ]
 
 HASH = [
-    ("2294", "cadena", "PullBear"), ("2294", "sexo", "Hombre"), ("2294", "pais", "ESPANA"),
+    ("2294", "cadena", "Norte"), ("2294", "sexo", "Hombre"), ("2294", "pais", "ESPANA"),
     ("2294", "region", "Oeste"), ("2294", "zona", "Europa"),
-    ("4035", "cadena", "Bershka"), ("4035", "sexo", "Mujer"),
+    ("4035", "cadena", "Alba"), ("4035", "sexo", "Mujer"),
     ("10842", "ben", "9.04"), ("10842", "color", "Marron"), ("10842", "talla", "S"),
     ("10842", "nombre", "JerseyLaMarS"), ("10842", "modelo", "Largo"), ("10842", "clase", "Jersey"),
     ("10842", "clase", "Jersey"),
@@ -120,7 +120,7 @@ def test_rejects_and_lines(feed, dims):
     lines = enrich.enrich_sale_lines(messages, dims)
     got = {(r["msg_offset"], r["item_pos"]): (r["price"], r["line_id"], r["brand"], r["color"])
            for r in lines.collect()}
-    assert got[(0, 0)][2:] == ("PullBear", "Marron")
+    assert got[(0, 0)][2:] == ("Norte", "Marron")
     assert str(got[(13, 3)][0]) == "1.50"
     assert str(got[(13, 5)][0]) == "2.01"                # rounded half up
     assert got[(13, 5)][1] == 105 and got[(13, 6)][1] == 106
@@ -140,7 +140,7 @@ def test_dimensions_keep_values_exactly(spark):
 
 
 def test_conflicting_dimension_values_fail_the_load(spark):
-    rows = HASH + [("2294", "cadena", "Zara")]
+    rows = HASH + [("2294", "cadena", "Faro")]
     with pytest.raises(Exception, match="two values"):
         store_dimension(spark.createDataFrame(rows, LOOKUP_HASH_SCHEMA)).collect()
 
