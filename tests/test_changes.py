@@ -142,3 +142,55 @@ def test_fold_matches_brute_force(spark, where, kind):
     got = {(r["row_key"], r["family"], r["qualifier"]): (r["version"], r["value"])
            for r in getattr(changes, kind)(log).collect()}
     assert got == expected
+
+
+def _hot_row_log(seed: int, n: int = 1500):
+    """A made-up log where one row holds most changes, across many cells, with
+    row and family deletes (bounded and unbounded) interleaved among them."""
+    import random
+
+    rnd = random.Random(seed)
+    rows = []
+    for seq in range(1, n + 1):
+        row = "hot" if rnd.random() < 0.8 else f"r{rnd.randrange(5)}"
+        fam = rnd.choice(["A", "B"])
+        qual = f"q{rnd.randrange(40)}"
+        version = rnd.choice([None, None, rnd.randrange(0, n)])
+        pick = rnd.random()
+        if pick < 0.45:
+            rows.append((seq, row, fam, qual, "put", f"v{seq}", None, version))
+        elif pick < 0.55:
+            rows.append((seq, row, fam, qual, "increment", None, rnd.randrange(-5, 6), None))
+        elif pick < 0.65:
+            rows.append((seq, row, fam, qual, "append", f"+{seq}", None, None))
+        elif pick < 0.72:
+            rows.append((seq, row, fam, qual, "delete_version", None, None, version))
+        elif pick < 0.78:
+            rows.append((seq, row, fam, qual, "delete_column", None, None, version))
+        elif pick < 0.89:
+            rows.append((seq, row, fam, None, "delete_family", None, None, version))
+        else:
+            rows.append((seq, row, None, None, "delete_row", None, None, version))
+    return rows
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_fold_of_hot_row_matches_brute_force(spark, seed):
+    rows = _hot_row_log(seed)
+    log = spark.createDataFrame(rows, CELL_MUTATIONS_SCHEMA)
+    got = {(r["row_key"], r["family"], r["qualifier"]): (r["version"], r["value"])
+           for r in changes.apply_changes(log).collect()}
+    assert got == brute_force(rows)
+
+
+def test_row_deletes_are_not_paired_with_every_cell(spark):
+    cells, deletes = 200, 500
+    rows = [(i + 1, "r", "D", f"q{i}", "put", f"v{i}", None, None) for i in range(cells)]
+    rows += [(cells + j + 1, "r", None, None, "delete_row", None, None, j % 7) for j in range(deletes)]
+    log = changes.valid_changes(spark.createDataFrame(rows, CELL_MUTATIONS_SCHEMA))
+    cell_level = log.filter(log.op.isin(*changes.CELL_OPS))
+    scoped = changes._scoped_deletes(cell_level, log.filter(log.op == "delete_row"), ["row_key"]).count()
+    assert scoped <= cells * 2 * deletes.bit_length()
+    got = {(r["row_key"], r["family"], r["qualifier"]): (r["version"], r["value"])
+           for r in changes.apply_changes(log).collect()}
+    assert got == brute_force(rows)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tickflow.functions.numbers import integer_text_to_long
 from tickflow.operators import cellfold
 from tickflow.operators.running import running_aggregate
+from tickflow.session import materialize
 
 PUT = "put"
 INCREMENT = "increment"
@@ -163,33 +164,94 @@ def changes_delete_column(log: DataFrame) -> DataFrame:
 FOLD_INPUT = ["row_key", "family", "qualifier", "seq", "op", "value", "amount", "version"]
 
 
-def _expand_to_cells(changes: DataFrame) -> DataFrame:
-    """Row and family deletes repeated for every cell of their row or family.
-
-    Cells are those any cell-level change names; a row's cells are bounded by
-    its column layout, so the repetition is bounded too.
-    """
-    cell_level = changes.filter(F.col("op").isin(*CELL_OPS))
-    cells = cell_level.select(*CELL).distinct()
-    rows = changes.filter(F.col("op") == DELETE_ROW).drop("family", "qualifier").join(cells, ["row_key"])
-    fams = changes.filter(F.col("op") == DELETE_FAMILY).drop("qualifier").join(cells, ["row_key", "family"])
-    return cell_level.select(*FOLD_INPUT).unionByName(rows.select(*FOLD_INPUT)).unionByName(fams.select(*FOLD_INPUT))
+def _bit_length(n: Column) -> Column:
+    """Bits needed to write a positive count (0 for 0 or null)."""
+    return F.when(n > 0, F.length(F.bin(n))).otherwise(F.lit(0))
 
 
-def fold_changes(changes: DataFrame) -> DataFrame:
+def _number_deletes(cell_level: DataFrame, deletes: DataFrame, scope: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Number the ``scope`` deletes 0, 1, ... in seq order (``_rank``, with their
+    ``_bound``), and give every cell-level change ``_lo``: how many of its
+    scope's deletes come before it. One skew-safe running count over both.
+    """
+    tagged_cells = cell_level.select(*scope, "seq", F.lit(None).cast("bigint").alias("_bound"),
+                                     F.lit(0).cast("bigint").alias("_is_delete"),
+                                     *[c for c in CELL if c not in scope])
+    bound = F.coalesce(F.col("version"), F.lit(MAX_LONG))
+    tagged_deletes = deletes.select(*scope, "seq", bound.alias("_bound"), F.lit(1).cast("bigint").alias("_is_delete"),
+                                    *[F.lit(None).cast("string").alias(c) for c in CELL if c not in scope])
+    counted = materialize(running_aggregate(tagged_cells.unionByName(tagged_deletes), scope, [F.col("seq")],
+                                            F.floor(F.col("seq") / F.lit(SEQ_BLOCK)), F.col("_is_delete"), "sum",
+                                            "_lo", include_current=False))
+    numbered = counted.filter(F.col("_is_delete") == 1).select(*scope, F.col("_lo").alias("_rank"), "_bound")
+    changes = counted.filter(F.col("_is_delete") == 0).select(*CELL, "seq", "_lo")
+    return numbered, changes
+
+
+def _scoped_deletes(cell_level: DataFrame, deletes: DataFrame, scope: list[str]) -> DataFrame:
+    """Row or family deletes (``scope``) as bounded column deletes of each cell
+    they reach, placed right after the cell's own change that precedes them.
+
+    Threshold deletes between two changes of a cell compose to one with the
+    largest bound, and deletes before a cell's first change find it empty, so a
+    cell needs only the maximum over each gap between its changes (``MAX_LONG``
+    standing for a delete without a version). That range maximum comes from
+    blocks of the scope's numbered deletes aligned to powers of two: every
+    block is a grouped maximum, and a gap takes at each level the first and
+    last block it contains (overlaps are harmless for a maximum). The output
+    grows with the changes times the log of the gaps; no delete is paired with
+    every cell of its row or family.
+    """
+    numbered, changes = _number_deletes(cell_level, deletes, scope)
+    totals = numbered.groupBy(*scope).agg(F.count(F.lit(1)).alias("_total"))
+    levels = F.explode(F.sequence(F.lit(0), _bit_length(F.col("_total")) - F.lit(1))).alias("_level")
+    blocks = (numbered.join(totals, scope)
+              .select(*scope, "_rank", "_bound", levels)
+              .groupBy(*scope, "_level", F.expr("shiftright(_rank, _level)").alias("_block"))
+              .agg(F.max("_bound").alias("_bound")))
+    next_lo = F.lead("_lo").over(Window.partitionBy(*CELL).orderBy("seq"))
+    gaps = (changes.join(totals, scope, "left")
+            .withColumn("_hi", F.coalesce(next_lo, F.col("_total"), F.col("_lo")))
+            .filter(F.col("_hi") > F.col("_lo")))
+    level = F.explode(F.sequence(F.lit(0), _bit_length(F.col("_hi") - F.col("_lo")) - F.lit(1))).alias("_level")
+    per_level = gaps.select(*CELL, "seq", "_lo", "_hi", level).select(
+        *CELL, "seq", "_level",
+        F.expr("shiftright(_lo + shiftleft(1L, _level) - 1, _level)").alias("_first"),
+        (F.expr("shiftright(_hi, _level)") - F.lit(1)).alias("_last"))
+    wanted = (per_level.filter(F.col("_first") <= F.col("_last"))
+              .select(*CELL, "seq", "_level", F.explode(F.array_distinct(F.array("_first", "_last"))).alias("_block")))
+    hits = wanted.join(blocks, [*scope, "_level", "_block"])
+    return hits.select(*CELL, "seq", F.lit(DELETE_COLUMN).alias("op"), F.lit(None).cast("string").alias("value"),
+                       F.lit(None).cast("bigint").alias("amount"), F.col("_bound").alias("version"))
+
+
+def fold_changes(changes: DataFrame, scoped_deletes: bool = True) -> DataFrame:
     """Current ``version`` and ``value`` of every cell after folding its changes in seq order.
 
-    A delete without a version empties its cells, so each cell's changes up to
-    its last such delete are dropped before the fold; only the tail after it
-    is replayed. One shuffle places each cell in one partition, where a window
-    finds that delete and the rows are sorted for the fold.
+    Row and family deletes reach a cell as bounded column deletes right after
+    one of its own changes (:func:`_scoped_deletes`), so the fold input stays
+    close to the size of the log. A delete that bounds every version empties
+    the cell, so each cell's changes up to its last such delete are dropped and
+    only the tail after it is replayed. One shuffle places each cell in one
+    partition, where a window finds that delete and the rows are sorted for the
+    fold (a scoped delete after the change of the same seq). With scoped
+    deletes the distinct log feeds several branches, so it is materialised
+    once in the session's checkpoint folder.
     """
-    cells = _expand_to_cells(changes).repartition(*CELL)
-    clears = F.col("op").isin(DELETE_COLUMN, DELETE_FAMILY, DELETE_ROW) & F.col("version").isNull()
+    if scoped_deletes:
+        changes = materialize(changes)
+    cell_level = changes.filter(F.col("op").isin(*CELL_OPS)).select(*FOLD_INPUT)
+    cells = cell_level.withColumn("_after", F.lit(0))
+    if scoped_deletes:
+        for op, scope in ((DELETE_ROW, ["row_key"]), (DELETE_FAMILY, ["row_key", "family"])):
+            extra = _scoped_deletes(cell_level, changes.filter(F.col("op") == op), scope)
+            cells = cells.unionByName(extra.select(*FOLD_INPUT, F.lit(1).alias("_after")))
+    cells = cells.repartition(*CELL)
+    clears = (F.col("op") == DELETE_COLUMN) & (F.col("version").isNull() | (F.col("version") == F.lit(MAX_LONG)))
     last_clear = F.max(F.when(clears, F.col("seq"))).over(Window.partitionBy(*CELL))
     tail = (cells.withColumn("_clear", last_clear)
             .filter(F.col("_clear").isNull() | (F.col("seq") > F.col("_clear"))).drop("_clear"))
-    ordered = tail.sortWithinPartitions(*CELL, "seq")
+    ordered = tail.sortWithinPartitions(*CELL, "seq", "_after").drop("_after")
     return ordered.mapInArrow(cellfold.fold_sorted_cells, cellfold.FOLD_SCHEMA)
 
 
@@ -200,4 +262,4 @@ def apply_changes(log: DataFrame) -> DataFrame:
 
 def changes_delete_version(log: DataFrame) -> DataFrame:
     """Current values after puts and single-version deletes (older versions resurface)."""
-    return fold_changes(valid_changes(log, [PUT, DELETE_VERSION]))
+    return fold_changes(valid_changes(log, [PUT, DELETE_VERSION]), scoped_deletes=False)
