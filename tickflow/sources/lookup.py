@@ -148,20 +148,27 @@ def record_versions(hash_rows: DataFrame, updates: DataFrame, fields: dict[str,
               .unionByName(edit_times).distinct())
     by_key = Window.partitionBy("hkey").orderBy(F.col("valid_from").asc_nulls_first())
     periods = starts.withColumn("valid_to", F.lead("valid_from").over(by_key))
-    # The value of a field in a period is the history row covering the period's start.
-    covering = periods.alias("p").join(
-        hist.alias("h"),
-        (F.col("p.hkey") == F.col("h.hkey"))
-        & (F.col("h.valid_from").isNull()
-           | (F.col("p.valid_from").isNotNull() & (F.col("h.valid_from") <= F.col("p.valid_from"))))
-        & (F.col("h.valid_to").isNull()
-           | (F.col("p.valid_from").isNull() | (F.col("h.valid_to") > F.col("p.valid_from")))),
-        "left")
-    pivoted = (covering.groupBy(F.col("p.hkey").alias("hkey"), F.col("p.valid_from").alias("valid_from"),
-                                F.col("p.valid_to").alias("valid_to"))
-               .agg(*[F.max(F.when(F.col("h.field") == f, F.col("h.value"))).alias(c)
-                      for f, c in fields.items()]))
-    return pivoted
+    # Each period asks every field for its value at the period's start: the
+    # field's latest history period starting no later, if it has not ended.
+    # Edits are ordered in time, so a field's history periods do not overlap;
+    # an ordered window finds that period without pairing periods with history.
+    asks = periods.select("hkey", "valid_from", "valid_to",
+                          F.explode(F.array(*[F.lit(f) for f in fields])).alias("field"),
+                          F.lit(None).cast("string").alias("value"), F.lit(None).cast("timestamp").alias("ends"),
+                          F.lit(1).alias("_ask"))
+    known = hist.select("hkey", "valid_from", F.lit(None).cast("timestamp").alias("valid_to"), "field", "value",
+                        F.col("valid_to").alias("ends"), F.lit(0).alias("_ask"))
+    in_time = (Window.partitionBy("hkey", "field")
+               .orderBy(F.col("valid_from").asc_nulls_first(), "_ask", F.col("ends").asc_nulls_last(), "value")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    latest = F.last(F.when(F.col("_ask") == 0, F.struct("value", "ends")), ignorenulls=True).over(in_time)
+    answered = (asks.unionByName(known).withColumn("_latest", latest).filter(F.col("_ask") == 1)
+                .withColumn("value", F.when(F.col("_latest.ends").isNull()
+                                            | F.col("valid_from").isNull()
+                                            | (F.col("_latest.ends") > F.col("valid_from")),
+                                            F.col("_latest.value"))))
+    return (answered.groupBy("hkey", "valid_from", "valid_to")
+            .agg(*[F.max(F.when(F.col("field") == f, F.col("value"))).alias(c) for f, c in fields.items()]))
 
 
 def dimension_issues(hash_rows: DataFrame) -> DataFrame:
