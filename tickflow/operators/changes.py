@@ -9,7 +9,9 @@ are quarantined by :func:`invalid_changes` and ignored everywhere else.
 Logs of a single kind reduce to aggregates and joins (puts, increments,
 appends, bounded deletes). A mixed log is order dependent, so
 :func:`apply_changes` folds each cell's changes in ``seq`` order over sorted
-partitions, holding only the cell's current versions in memory.
+partitions, holding only the cell's current versions in memory. Row and
+family deletes enter that fold as at most a few bounded deletes per cell
+change, so its input grows with the log rather than with deletes times cells.
 """
 
 from __future__ import annotations
@@ -172,7 +174,8 @@ def _bit_length(n: Column) -> Column:
 def _number_deletes(cell_level: DataFrame, deletes: DataFrame, scope: list[str]) -> tuple[DataFrame, DataFrame]:
     """Number the ``scope`` deletes 0, 1, ... in seq order (``_rank``, with their
     ``_bound``), and give every cell-level change ``_lo``: how many of its
-    scope's deletes come before it. One skew-safe running count over both.
+    scope's deletes come before it. One skew-safe running count over both,
+    materialised because both results feed several branches.
     """
     tagged_cells = cell_level.select(*scope, "seq", F.lit(None).cast("bigint").alias("_bound"),
                                      F.lit(0).cast("bigint").alias("_is_delete"),
