@@ -20,7 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.numbers import dot_decimal_to_money
+from tickflow.functions.timefmt import MICROS
 from tickflow.operators.ingest import parse_tickets
+from tickflow.session import materialize
 from tickflow.schemas import PRODUCT_COLUMNS, PRODUCT_FIELDS, SALE_LINE_COLUMNS, STORE_COLUMNS, STORE_FIELDS
 from tickflow.sources.lookup import product_dimension, record_versions, store_dimension
 
@@ -38,6 +40,55 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS)
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+# Versioned dimensions are replicated into day buckets, so a line is checked
+# only against the versions of its key that overlap its day.
+VERSION_BUCKET_SECONDS = 86400
+ALWAYS_BUCKET = -(1 << 62)  # the one version of a key never edited
+BEFORE_BUCKET = ALWAYS_BUCKET + 1  # before a key's first edit
+AFTER_BUCKET = 1 << 62  # after a key's last edit
+
+
+def _bucket_of_micros(micros: Column) -> Column:
+    return F.floor(micros / F.lit(VERSION_BUCKET_SECONDS * MICROS)).cast("bigint")
+
+
+def bucket_versions(versions: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Versions (``valid_from``/``valid_to``, null = open) with ``_vb``, one row per
+    bucket they overlap, and each edited key's span of buckets.
+
+    Buckets run over the key's own edit span only; the open-ended versions also
+    take a bucket standing for all time before or after it, and keys never
+    edited take one bucket for all time. Rows per key are at most its versions
+    plus the days of its span, never a function of the ticket feed.
+    """
+    edges = versions.select(key, F.explode(F.array_compact(F.array("valid_from", "valid_to"))).alias("_edge"))
+    edge_bucket = _bucket_of_micros(F.unix_micros("_edge"))
+    spans = edges.groupBy(key).agg(F.min(edge_bucket).alias("_first_bucket"),
+                                   F.max(edge_bucket).alias("_last_bucket"))
+    lo = F.coalesce(_bucket_of_micros(F.unix_micros("valid_from")), F.col("_first_bucket"))
+    hi = F.coalesce(_bucket_of_micros(F.unix_micros("valid_to") - F.lit(1)), F.col("_last_bucket"))
+    none = F.array().cast("array<bigint>")
+    buckets = F.when(F.col("_first_bucket").isNull(), F.array(F.lit(ALWAYS_BUCKET))).otherwise(F.concat(
+        F.when(lo <= hi, F.sequence(lo, hi)).otherwise(none),
+        F.when(F.col("valid_from").isNull(), F.array(F.lit(BEFORE_BUCKET))).otherwise(none),
+        F.when(F.col("valid_to").isNull(), F.array(F.lit(AFTER_BUCKET))).otherwise(none)))
+    bucketed = (versions.join(spans, key, "left")
+                .select(*versions.columns, F.explode(buckets).alias("_vb")))
+    return bucketed, spans
+
+
+def with_version_bucket(df: DataFrame, key_col: str, spans: DataFrame, span_key: str, ts_col: str) -> DataFrame:
+    """Add ``_vb``: the bucket of ``ts_col`` within the edit span of the row's key."""
+    s = spans.withColumnRenamed(span_key, "_span_key")
+    joined = df.join(s, F.col(key_col) == F.col("_span_key"), "left")
+    b = _bucket_of_micros(F.unix_micros(ts_col))
+    vb = (F.when(F.col("_first_bucket").isNull(), F.lit(ALWAYS_BUCKET))
+          .when(b < F.col("_first_bucket"), F.lit(BEFORE_BUCKET))
+          .when(b > F.col("_last_bucket"), F.lit(AFTER_BUCKET))
+          .otherwise(b))
+    return joined.withColumn("_vb", vb).drop("_span_key", "_first_bucket", "_last_bucket")
+
+
 def dimension_sizes(hash_rows: DataFrame) -> tuple[int, int]:
     """Number of store keys and of product keys in the hash, counted in one job."""
     store = F.when(F.col("field").isin(*STORE_FIELDS.keys()), F.col("hkey"))
@@ -53,12 +104,16 @@ class Dimensions:
     ``stores``: ``store_key`` plus the five store attributes and ``store_complete``.
     ``products``: ``product_key`` plus profit, the five attributes and ``product_complete``.
     With ``versioned`` set, both also carry ``valid_from``/``valid_to`` and a
-    message uses the version valid at its arrival time.
+    message uses the version valid at its arrival time; versions are then
+    replicated into day buckets (``_vb``, :func:`bucket_versions`) and the
+    ``*_spans`` tables place each line in its key's buckets.
     """
 
     stores: DataFrame
     products: DataFrame
     versioned: bool = False
+    store_spans: DataFrame | None = None
+    product_spans: DataFrame | None = None
 
     @classmethod
     def from_hash(cls, hash_rows: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> "Dimensions":
@@ -97,8 +152,13 @@ class Dimensions:
             F.col("hkey").alias("product_key"), "valid_from", "valid_to", profit.alias("profit"),
             *[c for c in PRODUCT_COLUMNS if c != "profit"],
             (complete & profit.isNotNull()).alias("product_complete"))
+        # Each versioned table feeds its buckets, its spans and their size checks:
+        # materialised once so the edit history is folded once.
+        stores, store_spans = bucket_versions(materialize(stores), "store_key")
+        products, product_spans = bucket_versions(materialize(products), "product_key")
         return cls(bounded_broadcast(stores, max_broadcast_rows), bounded_broadcast(products, max_broadcast_rows),
-                   versioned=True)
+                   versioned=True, store_spans=bounded_broadcast(store_spans, max_broadcast_rows),
+                   product_spans=bounded_broadcast(product_spans, max_broadcast_rows))
 
 
 def _valid_at(dim_alias: str, ts: Column) -> Column:
@@ -113,13 +173,17 @@ def join_stores(tickets: DataFrame, dims: Dimensions) -> DataFrame:
     Adds ``store_known`` and ``store_complete``. The store is the key equal to
     ``store_id`` written as decimal text. Many-to-one: rows never multiply.
     """
-    t = tickets.withColumn("store_key", F.col("store_id").cast("string")).alias("t")
+    t = tickets.withColumn("store_key", F.col("store_id").cast("string"))
+    keep = t.columns
+    if dims.versioned:
+        t = with_version_bucket(t, "store_key", dims.store_spans, "store_key", "arrival_ts")
+    t = t.alias("t")
     s = dims.stores.withColumn("store_known", F.lit(True)).alias("s")
     cond = F.col("t.store_key") == F.col("s.store_key")
     if dims.versioned:
-        cond = cond & _valid_at("s", F.col("t.arrival_ts"))
+        cond = cond & (F.col("t._vb") == F.col("s._vb")) & _valid_at("s", F.col("t.arrival_ts"))
     joined = t.join(s, cond, "left")
-    return joined.select("t.*", *[F.col(f"s.{c}") for c in STORE_COLUMNS],
+    return joined.select(*[F.col(f"t.{c}") for c in keep], *[F.col(f"s.{c}") for c in STORE_COLUMNS],
                          F.coalesce(F.col("s.store_known"), F.lit(False)).alias("store_known"),
                          F.coalesce(F.col("s.store_complete"), F.lit(False)).alias("store_complete"))
 
@@ -142,13 +206,17 @@ def join_products(items: DataFrame, dims: Dimensions) -> DataFrame:
 
     Adds ``product_known`` and ``product_complete``; unknown products keep nulls.
     """
-    i = items.alias("i")
+    i = items
+    keep = i.columns
+    if dims.versioned:
+        i = with_version_bucket(i, "product_id", dims.product_spans, "product_key", "arrival_ts")
+    i = i.alias("i")
     p = dims.products.withColumn("product_known", F.lit(True)).alias("p")
     cond = F.col("i.product_id") == F.col("p.product_key")
     if dims.versioned:
-        cond = cond & _valid_at("p", F.col("i.arrival_ts"))
+        cond = cond & (F.col("i._vb") == F.col("p._vb")) & _valid_at("p", F.col("i.arrival_ts"))
     joined = i.join(p, cond, "left")
-    return joined.select("i.*", *[F.col(f"p.{c}") for c in PRODUCT_COLUMNS],
+    return joined.select(*[F.col(f"i.{c}") for c in keep], *[F.col(f"p.{c}") for c in PRODUCT_COLUMNS],
                          F.coalesce(F.col("p.product_known"), F.lit(False)).alias("product_known"),
                          F.coalesce(F.col("p.product_complete"), F.lit(False)).alias("product_complete"))
 
