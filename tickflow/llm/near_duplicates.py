@@ -8,11 +8,14 @@
    slot keeps the least offer. A shingle stops as soon as its next rank exceeds
    every kept offer, so long texts need only a few ranks per shingle.
 3. Bands of slots put similar classes into common buckets. In each bucket every
-   member is compared with the smallest id. Verified links are merged; where a
-   bucket still holds several components, the members outside its largest
-   component are compared with all members they are not yet connected with.
-   Pairs that already share a component are never compared: they add no link.
-4. Every comparison uses the full shingle sets.
+   member is compared with the hub, the member with the least share of shingles
+   that no other candidate has: among edited copies, that is the one nearest to
+   their original. Verified links are merged.
+4. Where a bucket still holds several components, the members outside its largest
+   component are compared with all members they are not yet connected with, but
+   for pairs that can't be similar: shingles that occur nowhere else bound what
+   two sets can have in common. Pairs that share a component add no link.
+5. Every comparison uses the full shingle sets.
 
 A pair at the similarity threshold 0.8 is missed by all 28 bands of 5 slots
 with a probability below 0.00002.
@@ -23,6 +26,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,18 +86,14 @@ def _sets(size: int):
     return run
 
 
-def _similar(percent: int):
-    def run(rows):
-        for a, b, one, two in rows:
-            one, two = np.frombuffer(one, np.uint64), np.frombuffer(two, np.uint64)
-            if len(one) > len(two):
-                one, two = two, one
-            at = np.searchsorted(two, one)
-            at[at == len(two)] = 0
-            common = int(np.count_nonzero(two[at] == one))
-            if 100 * common >= percent * (len(one) + len(two) - common):
-                yield a, b
-    return run
+def _overlaps(rows):
+    for a, b, one, two in rows:
+        one, two = np.frombuffer(one, np.uint64), np.frombuffer(two, np.uint64)
+        short, long = (one, two) if len(one) <= len(two) else (two, one)
+        at = np.searchsorted(long, short)
+        at[at == len(long)] = 0
+        shared = int(np.count_nonzero(long[at] == short))
+        yield a, b, shared, len(one) + len(two) - shared
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
@@ -120,17 +120,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         .agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("first"))
         .select("digest", "first.*"), "copy-classes")
     members = classes.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(members.join(shared, "bucket"), "shared-buckets")
 
     sets = stored(
         map_rows(docs.join(members.select("doc_id").distinct(), "doc_id"), _sets(shingle_words),
                  "doc_id long, elements binary").dropDuplicates(["doc_id"]), "shingle-sets")
+    members = stored(_with_hubs(members, sets), "bucket-hubs")
     starred = members.where("doc_id <> hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = stored(_verified(starred, sets, percent), "links")
+    similar = f"100 * shared >= {percent} * total"
+    with_hubs = stored(_compared(starred, sets), "hub-overlaps")
+    links = with_hubs.where(similar).select("a", "b")
     groups = connected_components(links)
-    rest = stored(_unconnected(members, groups, percent), "open-pairs")
-    more = stored(_verified(rest, sets, percent), "more-links")
+    rest = stored(_unconnected(members, with_hubs, groups, percent), "open-pairs")
+    more = stored(_compared(rest, sets).where(similar).select("a", "b"), "more-links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 
@@ -142,31 +145,51 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                          F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those pairs whose full sets are similar enough."""
+def _with_hubs(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add ``common`` (how many of the member's shingles another candidate has) and each bucket's ``hub``."""
+    lone = (sets.mapInArrow(_shingle_rows, "doc_id long, shingle long").groupBy("shingle")
+            .agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
+            .groupBy("doc_id").agg(F.count("*").alias("lone")))
+    members = members.join(lone, "doc_id", "left").withColumn("common", F.col("n_shingles") - F.coalesce("lone", F.lit(0)))
+    hubs = members.groupBy("bucket").agg(F.min(F.struct((1 - F.col("common") / F.col("n_shingles")).alias("lone"), "doc_id")).alias("hub"))
+    return members.drop("lone").join(hubs.select("bucket", F.col("hub.doc_id").alias("hub")), "bucket")
+
+
+def _shingle_rows(batches):
+    for batch in batches:
+        for doc_id, elements in zip(batch.column(0).to_pylist(), batch.column(1)):
+            shingles = np.frombuffer(elements.as_py(), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(shingles), doc_id)), pa.array(shingles)], ["doc_id", "shingle"])
+
+
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """For each pair, the sizes of the intersection and the union of the full sets."""
     one = sets.select(F.col("doc_id").alias("a"), F.col("elements").alias("one"))
     two = sets.select(F.col("doc_id").alias("b"), F.col("elements").alias("two"))
     both = pairs.join(two, "b").join(one, "a").select("a", "b", "one", "two")
-    return map_rows(both, _similar(percent), "a long, b long")
+    return map_rows(both, _overlaps, "a long, b long, shared long, total long")
 
 
-def _unconnected(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _unconnected(members: DataFrame, with_hubs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs that share a bucket but no component yet and were not compared with the bucket's hub.
 
     All such pairs have a member outside the bucket's largest component, so only
-    those members look for partners. Sets whose sizes alone rule out the
-    similarity are not paired.
+    those members look for partners. Two sets share no more than the lesser of
+    what each shares with the hub, and the lesser of their other common shingles;
+    where that rules out the similarity, they are not paired.
     """
     placed = (members.where("n > 2").join(groups, members.doc_id == groups.node, "left")
-              .select("bucket", "doc_id", "n_shingles", "hub", F.coalesce("component", "doc_id").alias("component")))
+              .select("bucket", "doc_id", "n_shingles", "common", "hub", F.coalesce("component", "doc_id").alias("component")))
     counts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     largest = (counts.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
                                             F.count("*").alias("components")).where("components > 1"))
-    placed = placed.where("doc_id <> hub")
+    of_hub = with_hubs.select(F.col("a").alias("hub"), F.col("b").alias("doc_id"), F.col("shared").alias("of_hub"))
+    placed = placed.join(largest.select("bucket"), "bucket").join(of_hub, ["hub", "doc_id"])
     seekers = placed.join(largest, "bucket").where("component <> largest")
     a, b = seekers.alias("a"), placed.alias("b")
-    sizes = (F.least("a.n_shingles", "b.n_shingles") * 100 >= F.greatest("a.n_shingles", "b.n_shingles") * percent)
-    return (a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.component") != F.col("b.component")) & sizes)
+    most = F.least("a.of_hub", "b.of_hub") + F.least(F.col("a.common") - F.col("a.of_hub"), F.col("b.common") - F.col("b.of_hub"))
+    possible = 100 * most >= percent * (F.col("a.n_shingles") + F.col("b.n_shingles") - most)
+    return (a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.component") != F.col("b.component")) & possible)
             .select(F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")).distinct())
 
 
