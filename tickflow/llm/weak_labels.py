@@ -72,7 +72,7 @@ def fit_label_model(patterns: np.ndarray, n: np.ndarray, rounds: int = 200) -> n
             rates = (np.array([(n * p)[objects].sum(), (n * (1 - p))[objects].sum()]) + 0.1) / total
             odds[objects] += np.log(rates[0] / rates[1])
         new = np.where(silent, UNCHALLENGED, 1 / (1 + np.exp(-np.clip(odds, -30, 30))))
-        done, p = np.abs(new - p).max() < 1e-6, new
+        done, p = np.abs(new - p).max(initial=0) < 1e-6, new
         if done:
             break
     return p
