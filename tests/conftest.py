@@ -1,29 +1,13 @@
-"""Shared fixtures: one local Spark session, and DuckDB connections over a data folder.
-
-The folder holding the test tables is read from the TEST_DATA_DIR environment
-variable (it contains sf0.001, sf0.01, sf0.1 and the small ``odd`` copy).
-"""
+"""One local Spark session for all tests."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
-import duckdb
 import pytest
 
 from tickflow.session import build_session
 
-TABLES = ["ticket_feed", "lookup_hash", "lookup_updates", "cell_mutations"]
-
-
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def folder(name: str) -> str:
-    return os.path.join(data_dir(), name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -32,11 +16,3 @@ def spark():
     session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tickflow-test-ckpt-"))
     yield session
     session.stop()
-
-
-def duck_for(path: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(path, t + '.parquet')}')")
-    return con

@@ -8,7 +8,7 @@ import re
 import duckdb
 import pytest
 
-from conftest import folder
+from table_folders import folder
 from tickflow.operators import changes
 from tickflow.schemas import CELL_MUTATIONS_SCHEMA
 

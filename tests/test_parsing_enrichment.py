@@ -14,51 +14,61 @@ from tickflow.sources.lookup import product_dimension, store_dimension
 
 T0 = dt.datetime(2026, 3, 2, 10, 0, 0)
 
-# Made-up tickets and lookup rows for the test; every odd case has its own offset.
-MESSAGES = [
-    (0, '{"id_Transaccion":1,"id_Tienda":2294,"fecha":1772445600,"metodoPago":"App","Prendas":["10842:85.26","10298:190.92"]}'),
-    (1, '{bad'),
-    (2, ''),
-    (3, 'null'),
-    (4, '[1,2]'),
-    (5, '{"id_Transaccion":2,"id_Tienda":2294,"fecha":1772445600,"metodoPago":"App"}'),
-    (6, '{"id_Transaccion":3,"id_tienda":2294,"fecha":1772445600,"metodoPago":"App","Prendas":[]}'),
-    (7, '{"id_Transaccion":4,"id_Tienda":"2294","fecha":"1772445600","metodoPago":" app","Prendas":[]}'),
-    (8, '{"id_Transaccion":5,"id_Tienda":"x","fecha":1772445600,"metodoPago":"App","Prendas":[]}'),
-    (9, '{"id_Transaccion":6,"id_Tienda":2294,"fecha":1772445600.5,"metodoPago":"App","Prendas":[]}'),
-    (10, '{"id_Transaccion":7,"id_Tienda":2294,"fecha":1772445600,"metodoPago":5,"Prendas":[]}'),
-    (11, '{"id_Transaccion":8,"id_Tienda":2294,"fecha":1772445600,"metodoPago":"App","Prendas":"10842:1.00"}'),
-    (12, '{"id_Transaccion":9,"id_Tienda":2294,"fecha":1772445600,"metodoPago":"App","Prendas":null}'),
-    (13, '{"id_Transaccion":10,"id_Tienda":2294,"fecha":1772445600,"metodoPago":"App","Prendas":'
-         '["10842","10842:","10842:x","10842:1.5:x","07985:1.00","10842:2.005","10842:2.005"]}'),
-    (14, '{"id_Transaccion":11,"id_Tienda":9999,"fecha":1772445600,"metodoPago":"App","Prendas":["10842:1.00"]}'),
-    (15, '{"id_Transaccion":12,"id_Tienda":4035,"fecha":1772445600,"metodoPago":"App","Prendas":["10842:1.00"]}'),
-    (16, '{"id_Transaccion":13,"id_Tienda":2294,"fecha":1772445600,"metodoPago":"App","Prendas":'
-         '["99999:1.00","8531:3.00","10588:4.00"]}'),
-    (17, '{"canal":"web","Prendas":[],"metodoPago":"Tarjeta","fecha":1772445601,"id_Tienda":2294,"id_Transaccion":14,"v":2}'),
-    (18, None),
-]
 
+
+def ticket(number: int, basket: str = "[]", **changes) -> str:
+    """A ticket's JSON text, made up for the test; ``changes`` replace raw field texts, None removes one."""
+    fields = {"id_Transaccion": str(number), "id_Tienda": "88", "fecha": "1772445600", "metodoPago": '"Vale"', "Prendas": basket}
+    fields |= changes
+    return "{" + ",".join(f'"{name}":{text}' for name, text in fields.items() if text is not None) + "}"
+
+
+# One odd case per offset.
+MESSAGES = list(enumerate([
+    ticket(1, '["771:14.50","318:6.00","640:7.25"]'),
+    "{oops", "", "null", "[1,2]",
+    ticket(2, Prendas=None),
+    ticket(3, id_Tienda=None, id_tienda="88"),
+    ticket(4, id_Tienda='"88"', fecha='"1772445600"', metodoPago='" vale"'),
+    ticket(5, id_Tienda='"x"'),
+    ticket(6, fecha="1772445600.5"),
+    ticket(7, metodoPago="5"),
+    ticket(8, '"771:1.00"'),
+    ticket(9, "null"),
+    ticket(10, '["771","771:","771:z","771:1.5:z","0771:1.00","771:2.005","771:2.005"]'),
+    ticket(11, '["771:1.00"]', id_Tienda="4444"),
+    ticket(12, '["771:1.00"]', id_Tienda="512"),
+    ticket(13, '["12345:1.00","905:3.00","640:4.00"]'),
+    ticket(14, canal='"web"', v="2"),
+    None,
+    ticket(15) + " and more",
+    ticket(16) + ticket(17),
+    ticket(18) + "," + ticket(19),
+    ticket(20, id_Transaccion='"20\\n"'),
+    " " + ticket(21) + "\n",
+    ticket(22, '["771:3.00\\n"]'),
+]))
+
+
+def _hash_rows(key: str, fields: str, values: str) -> list[tuple[str, str, str]]:
+    return [(key, f, v) for f, v in zip(fields.split(), values.split(",")) if v]
+
+
+STORE, PRODUCT = "cadena sexo pais region zona", "ben color talla nombre modelo clase"
 HASH = [
-    ("2294", "cadena", "Norte"), ("2294", "sexo", "Hombre"), ("2294", "pais", "ESPANA"),
-    ("2294", "region", "Oeste"), ("2294", "zona", "Europa"),
-    ("4035", "cadena", "Alba"), ("4035", "sexo", "Mujer"),
-    ("10842", "ben", "9.04"), ("10842", "color", "Marron"), ("10842", "talla", "S"),
-    ("10842", "nombre", "JerseyLaMarS"), ("10842", "modelo", "Largo"), ("10842", "clase", "Jersey"),
-    ("10842", "clase", "Jersey"),
-    ("10298", "ben", "6,40"), ("10298", "color", "Coral"), ("10298", "talla", "L"),
-    ("10298", "nombre", "ChaquetaCoCorL"), ("10298", "modelo", "Corto"), ("10298", "clase", "Chaqueta"),
-    ("8531", "ben", "3.10"), ("8531", "talla", "XXL"), ("8531", "nombre", "ChaquetaMiGraXXL"),
-    ("8531", "modelo", "Midi"), ("8531", "clase", "Chaqueta"),
-    ("10588", "ben", "7.56"), ("10588", "color", "Negro "), ("10588", "talla", "XS"),
-    ("10588", "nombre", "FaldaLaNegXS"), ("10588", "modelo", "Largo"), ("10588", "clase", "Falda"),
-    ("export:meta", "origen", "nodo-a"),
+    *_hash_rows("88", STORE, "Lino,Mujer,ITALIA,Centro,Europa"),
+    *_hash_rows("512", STORE, "Cobre,Nino,,,"),
+    *_hash_rows("771", PRODUCT, "2.25,Verde,4,GorroVerde,Basico,Gorro"), ("771", "clase", "Gorro"),
+    ("318", "ben", "0,80"), *_hash_rows("318", PRODUCT, ",Ocre,8,CintaOcre,Fino,Cinta"),
+    *_hash_rows("905", PRODUCT, "5.00,,6,BotaGris,Alto,Bota"),
+    *_hash_rows("640", PRODUCT, "1.10,Verde ,2,BufandaVerde,Basico,Bufanda"),
+    ("cfg:sync", "origen", "copia"),
 ]
 
 
 @pytest.fixture(scope="module")
 def feed(spark):
-    rows = [(0, off, "2294", T0 + dt.timedelta(seconds=off), v) for off, v in MESSAGES]
+    rows = [(0, off, "88", T0 + dt.timedelta(seconds=off), v) for off, v in MESSAGES]
     rows.append(rows[0])  # a redelivery of offset 0
     return spark.createDataFrame(rows, FEED_SCHEMA)
 
@@ -77,16 +87,16 @@ def test_parse_status_and_fields(feed):
     assert parsed.count() == len(MESSAGES)
     status = by_offset(parsed, "status")
     assert status[0] == (None,)
-    for off in (1, 2, 3, 4, 18):
+    for off in (1, 2, 3, 4, 18, 19, 20, 21):
         assert status[off] == ("malformed_json",)
     for off in (5, 6, 12):
         assert status[off] == ("missing_field",)
-    for off in (8, 9, 10, 11):
+    for off in (8, 9, 10, 11, 22):
         assert status[off] == ("bad_field",)
-    assert status[7] == (None,)
+    assert status[7] == status[23] == (None,)
     fields = by_offset(parsed, "ticket_id", "store_id", "payment_method", "items")
-    assert fields[7] == (4, 2294, " app", [])
-    assert fields[17] == (14, 2294, "Tarjeta", [])
+    assert fields[7] == (4, 88, " vale", [])
+    assert fields[17] == (14, 88, "Vale", [])
     assert fields[1] == (None, None, None, None)
     assert by_offset(parsed, "sale_ts")[0] == (dt.datetime(2026, 3, 2, 10, 0, 0),)
 
@@ -94,10 +104,9 @@ def test_parse_status_and_fields(feed):
 def test_explode_keeps_order_and_repeats(feed):
     tickets = ingest.ingest_view(ingest.parse_tickets(distinct_messages(feed)))
     items = enrich.explode_items(tickets).filter(F.col("msg_offset") == 13).orderBy("item_pos").collect()
-    assert [r["token"] for r in items] == ["10842", "10842:", "10842:x", "10842:1.5:x", "07985:1.00",
-                                           "10842:2.005", "10842:2.005"]
-    assert [r["price_text"] for r in items] == [None, "", "x", "1.5", "1.00", "2.005", "2.005"]
-    assert items[4]["product_id"] == "07985"
+    assert [r["token"] for r in items] == ["771", "771:", "771:z", "771:1.5:z", "0771:1.00", "771:2.005", "771:2.005"]
+    assert [r["price_text"] for r in items] == [None, "", "z", "1.5", "1.00", "2.005", "2.005"]
+    assert items[4]["product_id"] == "0771"
     empty = enrich.explode_items(tickets).filter(F.col("msg_offset") == 17).count()
     assert empty == 0
 
@@ -111,7 +120,8 @@ def test_rejects_and_lines(feed, dims):
     assert rejected[(13, 1)] == "bad_item"
     assert rejected[(13, 2)] == "bad_item"
     assert (13, 3) not in rejected           # a third part is ignored
-    assert rejected[(13, 4)] == "unknown_product"  # '07985' is not '7985'
+    assert rejected[(13, 4)] == "unknown_product"  # '0771' is not '771'
+    assert rejected[(24, 0)] == "bad_item"         # a line break behind the price
     assert rejected[(16, 0)] == "unknown_product"
     assert rejected[(16, 1)] == "incomplete_dimension"  # no color
     assert rejected[(0, 1)] == "incomplete_dimension"   # profit with a decimal comma
@@ -120,39 +130,41 @@ def test_rejects_and_lines(feed, dims):
     lines = enrich.enrich_sale_lines(messages, dims)
     got = {(r["msg_offset"], r["item_pos"]): (r["price"], r["line_id"], r["brand"], r["color"])
            for r in lines.collect()}
-    assert got[(0, 0)][2:] == ("Norte", "Marron")
+    assert got[(0, 0)][2:] == ("Lino", "Verde")
     assert str(got[(13, 3)][0]) == "1.50"
     assert str(got[(13, 5)][0]) == "2.01"                # rounded half up
     assert got[(13, 5)][1] == 105 and got[(13, 6)][1] == 106
-    assert got[(16, 2)][3] == "Negro "
-    assert len(got) == 5
+    assert got[(16, 2)][3] == "Verde "
+    assert len(got) == 6
 
 
 def test_dimensions_keep_values_exactly(spark):
     hash_rows = spark.createDataFrame(HASH, LOOKUP_HASH_SCHEMA)
     stores = {r["store_id"]: r for r in store_dimension(hash_rows).collect()}
-    assert set(stores) == {"2294", "4035"}
-    assert stores["2294"]["complete"] and not stores["4035"]["complete"]
+    assert set(stores) == {"88", "512"}
+    assert stores["88"]["complete"] and not stores["512"]["complete"]
     products = {r["product_id"]: r for r in product_dimension(hash_rows).collect()}
-    assert set(products) == {"10842", "10298", "8531", "10588"}
-    assert products["10298"]["profit"] is None and not products["10298"]["complete"]
-    assert products["10588"]["color"] == "Negro "
+    assert set(products) == {"771", "318", "905", "640"}
+    assert products["318"]["profit"] is None and not products["318"]["complete"]
+    assert products["640"]["color"] == "Verde "
 
 
 def test_conflicting_dimension_values_fail_the_load(spark):
-    rows = HASH + [("2294", "cadena", "Faro")]
+    rows = HASH + [("88", "cadena", "Faro")]
     with pytest.raises(Exception, match="two values"):
         store_dimension(spark.createDataFrame(rows, LOOKUP_HASH_SCHEMA)).collect()
 
 
 def test_eleven_items_share_line_ids(spark, dims):
-    items = ",".join(['"10842:1.00"'] * 11)
-    msgs = [
-        (0, 0, "2294", T0, '{"id_Transaccion":1,"id_Tienda":2294,"fecha":1772445600,"metodoPago":"App",'
-                           f'"Prendas":[{items}]}}'),
-        (0, 1, "2294", T0, '{"id_Transaccion":2,"id_Tienda":2294,"fecha":1772445600,"metodoPago":"App",'
-                           '"Prendas":["10842:1.00"]}'),
-    ]
-    lines = enrich.enrich_sale_lines(spark.createDataFrame(msgs, FEED_SCHEMA), dims)
+    baskets = ["[" + ",".join(['"771:1.00"'] * 11) + "]", '["771:1.00"]']
+    messages = [(0, k, "88", T0, ticket(k + 1, basket)) for k, basket in enumerate(baskets)]
+    lines = enrich.enrich_sale_lines(spark.createDataFrame(messages, FEED_SCHEMA), dims)
     assert lines.count() == 12
     assert lines.filter(F.col("line_id") == 20).count() == 2
+
+
+def test_plans_parse_a_message_once(feed, dims):
+    for result in (enrich.enrich_sale_lines(distinct_messages(feed), dims),
+                   enrich.explode_items(ingest.accepted_tickets(ingest.parse_tickets(distinct_messages(feed))))):
+        plan = result._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.lower().count("parsejson") + plan.lower().count("parse_json") == 1

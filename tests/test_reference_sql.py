@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 from compare import assert_same
-from conftest import duck_for, folder
+from table_folders import duck_for, folder
 from tickflow.plans import queries, stream_queries
 from tickflow.plans.reference_sql import REFERENCE_SQL
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -9,9 +10,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import folder
+from table_folders import folder
 from tickflow.operators import enrich, kpis
 from tickflow.plans.catalog import Catalog
+from tickflow.schemas import FEED_SCHEMA, LOOKUP_HASH_SCHEMA
 from tickflow.sources.feed import read_feed_stream
 from tickflow.streaming import jobs
 from tickflow.streaming.sinks import KeyedTable
@@ -169,8 +171,9 @@ def test_closed_windows_emitted_once_across_batches(spark, replay):
     work = tempfile.mkdtemp(prefix="tickflow-job-")
     pane_table = KeyedTable(os.path.join(work, "panes"), ["color", "pane_start"])
     top = KeyedTable(os.path.join(work, "top"), ["window_start", "rank"])
-    panes = jobs.pane_stream(jobs.line_stream(read_feed_stream(spark, source, max_files_per_trigger=1), dims),
-                             ["color"], [kpis.UNITS], time_col="arrival_ts")
+    lines = jobs.line_stream(read_feed_stream(spark, source, max_files_per_trigger=1), dims)
+    panes = jobs.pane_stream(lines.withWatermark("arrival_ts", jobs.ARRIVAL_LATENESS), ["color"], [kpis.UNITS],
+                             time_col="arrival_ts")
     jobs.await_all(jobs.start_closed_windows(panes, pane_table, top, ["color"], [kpis.UNITS], jobs.rank_colors,
                                              os.path.join(work, "ck")))
     raw = spark.read.parquet(top.path)
@@ -183,3 +186,43 @@ def test_closed_windows_emitted_once_across_batches(spark, replay):
     emitted = top.read(spark).select(*expected.columns)
     closed = expected.filter(F.col("window_end") <= F.lit(last))
     assert emitted.exceptAll(closed).count() == 0 and closed.exceptAll(emitted).count() == 0
+
+
+def test_lagging_partition_and_rejected_future_ticket_lose_nothing(spark):
+    """Made-up messages in four files: the second comes from a partition hours behind, the third is of an unknown store."""
+    hash_rows = [("88", f, v) for f, v in zip("cadena sexo pais region zona".split(), "Lino Mujer ITALIA Centro Europa".split())]
+    hash_rows += [("771", f, v) for f, v in zip("ben color talla nombre modelo clase".split(),
+                                                "2.25 Verde 4 GorroVerde Basico Gorro".split())]
+    dims = enrich.Dimensions.from_hash(spark.createDataFrame(hash_rows, LOOKUP_HASH_SCHEMA))
+    noon = dt.datetime(2026, 3, 4, 12, 0, 0)
+    hours = dt.timedelta(hours=1)
+    source, work = tempfile.mkdtemp(prefix="tickflow-feed-"), tempfile.mkdtemp(prefix="tickflow-job-")
+
+    def deliver(partition, offset, arrival, sale, store=88):
+        text = (f'{{"id_Transaccion":{offset},"id_Tienda":{store},"fecha":{int(sale.replace(tzinfo=dt.timezone.utc).timestamp())},'
+                '"metodoPago":"Vale","Prendas":["771:10.00"]}')
+        rows = spark.createDataFrame([(partition, offset, str(store), arrival, text)], FEED_SCHEMA)
+        rows.coalesce(1).write.mode("append").parquet(source)
+
+    facts = KeyedTable(os.path.join(work, "facts"), ["topic_partition", "msg_offset", "item_pos"])
+    rejects = KeyedTable(os.path.join(work, "rejects"), ["topic_partition", "msg_offset", "item_pos"])
+    brand = KeyedTable(os.path.join(work, "brand"), ["window_start", "brand"])
+    arrival = KeyedTable(os.path.join(work, "arrival"), ["window_start", "brand"])
+
+    def resume():
+        feed = read_feed_stream(spark, source, max_files_per_trigger=1)
+        jobs.await_all(jobs.start_enrichment(feed, lambda: dims, facts, rejects, os.path.join(work, "ck-facts")))
+        lines = jobs.sale_time_line_stream(feed, dims)
+        jobs.await_all(jobs.start_keyed(jobs.tumbling_stream(lines, ["brand"]), brand, os.path.join(work, "ck-brand")))
+        by_arrival = jobs.tumbling_stream(jobs.line_stream(feed, dims), ["brand"], time_col="arrival_ts")
+        jobs.await_all(jobs.start_keyed(by_arrival, arrival, os.path.join(work, "ck-arrival")))
+
+    for message in [(0, 1, noon, noon), (1, 1, noon - 3 * hours, noon), (0, 2, noon, noon + 24 * hours, 5555),
+                    (0, 3, noon, noon), (0, 3, noon, noon)]:
+        deliver(*message)
+        resume()
+    assert {(r["topic_partition"], r["msg_offset"]) for r in facts.read(spark).collect()} == {(0, 1), (1, 1), (0, 3)}
+    assert [(r["msg_offset"], r["reason"]) for r in rejects.read(spark).collect()] == [(2, "unknown_store")]
+    assert [(r["window_start"], str(r["revenue"])) for r in brand.read(spark).collect()] == [(noon, "30.00")]
+    assert {r["window_start"]: str(r["revenue"]) for r in arrival.read(spark).collect()} == {
+        noon - 3 * hours: "10.00", noon: "20.00"}

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tickflow.schemas import MONEY
 
 # An integer written as text: an optional minus sign and ASCII digits, nothing else.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 # A dot-decimal number: optional minus sign, digits, optionally a dot and more digits.
 # A decimal comma, an empty string or surrounding spaces are not numbers.
-DOT_DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+DOT_DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def is_integer_text(col: Column) -> Column:
@@ -30,8 +30,3 @@ def is_dot_decimal(col: Column) -> Column:
 def dot_decimal_to_money(col: Column) -> Column:
     """A dot-decimal text rounded half up to cents, else null."""
     return F.when(is_dot_decimal(col), col.try_cast(MONEY))
-
-
-def money_text(col: Column) -> Column:
-    """Money as text with exactly two decimals and a dot."""
-    return F.format_string("%.2f", col.cast(MONEY))

@@ -13,9 +13,8 @@ The status of a message is the first failing check: ``malformed_json`` (null,
 empty or not a JSON object), ``missing_field`` (a field absent or JSON null),
 ``bad_field`` (a field of the wrong kind). Other fields are ignored.
 
-The work is staged as successive projections (parse, look up, classify,
-convert) so that each intermediate value is computed once per message;
-Catalyst keeps the stages apart because merging them would repeat the parse.
+The parse stands below a generator, which filters do not pass, so every plan
+parses a message once.
 """
 
 from __future__ import annotations
@@ -53,12 +52,15 @@ def parse_ticket_frame(messages: DataFrame, value: str = "value") -> DataFrame:
     Fields are null when absent, JSON null or of the wrong kind, and all five
     are null for malformed JSON. ``status`` is null for a valid ticket.
     """
-    doc = F.try_parse_json(F.col(value))
-    staged = messages.withColumn("_doc", doc)
-    staged = staged.withColumn(
-        "_is_object", F.col("_doc").isNotNull() & F.coalesce(F.col(value).rlike(r"^\s*\{"), F.lit(False)))
+    # The parser ignores what follows the first value. As the first of two array elements, the
+    # text has to be exactly one value: anything behind it breaks the array or lengthens it.
+    doc = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit(",0]")))
+    # A generator keeps later filters from being merged into the parse, which would repeat it.
+    staged = messages.select("*", F.explode(F.array(doc)).alias("_doc"))
+    staged = staged.withColumn("_is_object", F.coalesce(
+        F.col(value).rlike(r"^\s*\{") & (F.size(F.try_variant_get("_doc", "$", "array<variant>")) == 2), F.lit(False)))
     staged = staged.select(
-        "*", *[F.try_variant_get(F.col("_doc"), f"$.{name}", "variant").alias(f"_v_{short}")
+        "*", *[F.try_variant_get(F.col("_doc"), f"$[0].{name}", "variant").alias(f"_v_{short}")
                for name, short in _FIELDS.items()])
     staged = staged.select(
         "*", *[_kind(F.col(f"_v_{short}")).alias(f"_k_{short}") for short in _FIELDS.values()],

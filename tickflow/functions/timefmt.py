@@ -52,5 +52,5 @@ def hour_prefix(ts: Column) -> Column:
 def parse_sale_time_text(text: Column) -> Column:
     """Read ``yyyy/MM/dd HH:mm:ss`` as a UTC time; null when it does not match."""
     local = F.try_to_timestamp(text, F.lit(SALE_TIME_FORMAT)).cast("timestamp_ntz")
-    return F.when(text.rlike(r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
+    return F.when(text.rlike(r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
                   F.convert_timezone(F.lit("UTC"), F.current_timezone(), local).cast("timestamp"))

@@ -24,7 +24,7 @@ from tickflow.operators import enrich, kpis, ranking, tables
 from tickflow.plans.catalog import Catalog
 from tickflow.schemas import FEED_SCHEMA, SALE_LINE_COLUMNS
 from tickflow.session import materialize, use_rocksdb_state, work_dir
-from tickflow.sources.feed import read_feed_stream
+from tickflow.sources.feed import distinct_messages, read_feed_stream
 from tickflow.streaming import jobs
 from tickflow.streaming.sinks import KeyedTable
 
@@ -59,7 +59,7 @@ def read_ticket_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Each message once (redeliveries dropped), delivered through an exactly-once file sink."""
     cat, run = Catalog(spark, folder), _Run(spark, "read_ticket_stream")
     jobs.await_all(jobs.start_message_log(_feed(cat), run.path("messages"), run.checkpoint("messages")))
-    return spark.read.schema(FEED_SCHEMA).parquet(run.path("messages"))
+    return distinct_messages(spark.read.schema(FEED_SCHEMA).parquet(run.path("messages")))
 
 
 def ingest_ticket_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,7 +156,8 @@ def stream_top_colors(spark: SparkSession, folder: str) -> DataFrame:
     cat, run = Catalog(spark, folder), _Run(spark, "stream_top_colors")
     dims = cat.dimensions()
     measures = [kpis.UNITS]
-    panes = jobs.pane_stream(jobs.line_stream(_feed(cat), dims), ["color"], measures, time_col="arrival_ts")
+    lines = jobs.line_stream(_feed(cat), dims).withWatermark("arrival_ts", jobs.ARRIVAL_LATENESS)
+    panes = jobs.pane_stream(lines, ["color"], measures, time_col="arrival_ts")
     pane_table = KeyedTable(run.path("color_panes"), ["color", "pane_start"])
     top = KeyedTable(run.path("top"), ["window_start", "rank"])
     query = jobs.start_closed_windows(panes, pane_table, top, ["color"], measures, jobs.rank_colors,

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.schemas import FEED_SCHEMA, MESSAGE_KEY
+from tickflow.schemas import FEED_SCHEMA
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -72,13 +72,3 @@ def distinct_messages(feed: DataFrame) -> DataFrame:
     not travel over the network.
     """
     return feed.distinct()
-
-
-def distinct_messages_in_stream(feed: DataFrame, watermark: str = "1 day") -> DataFrame:
-    """Streaming form of :func:`distinct_messages` with bounded state.
-
-    A redelivery arrives within ``watermark`` of the original, so positions
-    older than that are forgotten.
-    """
-    return (feed.withWatermark("arrival_ts", watermark)
-            .dropDuplicatesWithinWatermark(MESSAGE_KEY))

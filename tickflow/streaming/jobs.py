@@ -5,11 +5,11 @@ folder here, or Kafka through :func:`tickflow.sources.feed.read_kafka_feed`),
 keeps its progress in a checkpoint so a restart resumes after the last
 committed batch, and writes through sinks that make a re-run batch harmless.
 
-Redeliveries (same partition and offset) are dropped with
-``dropDuplicatesWithinWatermark`` on the broker arrival time, so the
-de-duplication state stays bounded. Windowed KPIs use Spark's ``window``
-with a watermark on the sale time; rows for windows the watermark has closed
-are dropped, as the late-data policy requires.
+No message is dropped for arriving late: a partition may lag behind the others
+by hours after an outage. Tables keyed by message position need no removal of
+redeliveries, since a copy overwrites itself; aggregates drop them by position,
+remembering every position in the state store. Queries that emit closed windows
+set a watermark on the enriched lines, so that rejected tickets never move it.
 """
 
 from __future__ import annotations
@@ -25,26 +25,25 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tickflow.operators import enrich, kpis, ranking, tables
 from tickflow.operators.ingest import accepted_tickets, parse_tickets
 from tickflow.schemas import MESSAGE_KEY, MONEY
+from tickflow.sources.feed import distinct_messages
 from tickflow.streaming import resends
 from tickflow.streaming.sinks import KeyedTable
 
-# Redeliveries arrive well within this time of the original's arrival.
-REDELIVERY_WATERMARK = "1 hour"
+# How far one partition may lag behind another where arrival-time windows have to close.
+ARRIVAL_LATENESS = "1 hour"
+# How long ticket ids are remembered, by arrival time, to recognise resends.
+RESEND_MEMORY = "2 days"
 # Lateness allowance of sale-time windows.
 SALE_TIME_LATENESS = "10 minutes"
 
 
-def distinct_message_stream(feed: DataFrame, watermark: str = REDELIVERY_WATERMARK) -> DataFrame:
-    """The feed with redeliveries of one (partition, offset) dropped, with bounded state."""
-    return feed.withWatermark("arrival_ts", watermark).dropDuplicatesWithinWatermark(MESSAGE_KEY)
+def distinct_message_stream(feed: DataFrame) -> DataFrame:
+    """The feed with redeliveries of one (partition, offset) dropped, however late they or the originals are."""
+    return feed.dropDuplicates(MESSAGE_KEY)
 
 
 def line_stream(feed: DataFrame, dims: enrich.Dimensions) -> DataFrame:
-    """Enriched sale lines of a feed stream, watermarked on arrival time.
-
-    Stream-static broadcast joins, no shuffle. Use for arrival-time windows
-    and for state that never expires.
-    """
+    """Enriched sale lines of a feed stream, by stream-static joins without a shuffle of their own."""
     return enrich.enrich_sale_lines(distinct_message_stream(feed), dims)
 
 
@@ -52,14 +51,10 @@ def sale_time_line_stream(feed: DataFrame, dims: enrich.Dimensions,
                           lateness: str = SALE_TIME_LATENESS) -> DataFrame:
     """Enriched sale lines watermarked on sale time with the lateness allowance.
 
-    A query holds one watermark, so the sale-time watermark is set right
-    after parsing and also bounds the redelivery de-duplication: copies share
-    their sale time, and lines older than the watermark are late anyway.
+    The watermark follows the lines themselves: a ticket that yields no line,
+    such as one of an unknown store dated ahead, does not close any window.
     """
-    parsed = accepted_tickets(parse_tickets(feed))
-    unique = parsed.withWatermark("sale_ts", lateness).dropDuplicatesWithinWatermark(MESSAGE_KEY)
-    classified = enrich.classify_parsed(unique, dims)
-    return enrich.lines_from_items(enrich.classify_items(classified, dims))
+    return line_stream(feed, dims).withWatermark("sale_ts", lateness)
 
 
 def await_all(*queries) -> None:
@@ -87,8 +82,11 @@ def _window_columns(df: DataFrame) -> DataFrame:
 # ---- message log and ingestion ---------------------------------------------
 
 def start_message_log(feed: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None):
-    """Deliver each message once into a Parquet file sink (exactly-once via its commit log)."""
-    return (distinct_message_stream(feed).writeStream.format("parquet")
+    """Append the feed to a Parquet file sink (exactly-once via its commit log).
+
+    Redeliveries are kept; read the log through ``distinct_messages``.
+    """
+    return (feed.writeStream.format("parquet")
             .option("path", out_path).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
@@ -97,7 +95,7 @@ def start_ingest(feed: DataFrame, tickets: KeyedTable, quarantine: KeyedTable, c
                  trigger: dict | None = None):
     """Validate every message: valid tickets to ``tickets``, rejects with their reason to ``quarantine``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_tickets(batch).persist()
+        parsed = parse_tickets(distinct_messages(batch)).persist()
         try:
             tickets.write_batch(accepted_tickets(parsed).select(
                 "topic_partition", "msg_offset", "arrival_ts", "ticket_id", "store_id", "sale_ts",
@@ -108,7 +106,7 @@ def start_ingest(feed: DataFrame, tickets: KeyedTable, quarantine: KeyedTable, c
         finally:
             parsed.unpersist()
 
-    return (distinct_message_stream(feed).writeStream.foreachBatch(write)
+    return (feed.writeStream.foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
 
@@ -124,12 +122,15 @@ def start_enrichment(feed: DataFrame, load_dimensions, lines: KeyedTable, quaran
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         dims = load_dimensions()
-        classified = enrich.classify_messages(batch, dims)
-        items = enrich.classify_items(classified, dims)
-        lines.write_batch(enrich.lines_from_items(items), batch_id)
-        quarantine.write_batch(enrich.rejected_from(classified, items), batch_id)
+        classified = enrich.classify_messages(distinct_messages(batch), dims).persist()
+        try:
+            items = enrich.classify_items(classified, dims)
+            lines.write_batch(enrich.lines_from_items(items), batch_id)
+            quarantine.write_batch(enrich.rejected_from(classified, items), batch_id)
+        finally:
+            classified.unpersist()
 
-    return (distinct_message_stream(feed).writeStream.foreachBatch(write)
+    return (feed.writeStream.foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
 
@@ -149,19 +150,6 @@ def tumbling_stream(lines: DataFrame, keys: list[str], time_col: str = "sale_ts"
     return _window_columns(agg).select("window_start", "window_end", *keys, "last_sale_ts", "revenue")
 
 
-def sliding_stream(lines: DataFrame, keys: list[str], measures: dict, time_col: str = "sale_ts",
-                   size: str = "1 hour", slide: str = "30 seconds",
-                   lateness: str | None = None) -> DataFrame:
-    """Sliding-window aggregates per key on a stream (``measures``: name -> aggregate column).
-
-    ``lines`` must already carry a watermark on ``time_col`` unless ``lateness`` is given.
-    """
-    src = lines.withWatermark(time_col, lateness) if lateness else lines
-    agg = src.groupBy(F.window(time_col, size, slide), *keys).agg(
-        *[c.alias(n) for n, c in measures.items()])
-    return _window_columns(agg).select("window_start", "window_end", *keys, *measures)
-
-
 def pane_stream(lines: DataFrame, keys: list[str], measures: list, slide: str = "30 seconds",
                 time_col: str = "sale_ts") -> DataFrame:
     """Partial results per key and 30-second pane of ``time_col``, on a stream.
@@ -236,7 +224,7 @@ def first_ticket_messages(feed: DataFrame) -> DataFrame:
     each batch unless the ticket is already remembered; state expires with the
     arrival-time watermark, so it stays bounded.
     """
-    parsed = parse_tickets(distinct_message_stream(feed))
+    parsed = parse_tickets(distinct_message_stream(feed).withWatermark("arrival_ts", RESEND_MEMORY))
     accepted = accepted_tickets(parsed).select(*resends.MESSAGE_SCHEMA.names)
     return accepted.groupBy("ticket_id").applyInPandasWithState(
         resends.first_message_per_ticket, resends.MESSAGE_SCHEMA, resends.STATE_SCHEMA, "append",
@@ -313,8 +301,9 @@ def start_ticket_control_job(spark: SparkSession, feed_source, hash_rows: DataFr
     fact stage (dimensions re-loaded every batch, rejects to the quarantine)
     and the line log, which appends enriched lines through Spark's Parquet
     file sink, whose commit log makes it exactly-once. The five KPI queries
-    read that log as a stream, watermarked on sale time, so the feed is parsed
-    twice rather than once per KPI. Hourly KPIs are kept per window; the three
+    read that log as a stream, so the feed is parsed twice rather than once per
+    KPI. They update their tables without a watermark: every line counts,
+    however late. Hourly KPIs are kept per window; the three
     sliding KPIs are kept as 30-second panes, from which
     :class:`TicketControlTables` derives the stored sliding tables. With an
     ``availableNow`` trigger the KPI queries start once the log is complete.
@@ -334,8 +323,7 @@ def start_ticket_control_job(spark: SparkSession, feed_source, hash_rows: DataFr
         await_all(line_log)
 
     def lines() -> DataFrame:
-        stream = spark.readStream.schema(log_lines.schema).parquet(out.line_log)
-        return stream.withWatermark("sale_ts", SALE_TIME_LATENESS)
+        return spark.readStream.schema(log_lines.schema).parquet(out.line_log)
 
     for table, keys, measures in ((out.store_panes, ["store_id"], tables.STORE_PANE_MEASURES),
                                    (out.product_panes, tables.PRODUCT_KEYS, tables.UNIT_PANE_MEASURES),
