@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tickflow.operators import cells, kpis, ranking, running, tables
+from tickflow.operators import cells, kpis, ranking, reports, running, tables
 from tickflow.schemas import MONEY
 
 D = Decimal
@@ -74,6 +74,14 @@ def test_hourly_kpis(lines):
     assert zone == [("America", D("51.75")), ("America", D("57.00")), ("Europa", D("7.25")), ("Europa", D("14.50"))]
 
 
+def test_profit_by_brand_hourly(lines):
+    got = {(r["window_start"].hour, r["brand"]): (r["revenue"], r["profit"], r["margin"])
+           for r in reports.profit_by_brand_hourly(lines).collect()}
+    assert got == {(9, "Cobre"): (D("51.75"), D("8.35"), pytest.approx(8.35 / 51.75)),
+                   (9, "Lino"): (D("14.50"), D("2.25"), pytest.approx(2.25 / 14.5)),
+                   (10, "Lino"): (D("64.25"), D("10.60"), pytest.approx(10.6 / 64.25))}
+
+
 def test_sliding_kpis(lines, stores):
     """A store has one window per 30 seconds from its first sale until an hour after its last, gaps aside."""
     store = kpis.store_sales_sliding(lines, stores)

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tickflow.operators import enrich, ingest
+from tickflow.operators import enrich, ingest, reports
 from tickflow.schemas import FEED_SCHEMA, LOOKUP_HASH_SCHEMA
 from tickflow.sources.feed import distinct_messages
 from tickflow.sources.lookup import product_dimension, store_dimension
@@ -168,3 +168,11 @@ def test_plans_parse_a_message_once(feed, dims):
                    enrich.explode_items(ingest.accepted_tickets(ingest.parse_tickets(distinct_messages(feed))))):
         plan = result._jdf.queryExecution().optimizedPlan().toString()
         assert plan.lower().count("parsejson") + plan.lower().count("parse_json") == 1
+
+
+def test_payment_method_mix(feed, dims):
+    """Accepted tickets without lines count as tickets; " vale" is a method of its own."""
+    messages = distinct_messages(feed)
+    mix = reports.payment_method_mix(ingest.accepted_tickets(ingest.parse_tickets(messages)), enrich.enrich_sale_lines(messages, dims))
+    got = {r["payment_method"]: (r["tickets"], r["lines"], str(r["revenue"])) for r in mix.collect()}
+    assert got == {"Vale": (8, 6, "31.27"), " vale": (1, 0, "0.00")}

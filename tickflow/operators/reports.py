@@ -133,3 +133,26 @@ def offset_gap_report(feed: DataFrame, messages: DataFrame) -> DataFrame:
         (F.col("max_offset") - F.col("min_offset") + 1 - F.col("messages")).alias("missing"),
         (F.col("rows") - F.col("messages")).alias("redelivered"),
         "first_arrival_ts", "last_arrival_ts")
+
+
+def profit_by_brand_hourly(lines: DataFrame) -> DataFrame:
+    """Revenue, profit and margin (profit over revenue, null without revenue) per brand and tumbling hour."""
+    revenue, profit = F.sum("price").cast(MONEY), F.sum("profit").cast(MONEY)
+    hourly = lines.groupBy(F.window("sale_ts", "1 hour"), "brand").agg(revenue.alias("revenue"), profit.alias("profit"))
+    margin = F.when(F.col("revenue") != 0, F.col("profit").cast("double") / F.col("revenue").cast("double"))
+    return hourly.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "brand",
+                         "revenue", "profit", margin.alias("margin"))
+
+
+def payment_method_mix(accepted: DataFrame, lines: DataFrame) -> DataFrame:
+    """Accepted messages, their sale lines and revenue per payment method (exact text) and tumbling hour.
+
+    Both inputs are reduced to one row per hour and method before they meet.
+    """
+    key = ["window", "payment_method"]
+    tickets = accepted.groupBy(F.window("sale_ts", "1 hour").alias("window"), "payment_method").agg(F.count("*").alias("tickets"))
+    sold = lines.groupBy(F.window("sale_ts", "1 hour").alias("window"), "payment_method").agg(
+        F.count("*").alias("lines"), F.sum("price").cast(MONEY).alias("revenue"))
+    return tickets.join(sold, key, "left").select(
+        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "payment_method", "tickets",
+        F.coalesce("lines", F.lit(0)).cast("long").alias("lines"), F.coalesce("revenue", F.lit(0)).cast(MONEY).alias("revenue"))

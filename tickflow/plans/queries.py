@@ -328,3 +328,14 @@ def unknown_keys_report(spark: SparkSession, folder: str) -> DataFrame:
 def offset_gap_report(spark: SparkSession, folder: str) -> DataFrame:
     cat = Catalog(spark, folder)
     return reports.offset_gap_report(cat.feed(), cat.messages())
+
+
+def profit_by_brand_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Profit and margin per brand and hour, for pricing."""
+    return reports.profit_by_brand_hourly(_lines(Catalog(spark, folder)))
+
+
+def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets, lines and revenue per payment method and hour, for till and channel monitoring."""
+    cat = Catalog(spark, folder)
+    return reports.payment_method_mix(ingest.accepted_tickets(ingest.parse_tickets(cat.messages())), _lines(cat))
