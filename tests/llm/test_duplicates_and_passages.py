@@ -6,12 +6,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tickflow.llm.components import connected_components
 from tickflow.llm.decontamination import benchmark_leaks, without_benchmark_leaks
 from tickflow.llm.line_runs import remove_repeated_passages
-from tickflow.llm.near_duplicates import near_duplicates, without_near_duplicates
+from tickflow.llm.near_duplicates import near_duplicates, parity_print, without_near_duplicates
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, hub string, shard int"  # extra columns whose names operators use inside
@@ -76,6 +77,15 @@ def test_near_duplicates_of_odd_rows(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_prints_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(1)
+    for n in (0, 1, 40, 3000):
+        one = np.unique(rng.integers(0, 1 << 64, n, np.uint64))
+        two = np.unique(np.concatenate([one[n // 5:], rng.integers(0, 1 << 64, n // 3, np.uint64)]))
+        apart = sum(int(x).bit_count() for x in (parity_print(one, n) ^ parity_print(two, n)).view(np.uint64))
+        assert 0.8 * len(np.setxor1d(one, two)) - 1 <= apart <= len(np.setxor1d(one, two))
+
+
 def test_components_of_a_long_chain(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, 101), (101, 100), (7, 7)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())

@@ -14,7 +14,8 @@
 4. Where a bucket still holds several components, the members outside its largest
    component are compared with all members they are not yet connected with, but
    for pairs that can't be similar: shingles that occur nowhere else bound what
-   two sets can have in common. Pairs that share a component add no link.
+   two sets can have in common, and short bit prints of the sets bound from below
+   how much they differ. Pairs that share a component add no link.
 5. Every comparison uses the full shingle sets.
 
 A pair at the similarity threshold 0.8 is missed by all 28 bands of 5 slots
@@ -86,14 +87,25 @@ def _sets(size: int):
     return run
 
 
+def parity_print(elements: np.ndarray, size: int) -> np.ndarray:
+    """A bit array over hashed places, at least four times ``size`` long: 1 where an odd number of elements falls.
+
+    Two sets differ in at least as many elements as their prints differ in bits.
+    """
+    bits = max(6, int(4 * size).bit_length())
+    places = np.bincount((elements >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return np.packbits((places & 1).astype(np.uint8)).view(np.int64)
+
+
 def _overlaps(rows):
     for a, b, one, two in rows:
         one, two = np.frombuffer(one, np.uint64), np.frombuffer(two, np.uint64)
+        places = parity_print(two, len(one))
         short, long = (one, two) if len(one) <= len(two) else (two, one)
         at = np.searchsorted(long, short)
         at[at == len(long)] = 0
         shared = int(np.count_nonzero(long[at] == short))
-        yield a, b, shared, len(one) + len(two) - shared
+        yield a, b, shared, len(one) + len(two) - shared, places.tolist()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
@@ -163,11 +175,11 @@ def _shingle_rows(batches):
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """For each pair, the sizes of the intersection and the union of the full sets."""
+    """For each pair, the sizes of the intersection and the union of the full sets, and the print of ``b`` on the scale of ``a``."""
     one = sets.select(F.col("doc_id").alias("a"), F.col("elements").alias("one"))
     two = sets.select(F.col("doc_id").alias("b"), F.col("elements").alias("two"))
     both = pairs.join(two, "b").join(one, "a").select("a", "b", "one", "two")
-    return map_rows(both, _overlaps, "a long, b long, shared long, total long")
+    return map_rows(both, _overlaps, "a long, b long, shared long, total long, places array<long>")
 
 
 def _unconnected(members: DataFrame, with_hubs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
@@ -175,20 +187,23 @@ def _unconnected(members: DataFrame, with_hubs: DataFrame, groups: DataFrame, pe
 
     All such pairs have a member outside the bucket's largest component, so only
     those members look for partners. Two sets share no more than the lesser of
-    what each shares with the hub, and the lesser of their other common shingles;
-    where that rules out the similarity, they are not paired.
+    what each shares with the hub, and the lesser of their other common shingles.
+    They differ in no fewer shingles than their prints differ in bits. Where
+    either rules out the similarity, they are not paired.
     """
     placed = (members.where("n > 2").join(groups, members.doc_id == groups.node, "left")
               .select("bucket", "doc_id", "n_shingles", "common", "hub", F.coalesce("component", "doc_id").alias("component")))
     counts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     largest = (counts.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
                                             F.count("*").alias("components")).where("components > 1"))
-    of_hub = with_hubs.select(F.col("a").alias("hub"), F.col("b").alias("doc_id"), F.col("shared").alias("of_hub"))
+    of_hub = with_hubs.select(F.col("a").alias("hub"), F.col("b").alias("doc_id"), F.col("shared").alias("of_hub"), "places")
     placed = placed.join(largest.select("bucket"), "bucket").join(of_hub, ["hub", "doc_id"])
     seekers = placed.join(largest, "bucket").where("component <> largest")
     a, b = seekers.alias("a"), placed.alias("b")
     most = F.least("a.of_hub", "b.of_hub") + F.least(F.col("a.common") - F.col("a.of_hub"), F.col("b.common") - F.col("b.of_hub"))
-    possible = 100 * most >= percent * (F.col("a.n_shingles") + F.col("b.n_shingles") - most)
+    both = F.col("a.n_shingles") + F.col("b.n_shingles")
+    apart = F.aggregate(F.zip_with("a.places", "b.places", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, k: n + k)
+    possible = (100 * most >= percent * (both - most)) & ((100 + percent) * apart <= (100 - percent) * both)
     return (a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.component") != F.col("b.component")) & possible)
             .select(F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")).distinct())
 
