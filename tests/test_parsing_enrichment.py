@@ -47,6 +47,7 @@ MESSAGES = list(enumerate([
     ticket(20, id_Transaccion='"20\\n"'),
     " " + ticket(21) + "\n",
     ticket(22, '["771:3.00\\n"]'),
+    ticket(23, '[["771:1.5:z"],{"771:5:":1},5,null]'),
 ]))
 
 
@@ -122,6 +123,7 @@ def test_rejects_and_lines(feed, dims):
     assert (13, 3) not in rejected           # a third part is ignored
     assert rejected[(13, 4)] == "unknown_product"  # '0771' is not '771'
     assert rejected[(24, 0)] == "bad_item"         # a line break behind the price
+    assert {rejected[(25, k)] for k in range(4)} == {"bad_item"}  # elements that are not strings
     assert rejected[(16, 0)] == "unknown_product"
     assert rejected[(16, 1)] == "incomplete_dimension"  # no color
     assert rejected[(0, 1)] == "incomplete_dimension"   # profit with a decimal comma
@@ -175,4 +177,4 @@ def test_payment_method_mix(feed, dims):
     messages = distinct_messages(feed)
     mix = reports.payment_method_mix(ingest.accepted_tickets(ingest.parse_tickets(messages)), enrich.enrich_sale_lines(messages, dims))
     got = {r["payment_method"]: (r["tickets"], r["lines"], str(r["revenue"])) for r in mix.collect()}
-    assert got == {"Vale": (8, 6, "31.27"), " vale": (1, 0, "0.00")}
+    assert got == {"Vale": (9, 6, "31.27"), " vale": (1, 0, "0.00")}

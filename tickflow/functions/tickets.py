@@ -7,7 +7,7 @@ is looked up by its case-sensitive name and checked for its JSON kind:
   strings of an optional minus sign and digits; fractions and other text fail.
 - ``metodoPago`` must be a JSON string and is kept exactly.
 - ``Prendas`` must be an array; string elements give their text, any other
-  element its JSON text.
+  element its JSON text. ``items_quoted`` tells which elements were strings.
 
 The status of a message is the first failing check: ``malformed_json`` (null,
 empty or not a JSON object), ``missing_field`` (a field absent or JSON null),
@@ -42,14 +42,16 @@ def _kind(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def _element_text(e: Column) -> Column:
-    return F.when(_kind(e) == "STRING", F.try_variant_get(e, "$", "string")).otherwise(F.to_json(e))
+def _element(e: Column) -> Column:
+    quoted = _kind(e) == "STRING"
+    return F.struct(F.when(quoted, F.try_variant_get(e, "$", "string")).otherwise(F.to_json(e)).alias("text"),
+                    quoted.alias("quoted"))
 
 
 def parse_ticket_frame(messages: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``ticket_id, store_id, sale_ts, payment_method, items, status`` to each message.
+    """Add ``ticket_id, store_id, sale_ts, payment_method, items, items_quoted, status`` to each message.
 
-    Fields are null when absent, JSON null or of the wrong kind, and all five
+    Fields are null when absent, JSON null or of the wrong kind, and all of them
     are null for malformed JSON. ``status`` is null for a valid ticket.
     """
     # The parser ignores what follows the first value. As the first of two array elements, the
@@ -75,7 +77,7 @@ def parse_ticket_frame(messages: DataFrame, value: str = "value") -> DataFrame:
         "*", integer("tid").alias("_tid"), integer("sid").alias("_sid"), integer("fecha").alias("_fecha"),
         F.when(F.col("_k_pay") == "STRING", F.try_variant_get(F.col("_v_pay"), "$", "string")).alias("_pay"),
         F.when(F.col("_k_items").startswith("ARRAY"),
-               F.transform(F.try_variant_get(F.col("_v_items"), "$", "array<variant>"), _element_text))
+               F.transform(F.try_variant_get(F.col("_v_items"), "$", "array<variant>"), _element))
         .alias("_items"))
 
     fecha_ok = F.coalesce(F.col("_fecha").between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS), F.lit(False))
@@ -97,6 +99,7 @@ def parse_ticket_frame(messages: DataFrame, value: str = "value") -> DataFrame:
         keep(F.col("_sid")).alias("store_id"),
         keep(F.when(fecha_ok, F.timestamp_seconds(F.col("_fecha")))).alias("sale_ts"),
         keep(F.col("_pay")).alias("payment_method"),
-        keep(F.col("_items")).alias("items"),
+        keep(F.col("_items.text")).alias("items"),
+        keep(F.col("_items.quoted")).alias("items_quoted"),
         status.alias("status"))
     return out

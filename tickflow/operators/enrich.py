@@ -193,10 +193,14 @@ def explode_items(tickets: DataFrame) -> DataFrame:
 
     Adds ``item_pos`` (zero-based), ``token`` (the element text), ``product_id``
     (text before the first ``:``), ``price_text`` (text between the first
-    and second ``:``, null when there is no ``:``) and ``basket_size``.
+    and second ``:``, null when there is no ``:``) and ``basket_size``. Parsed
+    messages also give ``item_quoted``: whether the element was a JSON string.
     """
     sized = tickets.withColumn("basket_size", F.size("items"))
-    exploded = sized.select("*", F.posexplode("items").alias("item_pos", "token")).drop("items")
+    exploded = sized.select("*", F.posexplode("items").alias("item_pos", "token"))
+    if "items_quoted" in tickets.columns:
+        exploded = exploded.withColumn("item_quoted", F.get("items_quoted", F.col("item_pos")))
+    exploded = exploded.drop("items", "items_quoted")
     return (exploded.withColumn("product_id", F.substring_index("token", ":", 1))
             .withColumn("price_text", F.get(F.split("token", ":"), 1)))
 
@@ -229,7 +233,7 @@ def message_reason(parsed_with_store: DataFrame) -> Column:
 
 def item_reason() -> Column:
     price = dot_decimal_to_money(F.col("price_text"))
-    return (F.when(price.isNull(), F.lit(BAD_ITEM))
+    return (F.when(price.isNull() | ~F.col("item_quoted"), F.lit(BAD_ITEM))
             .when(~F.col("product_known"), F.lit(UNKNOWN_PRODUCT))
             .when(~F.col("product_complete"), F.lit(INCOMPLETE_DIMENSION)))
 

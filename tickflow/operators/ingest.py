@@ -15,7 +15,7 @@ TICKET_COLUMNS = ["ticket_id", "store_id", "sale_ts", "payment_method", "items"]
 
 
 def parse_tickets(messages: DataFrame) -> DataFrame:
-    """Add ``ticket_id, store_id, sale_ts, payment_method, items, status`` to each message.
+    """Add ``ticket_id, store_id, sale_ts, payment_method, items, items_quoted, status`` to each message.
 
     ``status`` is null for a valid ticket, else ``malformed_json``,
     ``missing_field`` or ``bad_field``. The message columns are kept.

@@ -299,7 +299,7 @@ def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    lines = _lines(Catalog(spark, folder))
+    lines = materialize(_lines(Catalog(spark, folder)))
     return reports.revenue_reconciliation(lines, kpis.brand_sales_hourly(lines), kpis.country_sales_hourly(lines),
                                           kpis.zone_sales_hourly(lines))
 

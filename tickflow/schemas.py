@@ -5,8 +5,7 @@ Every source is read with one of these schemas; nothing is inferred.
 
 from __future__ import annotations
 
-from pyspark.sql.types import (ArrayType, BooleanType, DecimalType, IntegerType, LongType,
-                               StringType, StructField, StructType, TimestampType)
+from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 MONEY = DecimalType(18, 2)
 
@@ -82,24 +81,8 @@ PRODUCT_COLUMNS = list(PRODUCT_FIELDS.values())
 MESSAGE_KEY = ["topic_partition", "msg_offset"]
 LINE_KEY = ["topic_partition", "msg_offset", "item_pos"]
 
-TICKET_SCHEMA = StructType([
-    StructField("topic_partition", IntegerType()),
-    StructField("msg_offset", LongType()),
-    StructField("arrival_ts", TimestampType()),
-    StructField("ticket_id", LongType()),
-    StructField("store_id", LongType()),
-    StructField("sale_ts", TimestampType()),
-    StructField("payment_method", StringType()),
-    StructField("items", ArrayType(StringType())),
-])
-
 SALE_LINE_COLUMNS = [
     "topic_partition", "msg_offset", "arrival_ts", "ticket_id", "item_pos", "line_id", "sale_ts",
     "payment_method", "store_id", "brand", "section", "country", "store_region", "sales_zone",
     "product_id", "price", "profit", "color", "size_label", "product_name", "model", "product_class",
 ]
-
-STORE_DIM_SCHEMA = StructType(
-    [StructField("store_id", StringType())]
-    + [StructField(c, StringType()) for c in STORE_COLUMNS]
-    + [StructField("complete", BooleanType())])

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, StructField, StructType,
+from pyspark.sql.types import (ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
 # A resent ticket within this many seconds of its first message is a repeat.
@@ -20,6 +20,7 @@ MESSAGE_SCHEMA = StructType([
     StructField("arrival_ts", TimestampType()), StructField("ticket_id", LongType()),
     StructField("store_id", LongType()), StructField("sale_ts", TimestampType()),
     StructField("payment_method", StringType()), StructField("items", ArrayType(StringType())),
+    StructField("items_quoted", ArrayType(BooleanType())),
     StructField("value", StringType()), StructField("status", StringType()),
 ])
 STATE_SCHEMA = StructType([StructField("first_arrival_us", LongType())])
