@@ -17,7 +17,7 @@ from tickflow.llm.mixing import mixed_documents, mixing_plan
 from tickflow.llm.page_layouts import made_up_page
 from tickflow.llm.text_rules import quality_rules
 from tickflow.llm.token_counts import MARK, TrieCounter
-from tickflow.llm.toxicity import held_out, toxicity_scores
+from tickflow.llm.toxicity import held_out, toxicity_scores, word_counts
 from tickflow.llm.warc import capture_digests, read_captures, write_archives
 from tickflow.llm.weak_labels import quality_scores
 
@@ -42,6 +42,24 @@ def test_toxicity_is_learned_from_other_rows(spark):
     assert docs.where(held_out()).count() == sum(r.held_out for r in found)
 
 
+def test_toxicity_of_words_made_of_ordinary_syllables(spark):
+    """The word "figuribalo" stands for an insult and is made up; ordinary words have all its parts."""
+    rng = random.Random(8)
+    syllables = WORDS + ["".join(rng.choices("abcdefghilmnoprstu", k=rng.randint(2, 3))) for _ in range(200)]
+    rows = [(k, " ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(300))
+             + (" figuribalo" * 4 if k % 10 == 0 else "")) for k in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 10 == 0)) for k in range(600)], "doc_id long, toxic int")
+    unseen = [r for r in toxicity_scores(docs, labels).collect() if r.held_out]
+    assert len(unseen) > 100 and all(r.predicted == int(r.doc_id % 10 == 0) for r in unseen)
+
+
+def test_words_and_word_starts():
+    counts, length = word_counts("“Élan” élan, naïvely 12 毒舌家。".encode())
+    assert counts == {"élan": 2, "naïvely": 1, "naïve": 1, "毒舌": 1, "舌家": 1} and length == 20
+    assert word_counts(None) == ({}, 0)
+
+
 def test_quality_scores_reject_faulty_texts(spark):
     rng = random.Random(2)
     good = [prose(rng) for _ in range(150)]

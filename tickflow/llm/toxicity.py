@@ -1,12 +1,12 @@
-"""Toxicity scores from class-conditional Kneser-Ney models over the letters of words.
+"""Toxicity scores from class-conditional Kneser-Ney models over words and word starts.
 
-Two language models, one of toxic and one of ordinary text, give each letter a
-probability after the three bytes before it. Both discount their own counts and
+Two language models, one of toxic and one of ordinary text, give each word and
+each word's first five letters a probability. Both discount their own counts and
 give the freed mass to one shared lower-order model, which counts in how many
-different contexts a letter follows. An expression that neither class has seen
-often therefore costs both models the same, and only well-attested differences
-move the score. Being built from letters, the models also catch new words with
-a known stem.
+different texts a word occurs. Word starts also catch new words with a known stem.
+
+Only words move the score whose numbers of texts differ between the classes by
+more than chance explains; the many others would add up to noise.
 
 The log-likelihood difference of a text, divided by its length to the power
 0.75, is turned into a probability by a logistic curve. The curve is fitted on
@@ -15,119 +15,110 @@ labelled texts scored by models that did not see them.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.llm.tables import map_rows, stored, text_bytes
 
-ORDER = 4           # bytes of an n-gram; four fit one 32-bit key
+START = 5           # letters of a word start
 DISCOUNT = 0.75
+CLEAR = 20.0        # least log-likelihood ratio statistic of a word's text counts, one in 100,000 by chance
 LENGTH_POWER = 0.75
 THRESHOLD = 0.7
-LEAST_SHARE = 1e-7  # rarer n-grams are left to the shared model, so a model has at most 2e7 entries
-_CHUNK = 1 << 22    # bytes counted at once
+_HELD_WORDS = 1 << 18  # distinct words counted in memory at once
 
-_LETTERS = np.full(256, 32, np.uint32)
-_LETTERS[128:] = np.arange(128, 256)
-_LETTERS[97:123] = _LETTERS[65:91] = np.arange(97, 123)
+# Scripts written without blanks between words: Thai, Lao, Burmese, Khmer, kana and Chinese characters.
+_UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_WORD = re.compile(r"[^\x00-@\[-`{-\xbf\u060c\u061b\u061f\u0964\u0965\u2000-\u206f\u3000-\u303f\uff00-\uff20" + _UNSPACED + "]+")
+_PAIR = re.compile(f"(?=([{_UNSPACED}]{{2}}))")
 
 
-def letter_grams(text: bytes | None) -> tuple[np.ndarray, int]:
-    """The n-grams inside the lower-cased words of a text, packed into integers, and the text's length.
+def word_counts(text: bytes | None) -> tuple[Counter, int]:
+    """How often each lower-cased word and word start occurs in a text, and the text's length.
 
-    Words are runs of letters with a blank on either side; the length is the
-    number of letters and single blanks.
+    A word of more than five letters counts as itself and as its start. In
+    scripts without blanks every pair of neighbouring letters counts as a word.
+    The length is the number of letters and single blanks.
     """
-    letters = np.full(len(text or b"") + 2, 32, np.uint32)
-    letters[1:-1] = _LETTERS[np.frombuffer(text or b"", np.uint8)]
-    blank = letters == 32
-    keep = np.ones(len(letters), bool)
-    keep[1:] = ~(blank[1:] & blank[:-1])
-    letters = letters[keep]
-    n = len(letters) - ORDER + 1
-    if n <= 0:
-        return np.zeros(0, np.uint32), 0
-    keys = np.zeros(n, np.uint32)
-    inside = np.ones(n, bool)
-    for k in range(ORDER):
-        part = letters[k:k + n]
-        keys = (keys << np.uint32(8)) | part
-        if 0 < k < ORDER - 1:
-            inside &= part != 32
-    return keys[inside], len(letters)
-
-
-def _count_grams(batches):
-    """(gram, group, n) of each chunk of labelled texts; a group is a class and a fold."""
-    held: dict[int, list] = {}
-    size = 0
+    text = (text or b"").decode("utf-8", "replace").lower()
+    words = _WORD.findall(text)
+    counts = Counter(words)
+    counts.update([word[:START] for word in words if len(word) > START])
+    length = sum(map(len, words)) + len(words)
+    if not text.isascii():
+        pairs = _PAIR.findall(text)
+        counts.update(pairs)
+        length += len(pairs)
+    return counts, length
+
+
+def _count_words(rows):
+    """(word, part, n, texts) of labelled texts, added up in memory; the empty word counts the texts themselves."""
+    held: dict[int, tuple[Counter, Counter]] = {}
 
     def flush():
-        for group, parts in held.items():
-            grams, n = np.unique(np.concatenate(parts), return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(grams.astype(np.int64)), pa.array(np.full(len(n), group, np.int32)), pa.array(n.astype(np.int64))],
-                ["gram", "part", "n"])
-
-    for batch in batches:
-        for group, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            grams, length = letter_grams(text.as_py())
-            held.setdefault(group, []).append(grams)
-            size += length
-            if size > _CHUNK:
-                yield from flush()
-                held, size = {}, 0
+        for part, (n, texts) in held.items():
+            for word, count in texts.items():
+                yield word, part, n[word], count
+        held.clear()
+
+    for part, text in rows:
+        n, texts = held.setdefault(part, (Counter(), Counter()))
+        counts, _ = word_counts(text)
+        n.update(counts)
+        texts.update(counts.keys())
+        texts[""] += 1
+        if len(texts) > _HELD_WORDS:
+            yield from flush()
     yield from flush()
 
 
-class KneserNeyContrast:
-    """Log-probability ratio of every known n-gram between two classes, as an open-addressed table."""
-
-    def __init__(self, grams: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray):
-        suffixes, of_suffix = np.unique(grams & np.uint32((1 << 8 * (ORDER - 1)) - 1), return_inverse=True)
-        contexts_seen = np.bincount(of_suffix, minlength=len(suffixes))
-        _, of_stem = np.unique(suffixes >> np.uint32(8), return_inverse=True)
-        shared = (contexts_seen / np.maximum(np.bincount(of_stem, weights=contexts_seen)[of_stem], 1))[of_suffix]
-        _, of_context = np.unique(grams >> np.uint32(8), return_inverse=True)
-
-        def probability(counts):
-            total = np.bincount(of_context, weights=counts)[of_context]
-            kinds = np.bincount(of_context, weights=counts > 0)[of_context]
-            own = np.maximum(counts - DISCOUNT, 0) + DISCOUNT * kinds * shared
-            return np.where(total > 0, own / np.maximum(total, 1), shared)
-
-        ratios = np.log(probability(toxic) / probability(ordinary)) if len(grams) else np.zeros(0)
-        self.bits = max(16, int(64 * len(grams) + 1).bit_length())
-        self.bits = min(self.bits, 26)
-        self.keys = np.zeros(1 << self.bits, np.uint32)
-        self.values = np.zeros(1 << self.bits, np.float32)
-        self.probes = 0
-        slots, left = self._slots(grams), np.arange(len(grams))
-        while len(left):
-            free = left[self.keys[slots[left]] == 0]
-            _, first = np.unique(slots[free], return_index=True)
-            placed = free[first]
-            self.keys[slots[placed]], self.values[slots[placed]] = grams[placed], ratios[placed]
-            left = np.setdiff1d(left, placed, assume_unique=True)
-            slots[left] = (slots[left] + 1) & ((1 << self.bits) - 1)
-            self.probes += 1
-
-    def _slots(self, grams: np.ndarray) -> np.ndarray:
-        return ((grams * np.uint32(0x9E3779B1)) >> np.uint32(32 - self.bits)).astype(np.int64)
-
-    def evidence(self, text: bytes | None) -> float:
-        """The text's log-likelihood difference over its length to the power 0.75; 0 without words."""
-        grams, length = letter_grams(text)
-        slots, total = self._slots(grams), 0.0
-        for probe in range(self.probes):
-            at = (slots + probe) & ((1 << self.bits) - 1)
-            total += float(self.values[at][self.keys[at] == grams].sum())
-        return total / max(length, 1) ** LENGTH_POWER
+def _contrasts(counts: DataFrame, folds: dict[str, tuple[int, ...]]) -> list[Column]:
+    """For each name, the log-probability ratio of a word between the classes, learned from the given folds.
+
+    It is 0 for words whose text counts do not clearly differ, and for all words
+    if a class has none.
+    """
+    def of_class(kind, toxic, learned):
+        return sum((F.col(f"{kind}{2 * toxic + fold}") for fold in learned[1:]), F.col(f"{kind}{2 * toxic + learned[0]}"))
+
+    is_word = F.col("word") != ""
+    totals = counts.agg(*[total.alias(f"{name}_{kind}{toxic}") for name, learned in folds.items() for toxic in (0, 1)
+                          for kind, total in [("words", F.sum(of_class("n", toxic, learned))),
+                                              ("kinds", F.sum((of_class("n", toxic, learned) > 0).cast("long"))),
+                                              ("seen", F.sum(F.when(is_word, of_class("texts", toxic, learned)))),
+                                              ("texts", F.sum(F.when(~is_word, of_class("texts", toxic, learned))))]]).first()
+
+    def surprise(found, expected):
+        return F.when(found > 0, found * F.ln(found / expected)).otherwise(0.0)
+
+    columns = []
+    for name, learned in folds.items():
+        words, kinds, seen, texts = ([totals[f"{name}_{kind}{toxic}"] or 0 for toxic in (0, 1)]
+                                     for kind in ("words", "kinds", "seen", "texts"))
+        if not all(words):
+            columns.append(F.lit(0.0).alias(name))
+            continue
+        having = [of_class("texts", toxic, learned).cast("double") for toxic in (0, 1)]
+        both = having[0] + having[1]
+        differ = sum((surprise(having[c], both * (texts[c] / sum(texts)))
+                      + surprise(texts[c] - having[c], (sum(texts) - both) * (texts[c] / sum(texts))) for c in (0, 1)), F.lit(0.0))
+        ordinary, toxic = ((F.greatest(of_class("n", c, learned) - DISCOUNT, F.lit(0.0))
+                            + both * (DISCOUNT * kinds[c] / sum(seen))) / words[c] for c in (0, 1))
+        columns.append(F.when(is_word & (2 * differ >= CLEAR), F.ln(toxic / ordinary)).otherwise(0.0).alias(name))
+    return columns
+
+
+def text_evidence(text: bytes | None, contrasts: dict[str, float]) -> float:
+    """The text's log-likelihood difference over its length to the power 0.75; 0 without words."""
+    counts, length = word_counts(text)
+    return sum(n * contrasts.get(word, 0.0) for word, n in counts.items()) / max(length, 1) ** LENGTH_POWER
 
 
 def _logistic_curve(x: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> tuple[float, float]:
@@ -163,31 +154,30 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Col
     train = stored(docs.select("doc_id", text_bytes()).where(~held_out()).join(known, "doc_id")
                    .select((F.when(F.col("toxic") > 0, 2).otherwise(0) + fold).cast("int").alias("part"), "text"),
                    "labelled-texts")
-    counts = stored(train.mapInArrow(_count_grams, "gram long, part int, n long").groupBy("gram").agg(*[
-        F.sum(F.when(F.col("part") == k, F.col("n")).otherwise(0)).alias(f"n{k}") for k in range(4)]), "letter-grams")
-    ordinary, toxic = counts.agg(F.sum(F.expr("n0 + n1")), F.sum(F.expr("n2 + n3"))).first()
+    counts = stored(map_rows(train, _count_words, "word string, part int, n long, texts long").groupBy("word").agg(*[
+        F.sum(F.when(F.col("part") == k, F.col(kind)).otherwise(0)).alias(f"{kind}{k}")
+        for kind in ("n", "texts") for k in range(4)]), "word-counts")
+    ordinary, toxic = counts.where("word = ''").agg(F.sum(F.expr("texts0 + texts1")), F.sum(F.expr("texts2 + texts3"))).first()
     if not ordinary or not toxic:
         return lambda text: F.lit(0.0)
-    frequent = counts.where((F.expr("n0 + n1") >= LEAST_SHARE * ordinary) | (F.expr("n2 + n3") >= LEAST_SHARE * toxic))
-    table = frequent.orderBy("gram").toArrow()
-    grams = table["gram"].to_numpy().astype(np.uint32)
-    n = [table[f"n{k}"].to_numpy().astype(float) for k in range(4)]
+    table = (counts.select("word", *_contrasts(counts, {"fold0": (1,), "fold1": (0,), "all": (0, 1)}))
+             .where("fold0 != 0 or fold1 != 0 or all != 0").toPandas())
 
     context = docs.sparkSession.sparkContext
-    by_fold = context.broadcast([KneserNeyContrast(grams, n[3], n[1]), KneserNeyContrast(grams, n[2], n[0])])
+    by_fold = context.broadcast([dict(zip(table["word"], table[f"fold{k}"])) for k in (0, 1)])
 
     def unseen(rows):
         for part, text in rows:
-            yield part // 2, round(by_fold.value[part % 2].evidence(text), 2)
+            yield part // 2, round(text_evidence(text, by_fold.value[part % 2]), 2)
 
     bins = (map_rows(train, unseen, "toxic int, evidence double").groupBy("evidence")
             .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary")).toPandas())
     slope, offset = _logistic_curve(*(bins[c].to_numpy(float) for c in ("evidence", "toxic", "ordinary")))
-    model = context.broadcast(KneserNeyContrast(grams, n[2] + n[3], n[0] + n[1]))
+    model = context.broadcast(dict(zip(table["word"], table["all"])))
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        evidence = np.array([model.value.evidence(text) for text in texts], float)
+        evidence = np.array([text_evidence(text, model.value) for text in texts], float)
         return pd.Series(1 / (1 + np.exp(-np.clip(slope * evidence + offset, -500, 500))))
 
     return lambda text: score(text.cast("binary"))
