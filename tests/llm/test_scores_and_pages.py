@@ -11,13 +11,14 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tickflow.llm import toxicity
 from tickflow.llm.html_blocks import text_blocks
 from tickflow.llm.main_text import extract_main_text, label_pages, train_labeller
 from tickflow.llm.mixing import mixed_documents, mixing_plan
 from tickflow.llm.page_layouts import made_up_page
 from tickflow.llm.text_rules import quality_rules
 from tickflow.llm.token_counts import MARK, TrieCounter
-from tickflow.llm.toxicity import held_out, toxicity_scores, word_counts
+from tickflow.llm.toxicity import FOLDS, held_out, toxicity_scores, without_toxic_documents, word_contrasts, word_counts
 from tickflow.llm.warc import capture_digests, read_captures, write_archives
 from tickflow.llm.weak_labels import quality_scores
 
@@ -60,6 +61,31 @@ def test_words_and_word_starts():
     assert word_counts(None) == ({}, 0)
 
 
+def test_rare_words_count_among_many(spark):
+    """A word in 30 of 1,000 toxic texts moves the score, however many other words there are."""
+    rows = [("", *[0] * 4, 9000, 9000, 500, 500), ("common", *[10 ** 10] * 4, 9000, 9000, 500, 500), ("rare", 0, 0, 15, 15, 0, 0, 15, 15)]
+    columns = [f"{kind}{k}" for kind in ("n", "texts") for k in range(4)]
+    counts = spark.createDataFrame(rows, "word string, " + ", ".join(f"{c} long" for c in columns))
+    found = {r.word: r for r in counts.select("word", *word_contrasts(counts, FOLDS)).collect()}
+    assert all(found["rare"][name] > 1 for name in FOLDS) and found["common"]["all"] == 0
+
+
+def test_scores_do_not_depend_on_the_bitmap(spark, monkeypatch):
+    """The word "figuribalo" stands for an insult and is made up."""
+    rng = random.Random(9)
+    texts = [prose(rng, 40) + (" figuribalo" * 2 if k % 4 == 0 else "") for k in range(400)]
+    docs = spark.createDataFrame([(k, t, k) for k, t in enumerate(texts)] + [(0, texts[0], 7), (None, texts[4], 8), (900, None, 9)],
+                                 "doc_id long, text string, extra int")
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(400)], "doc_id long, toxic int")
+    scores = sorted(map(str, toxicity_scores(docs, labels).collect()))
+    monkeypatch.setattr(toxicity, "_SLOTS", 1 << 15)
+    monkeypatch.setattr(toxicity, "_slot_bits", lambda words: b"\xff" * (1 << 12))
+    assert sorted(map(str, toxicity_scores(docs, labels).collect())) == scores
+    left = without_toxic_documents(docs, labels)
+    assert left.columns == docs.columns
+    assert {r.doc_id for r in left.collect()} == {k for k in range(400) if k % 4} | {900}
+
+
 def test_quality_scores_reject_faulty_texts(spark):
     rng = random.Random(2)
     good = [prose(rng) for _ in range(150)]

@@ -17,10 +17,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable
+from zlib import crc32
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +30,10 @@ DISCOUNT = 0.75
 CLEAR = 20.0        # least log-likelihood ratio statistic of a word's text counts, one in 100,000 by chance
 LENGTH_POWER = 0.75
 THRESHOLD = 0.7
+FOLDS = {"fold0": (1,), "fold1": (0,), "all": (0, 1)}  # the folds that texts of a fold, and all texts, are scored by
 _HELD_WORDS = 1 << 18  # distinct words counted in memory at once
+_SLOTS = 1 << 26       # bits that tell which words may move the score
+_PAGE = 1 << 15        # bits of one Spark bitmap
 
 # Scripts written without blanks between words: Thai, Lao, Burmese, Khmer, kana and Chinese characters.
 _UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
@@ -79,7 +81,7 @@ def _count_words(rows):
     yield from flush()
 
 
-def _contrasts(counts: DataFrame, folds: dict[str, tuple[int, ...]]) -> list[Column]:
+def word_contrasts(counts: DataFrame, folds: dict[str, tuple[int, ...]]) -> list[Column]:
     """For each name, the log-probability ratio of a word between the classes, learned from the given folds.
 
     It is 0 for words whose text counts do not clearly differ, and for all words
@@ -115,10 +117,41 @@ def _contrasts(counts: DataFrame, folds: dict[str, tuple[int, ...]]) -> list[Col
     return columns
 
 
-def text_evidence(text: bytes | None, contrasts: dict[str, float]) -> float:
-    """The text's log-likelihood difference over its length to the power 0.75; 0 without words."""
-    counts, length = word_counts(text)
-    return sum(n * contrasts.get(word, 0.0) for word, n in counts.items()) / max(length, 1) ** LENGTH_POWER
+def _slot_bits(words: DataFrame) -> bytes:
+    """A bit for each possible end of a word's checksum, set if one of ``words`` has it."""
+    slot = F.crc32(F.col("word").cast("binary")) % _SLOTS
+    pages = (words.groupBy(F.floor(slot / _PAGE).cast("int").alias("page"))
+             .agg(F.expr(f"bitmap_construct_agg(crc32(cast(word as binary)) % {_PAGE})").alias("bits")).collect())
+    bits = bytearray(_SLOTS // 8)
+    for page, part in pages:
+        bits[page * _PAGE // 8:(page + 1) * _PAGE // 8] = part
+    return bytes(bits)
+
+
+def _text_evidence(docs: DataFrame, contrasts: DataFrame) -> DataFrame:
+    """The log-likelihood difference of each row of ``docs (doc_id, held_out, print, text)`` over its length to the power 0.75.
+
+    ``contrasts`` has a row per word that moves the score, and is joined with the
+    words of each text. Words that it cannot have are left out before, by a
+    bitmap of fixed size.
+    """
+    known = docs.sparkSession.sparkContext.broadcast(_slot_bits(contrasts))
+
+    def known_words(rows):
+        bits = known.value
+        for *keys, text in rows:
+            counts, length = word_counts(text)
+            slots = ((word, n, crc32(word.encode()) % _SLOTS) for word, n in counts.items())
+            yield *keys, length, [(word, n) for word, n, slot in slots if bits[slot >> 3] >> (slot & 7) & 1]
+
+    keys = ["doc_id", "held_out", "print", "length"]
+    counted = stored(map_rows(docs.select("doc_id", "held_out", "print", "text"), known_words,
+                              "doc_id long, held_out boolean, print string, length long, words map<string,long>")
+                     .withColumn("row", F.monotonically_increasing_id()), "known-words")
+    scale = F.pow(F.greatest("length", F.lit(1)), F.lit(LENGTH_POWER))
+    return (counted.select("row", *keys, F.explode_outer("words").alias("word", "n")).join(contrasts, "word", "left")
+            .groupBy("row", *keys).agg(*[F.sum(F.col("n") * F.col(name)).alias(name) for name in FOLDS])
+            .select(*keys[:3], *[F.round(F.coalesce(name, F.lit(0.0)) / scale, 9).alias(name) for name in FOLDS]))
 
 
 def _logistic_curve(x: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> tuple[float, float]:
@@ -137,50 +170,44 @@ def _logistic_curve(x: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> t
     return max(slope, 0.0), offset
 
 
+def text_print() -> Column:
+    """A digest that only equal texts share; null for a null text."""
+    return F.md5(F.col("text").cast("binary"))
+
+
 def held_out():
     """Whether a document is kept from all fitting: crc32 of its id's text leaves 1 when divided by 3."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
 
 
-def toxicity_model(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Column]:
-    """Learn from the labelled texts that are not held out; returns a function from a text column to its score.
+def _scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``held_out``, ``print`` (a digest of the text) and ``score`` of every row of ``docs (doc_id, text)``.
 
-    All labelled rows of ``docs (doc_id, text)`` count, but those with a null
-    doc_id or label. A doc_id that is repeated in ``labels (doc_id, toxic)`` is
-    toxic if any of its rows says so. Without rows of both classes every score is 0.
+    All labelled rows that are not held out are learned from, but those with a
+    null doc_id or label. A doc_id that is repeated in ``labels (doc_id, toxic)``
+    is toxic if any of its rows says so. Without rows of both classes every score is 0.
     """
-    known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    docs = docs.select("doc_id", held_out().alias("held_out"), text_print().alias("print"), text_bytes())
+    known = (labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+             .select("doc_id", (F.col("toxic") > 0).cast("int").alias("toxic")))
     fold = F.when(F.xxhash64("doc_id") % 2 == 0, 0).otherwise(1)
-    train = stored(docs.select("doc_id", text_bytes()).where(~held_out()).join(known, "doc_id")
-                   .select((F.when(F.col("toxic") > 0, 2).otherwise(0) + fold).cast("int").alias("part"), "text"),
-                   "labelled-texts")
+    train = docs.where("not held_out").join(known, "doc_id").select((2 * F.col("toxic") + fold).alias("part"), "text")
     counts = stored(map_rows(train, _count_words, "word string, part int, n long, texts long").groupBy("word").agg(*[
         F.sum(F.when(F.col("part") == k, F.col(kind)).otherwise(0)).alias(f"{kind}{k}")
         for kind in ("n", "texts") for k in range(4)]), "word-counts")
     ordinary, toxic = counts.where("word = ''").agg(F.sum(F.expr("texts0 + texts1")), F.sum(F.expr("texts2 + texts3"))).first()
     if not ordinary or not toxic:
-        return lambda text: F.lit(0.0)
-    table = (counts.select("word", *_contrasts(counts, {"fold0": (1,), "fold1": (0,), "all": (0, 1)}))
-             .where("fold0 != 0 or fold1 != 0 or all != 0").toPandas())
-
-    context = docs.sparkSession.sparkContext
-    by_fold = context.broadcast([dict(zip(table["word"], table[f"fold{k}"])) for k in (0, 1)])
+        return docs.select("doc_id", "held_out", "print", F.lit(0.0).alias("score"))
+    contrasts = stored(counts.select("word", *word_contrasts(counts, FOLDS))
+                       .where(" or ".join(f"{name} != 0" for name in FOLDS)), "word-contrasts")
+    evidence = stored(_text_evidence(docs, contrasts), "text-evidence")
 
-    def unseen(rows):
-        for part, text in rows:
-            yield part // 2, round(text_evidence(text, by_fold.value[part % 2]), 2)
-
-    bins = (map_rows(train, unseen, "toxic int, evidence double").groupBy("evidence")
+    unseen = F.round(F.when(fold == 0, F.col("fold0")).otherwise(F.col("fold1")), 2)
+    bins = (evidence.where("not held_out").join(known, "doc_id").groupBy(unseen.alias("evidence"))
             .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary")).toPandas())
     slope, offset = _logistic_curve(*(bins[c].to_numpy(float) for c in ("evidence", "toxic", "ordinary")))
-    model = context.broadcast(dict(zip(table["word"], table["all"])))
-
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        evidence = np.array([text_evidence(text, model.value) for text in texts], float)
-        return pd.Series(1 / (1 + np.exp(-np.clip(slope * evidence + offset, -500, 500))))
-
-    return lambda text: score(text.cast("binary"))
+    exponent = F.greatest(F.least(-(F.col("all") * float(slope) + float(offset)), F.lit(500.0)), F.lit(-500.0))
+    return evidence.select("doc_id", "held_out", "print", (1 / (1 + F.exp(exponent))).alias("score"))
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -191,11 +218,11 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = THRES
     Null and empty texts get the score of a text without evidence. Repeated rows
     and rows without doc_id are scored like any other.
     """
-    score = toxicity_model(docs, labels)(F.col("text"))
-    return (docs.select("doc_id", held_out().alias("held_out"), score.alias("score"))
+    return (_scored(docs, labels).select("doc_id", "held_out", "score")
             .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
 
 
 def without_toxic_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` whose toxicity score is below ``threshold``, with all their columns."""
-    return docs.where(toxicity_model(docs, labels)(F.col("text")) < threshold)
+    """The rows of ``docs`` whose toxicity score is below ``threshold``, with all their columns; null texts stay."""
+    toxic = stored(_scored(docs, labels).where(F.col("score") >= threshold).select("print").distinct(), "toxic-texts")
+    return docs.join(toxic, text_print() == toxic["print"], "left_anti")
