@@ -10,13 +10,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import zstandard
 
 from tickflow.llm import toxicity
 from tickflow.llm.html_blocks import text_blocks
 from tickflow.llm.main_text import extract_main_text, label_pages, train_labeller
 from tickflow.llm.mixing import mixed_documents, mixing_plan
 from tickflow.llm.page_layouts import made_up_page
-from tickflow.llm.text_rules import quality_rules
+from tickflow.llm.text_rules import LEVEL, compression_verdict, quality_rules
 from tickflow.llm.token_counts import MARK, TrieCounter
 from tickflow.llm.toxicity import FOLDS, held_out, toxicity_scores, without_toxic_documents, word_contrasts, word_counts
 from tickflow.llm.warc import capture_digests, read_captures, write_archives
@@ -108,6 +109,23 @@ def test_quality_rules(spark):
     assert not rows[0].kept and rows[0].base_failed and not rows[3].base_failed
 
 
+def long_prose(rng, size):
+    """Text of made-up words that compresses about as ordinary prose does."""
+    syllables = ["".join(rng.choices("abcdefghilmnoprstu", k=rng.randint(1, 4))) for _ in range(100)]
+    words = ["".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(9000)]
+    return " ".join(rng.choices(words, k=size // 4)).encode()[:size]
+
+
+@pytest.mark.parametrize("size", [3000, 12288, 16384, 24576])
+def test_encoded_bytes_are_found_wherever_they_are(size):
+    """The encoded bytes are random and made up."""
+    rng = random.Random(5)
+    text, junk = long_prose(rng, size), base64.b64encode(rng.randbytes(3000))
+    compressor = zstandard.ZstdCompressor(level=LEVEL)
+    assert compression_verdict(text, compressor)
+    assert not compression_verdict(text + junk, compressor) and not compression_verdict(junk + text, compressor)
+
+
 def test_token_counts_equal_plain_dynamic_programming():
     rng = random.Random(4)
     pieces = {"".join(rng.choices("abc", k=rng.randint(1, 4))).encode(): -rng.random() * 9 for _ in range(30)}

@@ -3,8 +3,8 @@
 A text is compressed as a whole and in fixed chunks. Its ratio (compressed by
 original bytes) has to lie inside the band of its length: prose of a given
 length compresses to a narrow range, while repeated phrases fall below it and
-random or encoded characters rise above it. The chunks find a bad stretch
-inside an otherwise ordinary text.
+random or encoded characters rise above it. The chunks cover all of the text
+and find a bad stretch inside an otherwise ordinary one.
 """
 
 from __future__ import annotations
@@ -50,14 +50,14 @@ def repeated_lines(text: bytes) -> int:
 
 
 def compression_verdict(text: bytes, compressor) -> bool:
-    """Whether the text and each of its full chunks compress as prose of their length does."""
+    """Whether the text and each of its chunks compress as prose of their length does; the last chunk ends with the text."""
     low, high = next((low, high) for size, low, high in reversed(BANDS) if len(text) >= size)
     if not low <= len(compressor.compress(text)) / len(text) <= high:
         return False
-    if len(text) < 2 * CHUNK:
+    if len(text) < CHUNK:
         return True
     low, high = CHUNK_BAND
-    chunks = (text[k:k + CHUNK] for k in range(0, len(text) - CHUNK + 1, CHUNK))
+    chunks = (text[k:k + CHUNK] for k in (*range(0, len(text) - CHUNK, CHUNK), len(text) - CHUNK))
     return all(low <= len(compressor.compress(chunk)) / CHUNK <= high for chunk in chunks)
 
 
