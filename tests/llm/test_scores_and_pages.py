@@ -126,6 +126,12 @@ def test_encoded_bytes_are_found_wherever_they_are(size):
     assert not compression_verdict(text + junk, compressor) and not compression_verdict(junk + text, compressor)
 
 
+def test_very_long_prose_is_kept():
+    text = long_prose(random.Random(5), 1 << 19)
+    assert compression_verdict(text, zstandard.ZstdCompressor(level=LEVEL))
+    assert not compression_verdict(text[:1 << 18] * 2, zstandard.ZstdCompressor(level=LEVEL))
+
+
 def test_token_counts_equal_plain_dynamic_programming():
     rng = random.Random(4)
     pieces = {"".join(rng.choices("abc", k=rng.randint(1, 4))).encode(): -rng.random() * 9 for _ in range(30)}

@@ -22,8 +22,9 @@ LEVEL = 3
 
 # (bytes from, least ratio, greatest ratio) of a whole text, and of one chunk. The least
 # ratios lie about a twentieth below the lowest that ordinary prose of the length reaches.
+# From about 1 MB on, where the compressor's window is full, the ratio of prose stays the same.
 BANDS = [(0, 0.60, 1.00), (256, 0.51, 0.85), (512, 0.48, 0.78), (1024, 0.44, 0.70), (2048, 0.425, 0.65),
-         (4096, 0.405, 0.65), (8192, 0.39, 0.65), (16384, 0.37, 0.65)]
+         (4096, 0.405, 0.65), (8192, 0.39, 0.65), (16384, 0.37, 0.65), (1 << 16, 0.36, 0.65), (1 << 18, 0.34, 0.65)]
 CHUNK_BAND = (0.41, 0.65)
 
 _SYMBOL = np.zeros(256, bool)
