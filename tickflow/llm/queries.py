@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickflow.llm.decontamination import benchmark_leaks
+from tickflow.llm.language_model import text_log_probabilities
 from tickflow.llm.line_runs import remove_repeated_passages
 from tickflow.llm.main_text import extract_main_text
 from tickflow.llm.mixing import mixing_plan, word_count
@@ -70,3 +72,8 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the main text of all pages."""
     return extract_main_text(read_table(spark, folder, "pages"))
+
+
+def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents under a language model of six sevenths of them."""
+    return text_log_probabilities(read_table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
