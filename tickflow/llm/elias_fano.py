@@ -65,26 +65,38 @@ class EliasFano:
         place = 64 * word + _nth_one(self.high[word], at - self.ones[word])
         return ((place - at) << self.low_bits) | self.low[at].astype(np.int64)
 
-    def _values_below(self, high: np.ndarray) -> np.ndarray:
-        """How many values have a smaller high part: the ones before the zero that ends the part before."""
+    def _with_high_part(self, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first place, and the end, of the values with each high part: the ones behind the zero that ends the part before."""
         nth = np.maximum(high - 1, 0)
         word = np.searchsorted(self.zeros, nth, side="right") - 1
-        place = 64 * word + _nth_one(~self.high[word], nth - self.zeros[word])
-        return np.where(high > 0, place - nth, 0)
+        bit = 64 * word + _nth_one(~self.high[word], nth - self.zeros[word]) + 1
+        bit[high == 0] = 0
+        first, ones = bit - high, np.zeros(len(high), np.int64)
+        reading = slice(None)
+        while True:
+            rest = self.high[bit >> 6] >> (bit & 63).astype(np.uint64)
+            more = np.bitwise_count(rest & ~(rest + np.uint64(1))).astype(np.int64)
+            ones[reading] += more
+            on = np.flatnonzero((bit & 63) + more == 64)
+            if not len(on):
+                return first, first + ones
+            bit = bit[on] + more[on]
+            reading = on if isinstance(reading, slice) else reading[on]
 
     def find(self, wanted: np.ndarray) -> np.ndarray:
         """The place of each wanted value, or -1 where it is missing."""
         high, low = wanted >> self.low_bits, wanted & ((1 << self.low_bits) - 1)
-        first, end = self._values_below(high), self._values_below(high + 1)
+        first, end = self._with_high_part(high)
         found = np.full(len(wanted), -1, np.int64)
         query = np.flatnonzero(first < end)
         first, end, low = first[query], end[query] - 1, low[query]
-        while len(query):
+        while True:
+            single = first == end
+            at = first[single]
+            found[query[single]] = np.where(self.low[at] == low[single], at, -1)
+            query, first, end, low = (part[~single] for part in (query, first, end, low))
+            if not len(query):
+                return found
             middle = (first + end) >> 1
             less = self.low[middle] < low
             first, end = np.where(less, middle + 1, first), np.where(less, end, middle)
-            done = first >= end
-            at = np.minimum(first[done], self.size - 1)
-            found[query[done]] = np.where(self.low[at] == low[done], at, -1)
-            query, first, end, low = (part[~done] for part in (query, first, end, low))
-        return found

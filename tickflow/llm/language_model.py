@@ -29,7 +29,7 @@ from tickflow.llm.tables import map_rows, stored, text_bytes
 from tickflow.llm.text_hashing import mix, word_hashes
 
 BLOCK_WORDS = 1 << 20
-SHARD_TOKENS = 1 << 22    # tokens of text whose n-grams one shard counts
+SHARD_TOKENS = 1 << 21    # tokens of text whose n-grams one shard counts
 PAIR_WEIGHT = 100.0       # occurrences that the probability of a word weighs in that of a pair
 TRIPLE_WEIGHT = 50.0      # occurrences that the probability of a pair weighs in that of a triple
 _END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text
@@ -137,10 +137,10 @@ def _score(all_words: int, kinds: int):
             base = (words + 1) / unseen
             first, second = np.divmod(grams.pairs, len(words))
             of_pair = (pairs + PAIR_WEIGHT * base[second]) / (words[first] + PAIR_WEIGHT)
-            context, third = np.divmod(grams.triples, len(words))
-            shorter = np.searchsorted(grams.pairs, second[context] * len(words) + third)
-            of_triple = (triples + TRIPLE_WEIGHT * of_pair[shorter]) / (pairs[context] + TRIPLE_WEIGHT)
-            trie = NgramTrie(len(words), grams.pairs, grams.triples, np.log10(of_pair), np.log10(of_triple))
+            contexts, endings = grams.triples // len(words), np.empty(len(triples), np.int64)
+            endings[grams.triple_of] = grams.pair_of[grams.has_context]
+            of_triple = (triples + TRIPLE_WEIGHT * of_pair[endings]) / (pairs[contexts] + TRIPLE_WEIGHT)
+            trie = NgramTrie(len(words), grams.pairs, contexts, endings, np.log10(of_pair), np.log10(of_triple))
 
             starts = np.cumsum(grams.lengths) - grams.lengths
             per_text = [np.add.reduceat(values, starts) for values in (

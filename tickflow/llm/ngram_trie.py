@@ -22,23 +22,23 @@ def _rounded(log_probabilities: np.ndarray) -> np.ndarray:
 
 
 class NgramTrie:
-    """``pairs`` holds ``first word * n_words + second word``, ``triples`` ``place of the pair * n_words + third word``.
+    """``pairs`` holds ``first word * n_words + second word``, rising.
 
-    Both rise. The last two words of each triple have to be among the pairs. The
-    probabilities are base-10 logarithms, in the same order.
+    A triple is given by the places, among the pairs, of its first two words
+    (``contexts``) and of its last two (``endings``); triples rise by context, then
+    ending. The probabilities are base-10 logarithms, in the same order.
     """
 
-    def __init__(self, n_words: int, pairs: np.ndarray, triples: np.ndarray, pair_scores: np.ndarray, triple_scores: np.ndarray):
+    def __init__(self, n_words: int, pairs: np.ndarray, contexts: np.ndarray, endings: np.ndarray,
+                 pair_scores: np.ndarray, triple_scores: np.ndarray):
         self.n_words = n_words
         begins = np.searchsorted(pairs, np.arange(n_words + 1) * n_words)
         self.pointers = EliasFano(begins, len(pairs) + 1)
         self.successors = EliasFano(pairs, n_words * n_words)
-        second = pairs % max(n_words, 1)
+        second = pairs % n_words
         offsets = np.append(0, np.cumsum(begins[second + 1] - begins[second]))
         self.offsets = EliasFano(offsets, int(offsets[-1]) + 1)
-        context, third = np.divmod(triples, max(n_words, 1))
-        rank = np.searchsorted(pairs, second[context] * n_words + third) - begins[second[context]]
-        self.third_words = EliasFano(offsets[context] + rank, int(offsets[-1]) + 1)
+        self.third_words = EliasFano(offsets[contexts] + endings - begins[second[contexts]], int(offsets[-1]) + 1)
         self.pair_scores, self.triple_scores = _rounded(pair_scores), _rounded(triple_scores)
 
     def scores(self, words: np.ndarray, before: np.ndarray, has_context: np.ndarray) -> np.ndarray:
