@@ -112,5 +112,5 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0
 
 def without_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
     """The rows of ``docs`` that contain no item of ``benchmark``, with all their columns."""
-    leaked = benchmark_leaks(docs, benchmark, similarity).select("doc_id").distinct()
+    leaked = stored(benchmark_leaks(docs, benchmark, similarity).select("doc_id").distinct(), "leaky-documents")
     return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)

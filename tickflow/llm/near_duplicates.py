@@ -210,5 +210,5 @@ def _unconnected(members: DataFrame, with_hubs: DataFrame, groups: DataFrame, pe
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` with one document left of each group of near duplicates, with all their columns."""
-    dropped = near_duplicates(docs, shingle_words, percent).where("not kept").select("doc_id")
+    dropped = stored(near_duplicates(docs, shingle_words, percent).where("not kept").select("doc_id"), "dropped-documents")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)

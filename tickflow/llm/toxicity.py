@@ -6,7 +6,9 @@ give the freed mass to one shared lower-order model, which counts in how many
 different texts a word occurs. Word starts also catch new words with a known stem.
 
 Only words move the score whose numbers of texts differ between the classes by
-more than chance explains; the many others would add up to noise.
+more than chance explains, and that are several times likelier in one class. The
+many others would add up to noise; in a large corpus nearly every word's numbers
+differ by more than chance, if only a little.
 
 The log-likelihood difference of a text, divided by its length to the power
 0.75, is turned into a probability by a logistic curve. The curve is fitted on
@@ -28,9 +30,11 @@ from tickflow.llm.tables import map_rows, stored, text_bytes
 START = 5           # letters of a word start
 DISCOUNT = 0.75
 CLEAR = 20.0        # least log-likelihood ratio statistic of a word's text counts, one in 100,000 by chance
+TELLING = 2.0       # least log-probability ratio of a word between the classes, a factor of 7.4
 LENGTH_POWER = 0.75
 THRESHOLD = 0.7
 FOLDS = {"fold0": (1,), "fold1": (0,), "all": (0, 1)}  # the folds that texts of a fold, and all texts, are scored by
+BROADCAST_LABELS = 1 << 22  # most labels, of 12 bytes each, that are sent to every executor
 _HELD_WORDS = 1 << 18  # distinct words counted in memory at once
 _SLOTS = 1 << 26       # bits that tell which words may move the score
 _PAGE = 1 << 15        # bits of one Spark bitmap
@@ -84,8 +88,8 @@ def _count_words(rows):
 def word_contrasts(counts: DataFrame, folds: dict[str, tuple[int, ...]]) -> list[Column]:
     """For each name, the log-probability ratio of a word between the classes, learned from the given folds.
 
-    It is 0 for words whose text counts do not clearly differ, and for all words
-    if a class has none.
+    It is 0 for words whose text counts do not clearly differ or that are hardly
+    likelier in one class, and for all words if a class has none.
     """
     def of_class(kind, toxic, learned):
         return sum((F.col(f"{kind}{2 * toxic + fold}") for fold in learned[1:]), F.col(f"{kind}{2 * toxic + learned[0]}"))
@@ -113,7 +117,8 @@ def word_contrasts(counts: DataFrame, folds: dict[str, tuple[int, ...]]) -> list
                       + surprise(texts[c] - having[c], (sum(texts) - both) * (texts[c] / sum(texts))) for c in (0, 1)), F.lit(0.0))
         ordinary, toxic = ((F.greatest(of_class("n", c, learned) - DISCOUNT, F.lit(0.0))
                             + both * (DISCOUNT * kinds[c] / sum(seen))) / words[c] for c in (0, 1))
-        columns.append(F.when(is_word & (2 * differ >= CLEAR), F.ln(toxic / ordinary)).otherwise(0.0).alias(name))
+        ratio = F.ln(toxic / ordinary)
+        columns.append(F.when(is_word & (2 * differ >= CLEAR) & (F.abs(ratio) >= TELLING), ratio).otherwise(0.0).alias(name))
     return columns
 
 
@@ -149,8 +154,9 @@ def _text_evidence(docs: DataFrame, contrasts: DataFrame) -> DataFrame:
                               "doc_id long, held_out boolean, print string, length long, words map<string,long>")
                      .withColumn("row", F.monotonically_increasing_id()), "known-words")
     scale = F.pow(F.greatest("length", F.lit(1)), F.lit(LENGTH_POWER))
-    return (counted.select("row", *keys, F.explode_outer("words").alias("word", "n")).join(contrasts, "word", "left")
-            .groupBy("row", *keys).agg(*[F.sum(F.col("n") * F.col(name)).alias(name) for name in FOLDS])
+    sums = (counted.select("row", F.explode("words").alias("word", "n")).join(contrasts, "word")
+            .groupBy("row").agg(*[F.sum(F.col("n") * F.col(name)).alias(name) for name in FOLDS]))
+    return (counted.select("row", *keys).join(sums, "row", "left")
             .select(*keys[:3], *[F.round(F.coalesce(name, F.lit(0.0)) / scale, 9).alias(name) for name in FOLDS]))
 
 
@@ -188,9 +194,11 @@ def _scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
     is toxic if any of its rows says so. Without rows of both classes every score is 0.
     """
     docs = docs.select("doc_id", held_out().alias("held_out"), text_print().alias("print"), text_bytes())
-    known = (labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-             .select("doc_id", (F.col("toxic") > 0).cast("int").alias("toxic")))
+    known = stored(labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+                   .select("doc_id", (F.col("toxic") > 0).cast("int").alias("toxic")), "labelled-documents")
     fold = F.when(F.xxhash64("doc_id") % 2 == 0, 0).otherwise(1)
+    if known.count() <= BROADCAST_LABELS:
+        known = F.broadcast(known)  # or else the join shuffles all texts
     train = docs.where("not held_out").join(known, "doc_id").select((2 * F.col("toxic") + fold).alias("part"), "text")
     counts = stored(map_rows(train, _count_words, "word string, part int, n long, texts long").groupBy("word").agg(*[
         F.sum(F.when(F.col("part") == k, F.col(kind)).otherwise(0)).alias(f"{kind}{k}")
