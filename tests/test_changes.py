@@ -194,3 +194,18 @@ def test_row_deletes_are_not_paired_with_every_cell(spark):
     got = {(r["row_key"], r["family"], r["qualifier"]): (r["version"], r["value"])
            for r in changes.apply_changes(log).collect()}
     assert got == brute_force(rows)
+
+
+def test_increment_may_leave_64_bits_in_between(spark):
+    step = 6 * 10**18
+    log = spark.createDataFrame(
+        [(k, "r", "f", "q", "increment", None, amount, None) for k, amount in enumerate([step, step, -step])],
+        CELL_MUTATIONS_SCHEMA)
+    assert changes.changes_increment(log).first()["counter"] == step
+
+
+def test_cells_whose_joined_names_are_equal_share_an_entry(spark):
+    current = spark.createDataFrame([("r", "a:b", "c", 1, "old"), ("r", "a", "b:c", 2, "new")],
+                                    "row_key string, family string, qualifier string, version long, value string")
+    row = cells.cells_current_rows(current).first()
+    assert (row["cells"], row["max_version"], row["columns"]) == (2, 2, {"a:b:c": "new"})

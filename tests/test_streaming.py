@@ -16,7 +16,7 @@ from tickflow.plans.catalog import Catalog
 from tickflow.schemas import FEED_SCHEMA, LOOKUP_HASH_SCHEMA
 from tickflow.sources.feed import read_feed_stream
 from tickflow.streaming import jobs
-from tickflow.streaming.sinks import KeyedTable
+from tickflow.streaming.sinks import KeyedTable, upsert_by_key
 
 SLICES = 4
 
@@ -71,7 +71,7 @@ def test_arrival_time_stream_equals_batch_after_restart(spark, replay):
     def run():
         lines = jobs.line_stream(read_feed_stream(spark, source, max_files_per_trigger=1), dims)
         result = jobs.tumbling_stream(lines, ["brand"], time_col="arrival_ts")
-        jobs.await_all(jobs.start_keyed(result, table, os.path.join(work, "ck")))
+        jobs.await_all(upsert_by_key(result, table, os.path.join(work, "ck")))
 
     run()
     _add(parts, source, 2, SLICES)
@@ -88,7 +88,7 @@ def test_sale_time_watermark_bounds(spark, replay):
     work = tempfile.mkdtemp(prefix="tickflow-job-")
     table = KeyedTable(os.path.join(work, "brand"), ["window_start", "brand"])
     lines = jobs.sale_time_line_stream(read_feed_stream(spark, source, max_files_per_trigger=1), dims)
-    query = jobs.start_keyed(jobs.tumbling_stream(lines, ["brand"]), table, os.path.join(work, "ck"))
+    query = upsert_by_key(jobs.tumbling_stream(lines, ["brand"]), table, os.path.join(work, "ck"))
     jobs.await_all(query)
     streamed = {(r["window_start"], r["brand"]): r["revenue"] for r in table.read(spark).collect()}
     all_lines = enrich.enrich_sale_lines(cat.messages(), dims).toPandas()
@@ -122,7 +122,7 @@ def test_resent_tickets_processed_once(spark, replay):
     work = tempfile.mkdtemp(prefix="tickflow-job-")
     table = KeyedTable(os.path.join(work, "lines"), ["topic_partition", "msg_offset", "item_pos"])
     lines = jobs.deduplicated_line_stream(read_feed_stream(spark, source, max_files_per_trigger=1), dims)
-    jobs.await_all(jobs.start_keyed(lines, table, os.path.join(work, "ck"), output_mode="append"))
+    jobs.await_all(upsert_by_key(lines, table, os.path.join(work, "ck"), output_mode="append"))
     got = table.read(spark)
     # Every ticket appears from one message only, and it is the earliest-arriving one.
     per_ticket = got.groupBy("ticket_id").agg(F.countDistinct("topic_partition", "msg_offset").alias("m"))
@@ -213,9 +213,9 @@ def test_lagging_partition_and_rejected_future_ticket_lose_nothing(spark):
         feed = read_feed_stream(spark, source, max_files_per_trigger=1)
         jobs.await_all(jobs.start_enrichment(feed, lambda: dims, facts, rejects, os.path.join(work, "ck-facts")))
         lines = jobs.sale_time_line_stream(feed, dims)
-        jobs.await_all(jobs.start_keyed(jobs.tumbling_stream(lines, ["brand"]), brand, os.path.join(work, "ck-brand")))
+        jobs.await_all(upsert_by_key(jobs.tumbling_stream(lines, ["brand"]), brand, os.path.join(work, "ck-brand")))
         by_arrival = jobs.tumbling_stream(jobs.line_stream(feed, dims), ["brand"], time_col="arrival_ts")
-        jobs.await_all(jobs.start_keyed(by_arrival, arrival, os.path.join(work, "ck-arrival")))
+        jobs.await_all(upsert_by_key(by_arrival, arrival, os.path.join(work, "ck-arrival")))
 
     for message in [(0, 1, noon, noon), (1, 1, noon - 3 * hours, noon), (0, 2, noon, noon + 24 * hours, 5555),
                     (0, 3, noon, noon), (0, 3, noon, noon)]:

@@ -54,13 +54,15 @@ def parse_ticket_frame(messages: DataFrame, value: str = "value") -> DataFrame:
     Fields are null when absent, JSON null or of the wrong kind, and all of them
     are null for malformed JSON. ``status`` is null for a valid ticket.
     """
-    # The parser ignores what follows the first value. As the first of two array elements, the
-    # text has to be exactly one value: anything behind it breaks the array or lengthens it.
-    doc = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit(",0]")))
+    # The parser ignores what follows the first value. As the first of two array elements, the text has to be
+    # exactly one value. A text that closes the array itself can't end it with the digest of the whole text.
+    digest = F.md5(value)
+    doc = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit(',"'), digest, F.lit('"]')))
     # A generator keeps later filters from being merged into the parse, which would repeat it.
     staged = messages.select("*", F.explode(F.array(doc)).alias("_doc"))
     staged = staged.withColumn("_is_object", F.coalesce(
-        F.col(value).rlike(r"^\s*\{") & (F.size(F.try_variant_get("_doc", "$", "array<variant>")) == 2), F.lit(False)))
+        F.col(value).rlike(r"^\s*\{") & (F.try_variant_get("_doc", "$[1]", "string") == digest)
+        & (F.size(F.try_variant_get("_doc", "$", "array<variant>")) == 2), F.lit(False)))
     staged = staged.select(
         "*", *[F.try_variant_get(F.col("_doc"), f"$[0].{name}", "variant").alias(f"_v_{short}")
                for name, short in _FIELDS.items()])

@@ -14,9 +14,9 @@ import re
 import pyarrow as pa
 from pyspark import cloudpickle
 
-FOLD_SCHEMA = "row_key string, family string, qualifier string, version bigint, value string"
+FOLD_SCHEMA = "row_key string, family string, qualifier string, version bigint, value string, is_current boolean"
 FOLD_ARROW_SCHEMA = pa.schema([("row_key", pa.string()), ("family", pa.string()), ("qualifier", pa.string()),
-                               ("version", pa.int64()), ("value", pa.string())])
+                               ("version", pa.int64()), ("value", pa.string()), ("is_current", pa.bool_())])
 
 MIN_LONG = -(1 << 63)
 MAX_LONG = (1 << 63) - 1
@@ -61,19 +61,16 @@ def apply_change(versions: dict, op: str, seq: int, value, amount, version) -> N
 
 
 def fold_sorted_cells(batches):
-    """mapInArrow body: one output row per cell still holding a value."""
+    """mapInArrow body: one output row per cell and version still held; the highest version is the current one."""
     key = None
     versions: dict = {}
     out = {name: [] for name in FOLD_ARROW_SCHEMA.names}
 
     def flush():
-        if key is not None and versions:
-            top = max(versions)
-            out["row_key"].append(key[0])
-            out["family"].append(key[1])
-            out["qualifier"].append(key[2])
-            out["version"].append(top)
-            out["value"].append(versions[top])
+        top = max(versions, default=None)
+        for version, value in versions.items():
+            for name, entry in zip(FOLD_ARROW_SCHEMA.names, (*key, version, value, version == top)):
+                out[name].append(entry)
 
     for batch in batches:
         cols = batch.to_pydict()

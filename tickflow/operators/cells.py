@@ -150,8 +150,13 @@ def cells_current_rows(current_cells: DataFrame) -> DataFrame:
     """One row per row key: its current cells as a ``family:qualifier -> value`` map.
 
     A row's cell count is bounded by the table's column layout, so the map is small.
+    Two cells whose names only differ in where the family ends (``a:b`` and ``c``,
+    ``a`` and ``b:c``) share one entry, which holds the value written last.
     """
-    entry = F.struct(F.concat_ws(":", "family", "qualifier").alias("k"), F.col("value").alias("v"))
-    return (current_cells.groupBy("row_key")
-            .agg(F.count(F.lit(1)).alias("cells"), F.max("version").alias("max_version"),
-                 F.map_from_entries(F.collect_list(entry)).alias("columns")))
+    name = F.concat_ws(":", "family", "qualifier")
+    named = (current_cells.groupBy("row_key", name.alias("k"))
+             .agg(F.count(F.lit(1)).alias("n"), F.max("version").alias("version"),
+                  F.max_by("value", F.struct("version", "family")).alias("v")))
+    return (named.groupBy("row_key")
+            .agg(F.sum("n").alias("cells"), F.max("version").alias("max_version"),
+                 F.map_from_entries(F.collect_list(F.struct("k", "v"))).alias("columns")))

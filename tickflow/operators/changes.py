@@ -102,16 +102,17 @@ def changes_increment(log: DataFrame) -> DataFrame:
     """Counter cells: the last put's integer value (0 without a put) plus later increments.
 
     The last put per cell is a pre-aggregated join side; increments are summed
-    after the join, so a hot counter never gathers its history in one place.
+    after the join, so a hot counter never gathers its history in one place. Partial
+    sums may leave 64 bits; a counter that ends outside them is null.
     """
     incs = valid_changes(log, [INCREMENT])
     joined = incs.join(_last_put(log), CELL, "left")
     after = F.col("p_seq").isNull() | (F.col("seq") > F.col("p_seq"))
     summed = joined.groupBy(*CELL).agg(
-        F.sum(F.when(after, F.col("amount")).otherwise(F.lit(0))).alias("added"),
+        F.sum(F.when(after, F.col("amount")).otherwise(F.lit(0)).cast("decimal(38,0)")).alias("added"),
         F.max("p_seq").alias("p_seq"), F.max("p_value").alias("p_value"))
     base = F.when(F.col("p_seq").isNull(), F.lit(0).cast("bigint")).otherwise(integer_text_to_long(F.col("p_value")))
-    return summed.select(*CELL, F.try_add(base, F.col("added").cast("bigint")).alias("counter"))
+    return summed.select(*CELL, (base.cast("decimal(38,0)") + F.col("added")).try_cast("bigint").alias("counter"))
 
 
 def _ordered_concat(df: DataFrame, keys: list[str], order: str, text: str, name: str) -> DataFrame:
@@ -229,7 +230,7 @@ def _scoped_deletes(cell_level: DataFrame, deletes: DataFrame, scope: list[str])
 
 
 def fold_changes(changes: DataFrame, scoped_deletes: bool = True) -> DataFrame:
-    """Current ``version`` and ``value`` of every cell after folding its changes in seq order.
+    """Every ``version`` that a cell holds after folding its changes in seq order, with its ``value`` and ``is_current``.
 
     Row and family deletes reach a cell as bounded column deletes right after
     one of its own changes (:func:`_scoped_deletes`), so the fold input stays
@@ -258,11 +259,28 @@ def fold_changes(changes: DataFrame, scoped_deletes: bool = True) -> DataFrame:
     return ordered.mapInArrow(cellfold.fold_sorted_cells, cellfold.FOLD_SCHEMA)
 
 
+def _current(held: DataFrame) -> DataFrame:
+    return held.where("is_current").drop("is_current")
+
+
 def apply_changes(log: DataFrame) -> DataFrame:
     """Every cell's current value and version after the whole mixed log."""
-    return fold_changes(valid_changes(log))
+    return _current(fold_changes(valid_changes(log)))
+
+
+def held_versions(log: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Every version that any cell holds after the log: ``row_key, family, qualifier, version, value, is_current``.
+
+    ``earlier`` is such a table for the changes before the log; it stands for them,
+    since putting each version again leaves the same cells.
+    """
+    changes = valid_changes(log)
+    if earlier is not None:
+        changes = changes.unionByName(earlier.select(
+            F.lit(-1).cast("long").alias("seq"), *CELL, F.lit(PUT).alias("op"), "value", F.lit(None).cast("long").alias("amount"), "version"))
+    return fold_changes(changes)
 
 
 def changes_delete_version(log: DataFrame) -> DataFrame:
     """Current values after puts and single-version deletes (older versions resurface)."""
-    return fold_changes(valid_changes(log, [PUT, DELETE_VERSION]), scoped_deletes=False)
+    return _current(fold_changes(valid_changes(log, [PUT, DELETE_VERSION]), scoped_deletes=False))

@@ -15,6 +15,7 @@ sparse), or one row per distinct window start summed with a range frame
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -253,10 +254,10 @@ def zone_sales_hourly(lines: DataFrame) -> DataFrame:
     return tumbling_kpi(lines, ["sales_zone"], [LAST_SALE, REVENUE], HOUR)
 
 
-def country_sales_hourly(lines: DataFrame) -> DataFrame:
-    """Revenue per country and hour; the zone is that of the group's earliest line."""
+def country_sales_hourly(lines: DataFrame, earliest: Sequence[str] = ("sale_ts", "ticket_id", "item_pos")) -> DataFrame:
+    """Revenue per country and hour; the zone is that of the group's first line in the order of ``earliest``."""
     ws = bucket_start(F.col("sale_ts"), HOUR).alias("window_start")
-    first = F.struct("sale_ts", "ticket_id", "item_pos")
+    first = F.struct(*earliest)
     out = (lines.groupBy(ws, "country")
            .agg(F.min_by("sales_zone", first).alias("sales_zone"),
                 F.max("sale_ts").alias("last_sale_ts"),

@@ -6,11 +6,12 @@ busy hours only add rows to partial aggregates, never to one task's input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.timefmt import hour_start
 from tickflow.operators.enrich import UNKNOWN_PRODUCT, UNKNOWN_STORE
+from tickflow.operators.kpis import from_cents, to_cents
 from tickflow.schemas import MONEY
 
 MESSAGE_LEVEL = "message"
@@ -156,3 +157,26 @@ def payment_method_mix(accepted: DataFrame, lines: DataFrame) -> DataFrame:
     return tickets.join(sold, key, "left").select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "payment_method", "tickets",
         F.coalesce("lines", F.lit(0)).cast("long").alias("lines"), F.coalesce("revenue", F.lit(0)).cast(MONEY).alias("revenue"))
+
+
+CUBE_COLUMNS = ["sales_zone", "country", "brand", "section"]
+
+
+def daily_sales_cube(lines: DataFrame) -> DataFrame:
+    """Tickets, lines, products, revenue and profit per day, by zone, country, brand and section with every subtotal.
+
+    A null attribute stands for all its values. Lines are first added up per day,
+    attributes and product, which leaves no more rows than stores and products allow;
+    only those rows are repeated for the 16 groupings. A message has one store and
+    one sale time, so tickets add up like lines; products are counted anew.
+    """
+    day = F.to_date(F.convert_timezone(None, F.lit("UTC"), F.col("sale_ts"))).alias("day")
+    per_ticket = Window.partitionBy("topic_partition", "msg_offset").orderBy("item_pos")
+    fine = (lines.withColumn("is_first", F.row_number().over(per_ticket) == 1).groupBy(day, *CUBE_COLUMNS, "product_id")
+            .agg(F.count_if("is_first").alias("tickets"), F.count("*").alias("lines"),
+                 F.sum(to_cents(F.col("price"))).alias("revenue"), F.sum(to_cents(F.col("profit"))).alias("profit")))
+    every = [[c for k, c in enumerate(CUBE_COLUMNS) if mask >> k & 1] for mask in range(1 << len(CUBE_COLUMNS))]
+    cube = fine.groupingSets([[F.col("day"), *map(F.col, kept)] for kept in every], "day", *CUBE_COLUMNS).agg(
+        F.sum("tickets").alias("tickets"), F.sum("lines").alias("lines"), F.count_distinct("product_id").alias("products"),
+        from_cents(F.sum("revenue")).alias("revenue"), from_cents(F.sum("profit")).alias("profit"))
+    return cube.select("day", *CUBE_COLUMNS, "tickets", "lines", "products", "revenue", "profit")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.functions.timefmt import hour_start, shift_seconds
+from tickflow.functions.timefmt import MICROS, hour_start, shift_seconds
 from tickflow.operators import kpis
 
 
@@ -84,15 +84,33 @@ def store_table_from_panes(panes: DataFrame, stores: DataFrame, as_of=None) -> D
                       "last_sale_ts", "revenue")
 
 
-def _stored_by_hour(sliding: DataFrame, keys: list[str], value_cols: list[str], as_of) -> DataFrame:
-    """Rows of a sliding KPI written in window_end order into a table keyed by
-    (hour of last sale, keys): the latest-ending window per table key."""
+def units_table_from_panes(panes: DataFrame, keys: list[str], as_of=None) -> DataFrame:
+    """Units per (hour of last sale, ``keys``) as sliding windows leave them, from 30-second pane counts.
+
+    The latest-ending window whose last sale falls into an hour is the last one
+    that ends with the hour's last pane: it ends one hour after that pane starts,
+    or where the key's next pane starts, or at ``as_of``. So no window is built:
+    the panes of the hour before the next pane are summed by a range frame, and
+    otherwise the pane stands alone. A key's partition holds its panes, at most
+    one per slide.
+    """
     cutoff = _as_of_col(as_of)
-    rows = sliding if cutoff is None else sliding.filter(F.col("window_end") <= cutoff)
-    rows = rows.withColumn("hour", hour_start(F.col("last_sale_ts")))
-    latest = rows.groupBy("hour", *keys).agg(
-        F.max_by(F.struct("window_end", *value_cols), "window_end").alias("w"))
-    return latest.select("hour", *keys, "w.window_end", *[f"w.{c}" for c in value_cols])
+    if cutoff is not None:
+        panes = panes.filter(F.col("pane_start") < cutoff)
+    start, hour_us = F.unix_micros("pane_start"), kpis.HOUR * MICROS
+    by_key = Window.partitionBy(*keys)
+    in_order = by_key.orderBy("_start")
+    panes = panes.withColumn("_start", start).withColumn("_before", F.sum("units").over(in_order.rangeBetween(-hour_us, -1)))
+    panes = panes.withColumn("_next", F.lead("_start").over(in_order)).withColumn("_with", F.lead("_before").over(in_order))
+    end, units = F.least("_next", F.col("_start") + hour_us), F.when(F.col("_next") - F.col("_start") < hour_us, F.col("_with"))
+    if cutoff is not None:
+        last_hour = F.sum(F.when(F.col("_start") >= F.unix_micros(cutoff) - hour_us, F.col("units"))).over(by_key)
+        units = F.when(F.col("_next").isNull() & (end > F.unix_micros(cutoff)), last_hour).otherwise(units)
+        end = F.least(end, F.unix_micros(cutoff))
+    window = F.struct(F.timestamp_micros(end).alias("window_end"), "last_sale_ts", F.coalesce(units, F.col("units")).alias("units"))
+    latest = (panes.select(hour_start(F.col("pane_start")).alias("hour"), *keys, "_start", window.alias("w"))
+              .groupBy("hour", *keys).agg(F.max_by("w", "_start").alias("w")))
+    return latest.select("hour", *keys, "w.window_end", "w.last_sale_ts", F.col("w.units").cast("bigint").alias("units"))
 
 
 PRODUCT_KEYS = ["brand", "product_class", "model"]
@@ -105,9 +123,8 @@ def product_units_table(lines: DataFrame, as_of=None) -> DataFrame:
 
 def product_table_from_panes(panes: DataFrame, as_of=None) -> DataFrame:
     """The stored product-group table from 30-second pane counts (``UNIT_PANE_MEASURES``)."""
-    sliding = kpis.windows_from_pane_table(panes, PRODUCT_KEYS, UNIT_PANE_MEASURES)
-    out = _stored_by_hour(sliding, ["brand", "model", "product_class"], ["last_sale_ts", "units"], as_of)
-    return out.select("hour", "brand", "model", "product_class", "window_end", "last_sale_ts", "units")
+    return units_table_from_panes(panes, PRODUCT_KEYS, as_of).select(
+        "hour", "brand", "model", "product_class", "window_end", "last_sale_ts", "units")
 
 
 def color_units_table(lines: DataFrame, as_of=None) -> DataFrame:
@@ -117,9 +134,7 @@ def color_units_table(lines: DataFrame, as_of=None) -> DataFrame:
 
 def color_table_from_panes(panes: DataFrame, as_of=None) -> DataFrame:
     """The stored color table from 30-second pane counts (``UNIT_PANE_MEASURES``)."""
-    sliding = kpis.windows_from_pane_table(panes, ["color"], UNIT_PANE_MEASURES)
-    out = _stored_by_hour(sliding, ["color"], ["last_sale_ts", "units"], as_of)
-    return out.select("hour", "color", "window_end", "last_sale_ts", "units")
+    return units_table_from_panes(panes, ["color"], as_of)
 
 
 def brand_sales_table(brand_hourly: DataFrame) -> DataFrame:

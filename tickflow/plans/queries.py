@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.operators import cells, changes, enrich, ingest, kpis, ranking, reports, running, tables
+from tickflow.operators import baskets, cells, changes, drift, enrich, ingest, kpis, ranking, reports, running, tables
 from tickflow.plans.catalog import Catalog
 from tickflow.session import materialize
 from tickflow.sources import lookup
@@ -339,3 +339,20 @@ def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Tickets, lines and revenue per payment method and hour, for till and channel monitoring."""
     cat = Catalog(spark, folder)
     return reports.payment_method_mix(ingest.accepted_tickets(ingest.parse_tickets(cat.messages())), _lines(cat))
+
+
+def daily_sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily tickets, lines, products, revenue and profit by zone, country, brand and section, with every subtotal."""
+    return reports.daily_sales_cube(_lines(Catalog(spark, folder)))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of product groups in the baskets of each brand, for cross-selling."""
+    return baskets.products_bought_together(sale_lines_table(spark, folder))
+
+
+def store_attribute_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale lines per store that the hash enriches differently at their arrival and at the end of the period."""
+    cat = Catalog(spark, folder)
+    at_end = enrich.Dimensions.from_hash(lookup.hash_as_of(cat.lookup_hash(), cat.lookup_updates(), None))
+    return drift.store_attribute_drift(cat.messages(), cat.live_dimensions(), at_end)

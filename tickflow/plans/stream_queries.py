@@ -20,20 +20,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.operators import enrich, kpis, ranking, tables
+from tickflow.operators import enrich, kpis, ranking, restatement, tables
 from tickflow.plans.catalog import Catalog
 from tickflow.schemas import FEED_SCHEMA, SALE_LINE_COLUMNS
 from tickflow.session import materialize, use_rocksdb_state, work_dir
 from tickflow.sources.feed import distinct_messages, read_feed_stream
-from tickflow.streaming import jobs
+from tickflow.streaming import jobs, sinks, stored_kpis
+from tickflow.streaming.change_store import CompactedLog
 from tickflow.streaming.sinks import KeyedTable
 
 
 class _Run:
-    """Folders of one run of a streaming query."""
+    """Folders of one run of a streaming query; a run that is given its old folder goes on where it stopped."""
 
-    def __init__(self, spark: SparkSession, name: str):
-        self.root = work_dir(spark, name)
+    def __init__(self, spark: SparkSession, name: str, root: str | None = None):
+        self.root = root or work_dir(spark, name)
         use_rocksdb_state(spark)
 
     def path(self, name: str) -> str:
@@ -96,7 +97,7 @@ def arrival_time_brand_sales(spark: SparkSession, folder: str) -> DataFrame:
     lines = jobs.line_stream(_feed(cat), cat.dimensions())
     result = jobs.tumbling_stream(lines, ["brand"], time_col="arrival_ts", lateness=None)
     table = KeyedTable(run.path("brand"), ["window_start", "brand"])
-    jobs.await_all(jobs.start_keyed(result, table, run.checkpoint("brand")))
+    jobs.await_all(sinks.upsert_by_key(result, table, run.checkpoint("brand")))
     return table.read(spark)
 
 
@@ -108,7 +109,7 @@ def arrival_time_store_sales_sliding(spark: SparkSession, folder: str) -> DataFr
     measures = [kpis.LAST_ARRIVED_SALE, kpis.REVENUE]
     panes = jobs.pane_stream(jobs.line_stream(_feed(cat), dims), ["store_id"], measures, time_col="arrival_ts")
     table = KeyedTable(run.path("store_panes"), ["store_id", "pane_start"])
-    jobs.await_all(jobs.start_keyed(panes, table, run.checkpoint("store_panes")))
+    jobs.await_all(sinks.upsert_by_key(panes, table, run.checkpoint("store_panes")))
     return kpis.store_sales_sliding_from_panes(table.read(spark), dims.stores, measures)
 
 
@@ -118,7 +119,7 @@ def stream_brand_sales_watermarked(spark: SparkSession, folder: str) -> DataFram
     dims = cat.dimensions()
     result = jobs.tumbling_stream(jobs.sale_time_line_stream(_feed(cat), dims), ["brand"])
     table = KeyedTable(run.path("brand"), ["window_start", "brand"])
-    query = jobs.start_keyed(result, table, run.checkpoint("brand"), output_mode="append")
+    query = sinks.upsert_by_key(result, table, run.checkpoint("brand"), output_mode="append")
     jobs.await_all(query)
     emitted = table.read(spark, result.schema)
     still_open = _after(kpis.brand_sales_hourly(_batch_lines(cat, dims)), jobs.final_watermark(query))
@@ -133,7 +134,7 @@ def stream_store_sales_sliding(spark: SparkSession, folder: str) -> DataFrame:
     panes = jobs.pane_stream(jobs.sale_time_line_stream(_feed(cat), dims), ["store_id"],
                              tables.STORE_PANE_MEASURES)
     table = KeyedTable(run.path("store_panes"), ["store_id", "pane_start"])
-    jobs.await_all(jobs.start_keyed(panes, table, run.checkpoint("store_panes")))
+    jobs.await_all(sinks.upsert_by_key(panes, table, run.checkpoint("store_panes")))
     return kpis.store_sales_sliding_from_panes(table.read(spark), dims.stores, tables.STORE_PANE_MEASURES)
 
 
@@ -143,7 +144,7 @@ def stream_color_units_running(spark: SparkSession, folder: str) -> DataFrame:
     lines = jobs.line_stream(_feed(cat), cat.dimensions())
     counts = lines.groupBy("color").agg(F.count(F.lit(1)).alias("units"), F.max("sale_ts").alias("last_sale_ts"))
     table = KeyedTable(run.path("colors"), ["color"])
-    jobs.await_all(jobs.start_keyed(counts, table, run.checkpoint("colors")))
+    jobs.await_all(sinks.upsert_by_key(counts, table, run.checkpoint("colors")))
     return table.read(spark).select("color", "units", "last_sale_ts")
 
 
@@ -183,7 +184,7 @@ def stream_dedup_tickets(spark: SparkSession, folder: str) -> DataFrame:
     cat, run = Catalog(spark, folder), _Run(spark, "stream_dedup_tickets")
     lines = jobs.deduplicated_line_stream(_feed(cat), cat.dimensions())
     table = KeyedTable(run.path("lines"), ["topic_partition", "msg_offset", "item_pos"])
-    jobs.await_all(jobs.start_keyed(lines, table, run.checkpoint("lines"), output_mode="append"))
+    jobs.await_all(sinks.upsert_by_key(lines, table, run.checkpoint("lines"), output_mode="append"))
     return table.read(spark).select("topic_partition", "msg_offset", "item_pos", "ticket_id", "arrival_ts",
                                     "sale_ts", "store_id", "brand", "product_id", "price")
 
@@ -197,7 +198,7 @@ def upsert_by_key(spark: SparkSession, folder: str) -> DataFrame:
     panes = jobs.pane_stream(jobs.sale_time_line_stream(_feed(cat), dims), ["store_id"],
                              tables.STORE_PANE_MEASURES)
     table = KeyedTable(run.path("store_panes"), ["store_id", "pane_start"])
-    jobs.await_all(jobs.start_keyed(panes, table, run.checkpoint("store_panes")))
+    jobs.await_all(sinks.upsert_by_key(panes, table, run.checkpoint("store_panes")))
     return tables.store_table_from_panes(table.read(spark), dims.stores)
 
 
@@ -245,3 +246,70 @@ def backfill_tables(cat: Catalog, root: str) -> dict[str, str]:
         paths[name] = os.path.join(root, name)
         df.write.mode("overwrite").parquet(paths[name])
     return paths
+
+
+# ---- stored KPI tables ---------------------------------------------------------
+
+def _stored_kpis(spark: SparkSession, folder: str, name: str, sources: tuple[str, ...], run_folder: str | None,
+                 live: bool = False) -> stored_kpis.StoredKpis:
+    cat, run = Catalog(spark, folder), _Run(spark, name, run_folder)
+    out = stored_kpis.StoredKpis(run.path("tables"), sources)
+    jobs.await_all(stored_kpis.start_stored_kpis(_feed(cat), cat.live_dimensions if live else cat.dimensions, out,
+                                                 run.checkpoint("kpis")))
+    return out
+
+
+def live_kpi_tables(spark: SparkSession, folder: str, run_folder: str | None = None) -> DataFrame:
+    """All five KPI tables, kept by the stage that writes the fact table, under the hash as of each message's arrival."""
+    return stored_kpis.all_kpi_rows(spark, _stored_kpis(spark, folder, "live_kpi_tables", stored_kpis.SOURCES, run_folder, True))
+
+
+def store_sales_table(spark: SparkSession, folder: str, run_folder: str | None = None) -> DataFrame:
+    """Revenue per brand and store, upserted as every sliding hour overwrites it."""
+    return _stored_kpis(spark, folder, "store_sales_table", (stored_kpis.STORE,), run_folder).read(spark, stored_kpis.STORE)
+
+
+def product_units_table(spark: SparkSession, folder: str, run_folder: str | None = None) -> DataFrame:
+    """Units per hour of last sale and product group, upserted as every sliding hour overwrites them."""
+    return _stored_kpis(spark, folder, "product_units_table", (stored_kpis.PRODUCT,), run_folder).read(spark, stored_kpis.PRODUCT)
+
+
+def color_units_table(spark: SparkSession, folder: str, run_folder: str | None = None) -> DataFrame:
+    """Units per hour of last sale and color, upserted as every sliding hour overwrites them."""
+    return _stored_kpis(spark, folder, "color_units_table", (stored_kpis.COLOR,), run_folder).read(spark, stored_kpis.COLOR)
+
+
+def country_sales_table(spark: SparkSession, folder: str, run_folder: str | None = None) -> DataFrame:
+    """Hourly revenue per country, upserted."""
+    return _stored_kpis(spark, folder, "country_sales_table", (stored_kpis.COUNTRY,), run_folder).read(spark, stored_kpis.COUNTRY)
+
+
+def brand_sales_table(spark: SparkSession, folder: str, run_folder: str | None = None) -> DataFrame:
+    """Hourly revenue per brand, upserted."""
+    return _stored_kpis(spark, folder, "brand_sales_table", (stored_kpis.BRAND,), run_folder).read(spark, stored_kpis.BRAND)
+
+
+def restate_late_hours(spark: SparkSession, folder: str, run_folder: str | None = None) -> DataFrame:
+    """Correct the hourly brand and country totals, stored when their hours closed, for tickets that came later.
+
+    Only rows of hours with late lines are written, and only if they change.
+    """
+    cat, run = Catalog(spark, folder), _Run(spark, "restate_late_hours", run_folder)
+    lines = materialize(_batch_lines(cat, cat.dimensions()))
+    late = materialize(restatement.late_hour_totals(lines))
+    for name, hourly in (("brand", lambda df: tables.brand_sales_table(kpis.brand_sales_hourly(df))),
+                         ("country", lambda df: tables.country_sales_table(kpis.country_sales_hourly(df)))):
+        table = KeyedTable(run.path(name), ["hour", name])
+        right = hourly(lines)
+        if table.read(spark, right.schema).isEmpty():
+            table.write_batch(hourly(lines.where(~restatement.is_late())), 0)
+        changed = materialize(restatement.changed_rows(table.read(spark), right, late, name))
+        if not changed.isEmpty():
+            table.correct(changed)
+    return late
+
+
+def compact_change_log(spark: SparkSession, folder: str, run_folder: str | None = None) -> DataFrame:
+    """Compact the change log into the cell versions still held; a later run takes in only the changes since."""
+    run = _Run(spark, "compact_change_log", run_folder)
+    return CompactedLog(run.path("cells")).compact(Catalog(spark, folder).cell_mutations())

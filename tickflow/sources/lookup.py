@@ -114,10 +114,14 @@ def change_history(hash_rows: DataFrame, updates: DataFrame) -> DataFrame:
 
     Dump values hold from the start of time (``valid_from`` null); each edit sets
     or removes the field from its ``update_ts``. An edit that repeats the value
-    already held starts no new period, removed periods give no row, and
+    already held starts no new period, removed periods give no row, the job fails if
+    the dump holds two values for one field, and
     ``valid_to`` (exclusive) is null while a value is current.
     """
-    dump = (hash_rows.select("hkey", "field", "value").distinct()
+    lowest, highest = F.min("value"), F.max("value")
+    value = F.when(lowest != highest, F.raise_error(F.concat(
+        F.lit("lookup hash holds two values for field "), F.col("field"), F.lit(" of key "), F.col("hkey")))).otherwise(lowest)
+    dump = (hash_rows.groupBy("hkey", "field").agg(value.alias("value"))
             .select("hkey", "field", "value", F.lit(None).cast("timestamp").alias("ts"),
                     F.lit(None).cast("bigint").alias("seq")))
     edits = distinct_updates(updates).select(

@@ -27,7 +27,7 @@ from tickflow.operators.ingest import accepted_tickets, parse_tickets
 from tickflow.schemas import MESSAGE_KEY, MONEY
 from tickflow.sources.feed import distinct_messages
 from tickflow.streaming import resends
-from tickflow.streaming.sinks import KeyedTable
+from tickflow.streaming.sinks import KeyedTable, upsert_by_key
 
 # How far one partition may lag behind another where arrival-time windows have to close.
 ARRIVAL_LATENESS = "1 hour"
@@ -165,13 +165,6 @@ def pane_stream(lines: DataFrame, keys: list[str], measures: list, slide: str =
     return agg.select(*keys, F.col("window.start").alias("pane_start"), *partials)
 
 
-def start_keyed(stream: DataFrame, table: KeyedTable, checkpoint: str, output_mode: str = "update",
-                transform=None, trigger: dict | None = None):
-    """Write a result stream into a keyed table; the last write per key wins."""
-    return (stream.writeStream.outputMode(output_mode).foreachBatch(table.foreach_batch(transform))
-            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
-
-
 def start_closed_windows(panes: DataFrame, pane_table: KeyedTable, windows_table: KeyedTable, keys: list[str],
                          measures: list, finish, checkpoint: str, size_seconds: int = 3600,
                          slide_seconds: int = 30, trigger: dict | None = None):
@@ -328,7 +321,7 @@ def start_ticket_control_job(spark: SparkSession, feed_source, hash_rows: DataFr
     for table, keys, measures in ((out.store_panes, ["store_id"], tables.STORE_PANE_MEASURES),
                                    (out.product_panes, tables.PRODUCT_KEYS, tables.UNIT_PANE_MEASURES),
                                    (out.color_panes, ["color"], tables.UNIT_PANE_MEASURES)):
-        queries.append(start_keyed(pane_stream(lines(), keys, measures), table,
+        queries.append(upsert_by_key(pane_stream(lines(), keys, measures), table,
                                    ck(os.path.basename(table.path)), trigger=trigger))
 
     first = F.struct("sale_ts", "ticket_id", "item_pos")
@@ -337,9 +330,9 @@ def start_ticket_control_job(spark: SparkSession, feed_source, hash_rows: DataFr
         F.sum("price").cast(MONEY).alias("revenue"))
     country = country.select(F.col("window.start").alias("hour"), "sales_zone", "country", "last_sale_ts",
                              "revenue")
-    queries.append(start_keyed(country, out.country_sales, ck("country_sales"), trigger=trigger))
+    queries.append(upsert_by_key(country, out.country_sales, ck("country_sales"), trigger=trigger))
 
     brand = tumbling_stream(lines(), ["brand"]).select(
         F.col("window_start").alias("hour"), "brand", "last_sale_ts", "revenue")
-    queries.append(start_keyed(brand, out.brand_sales, ck("brand_sales"), trigger=trigger))
+    queries.append(upsert_by_key(brand, out.brand_sales, ck("brand_sales"), trigger=trigger))
     return queries

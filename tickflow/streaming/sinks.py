@@ -1,38 +1,76 @@
 """Keyed tables on plain Parquet where the last write per key wins.
 
-Without a table format that supports MERGE, a keyed sink appends instead:
-every micro-batch writes its rows into its own folder ``batch=<id>``, which a
-replayed batch overwrites, so retries never duplicate anything. Readers keep,
-per key, the row of the latest batch (and, within a batch, the latest by the
-given order columns). ``compact`` folds the batches into one snapshot.
+A table is a folder with one subfolder for each micro-batch and, now and then, a
+snapshot of the whole table. A replayed batch overwrites its own folder, so retries
+never duplicate anything. Readers open the latest snapshot and the batches since,
+and keep, per key, the row with the highest order columns, or else the latest batch.
+Folders without Spark's success mark are unfinished and are not read.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BATCH_COLUMN = "batch"
+SNAPSHOT_EVERY = 50  # batches between two snapshots
+_CORRECTIONS = 1000  # places for corrections after each batch
+
+
+def finished_folders(spark: SparkSession, path: str, kind: str) -> list[int]:
+    """The numbers of all folders ``<kind>-<number>`` in ``path`` that carry Spark's success mark, rising."""
+    new_path = spark._jvm.org.apache.hadoop.fs.Path
+    storage = new_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    if not storage.exists(new_path(path)):
+        return []
+    found = [status.getPath() for status in storage.listStatus(new_path(path))]
+    return sorted(int(folder.getName().rpartition("-")[2]) for folder in found
+                  if folder.getName().startswith(kind + "-") and storage.exists(new_path(folder, "_SUCCESS")))
 
 
 class KeyedTable:
-    """A table at ``path`` keyed by ``keys``; ``order`` ranks rows of one batch (latest first)."""
+    """A table at ``path`` keyed by ``keys``; ``order`` ranks the rows of one key before their batch does.
+
+    ``partition_by`` names columns that depend on the key alone, such as a day:
+    reading with a condition on them opens only the files that can match.
+    """
 
-    def __init__(self, path: str, keys: list[str], order: list[str] | None = None):
+    def __init__(self, path: str, keys: list[str], order: list[str] | None = None, partition_by: list[str] | None = None):
         self.path = path
         self.keys = list(keys)
         self.order = list(order or [])
+        self.partition_by = list(partition_by or [])
 
-    def batch_path(self, batch_id: int) -> str:
-        return os.path.join(self.path, f"{BATCH_COLUMN}={batch_id:012d}")
+    def _folder(self, kind: str, number: int) -> str:
+        return os.path.join(self.path, f"{kind}-{number:015d}")
+
+    def _write(self, rows: DataFrame, kind: str, number: int) -> None:
+        if self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
+        rows.write.mode("overwrite").partitionBy(*self.partition_by).parquet(self._folder(kind, number))
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Write one micro-batch; writing the same batch again replaces it."""
-        rows.write.mode("overwrite").parquet(self.batch_path(batch_id))
+        spark, number = rows.sparkSession, batch_id * _CORRECTIONS
+        self._write(rows.withColumn(BATCH_COLUMN, F.lit(number).cast("long")), "batch", number)
+        if number - max(finished_folders(spark, self.path, "snapshot"), default=-_CORRECTIONS) >= SNAPSHOT_EVERY * _CORRECTIONS:
+            self.write_snapshot(spark)
+
+    def correct(self, rows: DataFrame) -> None:
+        """Upsert rows between two batches, without taking a number from the stream that writes the table."""
+        number = max(finished_folders(rows.sparkSession, self.path, "batch"), default=-1) + 1
+        self._write(rows.withColumn(BATCH_COLUMN, F.lit(number).cast("long")), "batch", number)
+
+    def batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows of one written batch."""
+        return spark.read.parquet(self._folder("batch", batch_id * _CORRECTIONS)).drop(BATCH_COLUMN)
+
+    def write_snapshot(self, spark: SparkSession) -> None:
+        """Store the table as it stands, so that readers need only the batches from now on."""
+        self._write(self._current(spark), "snapshot", finished_folders(spark, self.path, "batch")[-1])
 
     def foreach_batch(self, transform=None):
         """A ``foreachBatch`` function writing each batch (optionally transformed) into the table."""
@@ -40,47 +78,45 @@ class KeyedTable:
             self.write_batch(transform(batch) if transform else batch, batch_id)
         return write
 
-    def read(self, spark: SparkSession, empty_schema: StructType | None = None) -> DataFrame:
+    def _current(self, spark: SparkSession, where: Column | None = None) -> DataFrame | None:
+        snapshot = finished_folders(spark, self.path, "snapshot")[-1:]
+        folders = [self._folder("snapshot", n) for n in snapshot]
+        folders += [self._folder("batch", n) for n in finished_folders(spark, self.path, "batch") if not snapshot or n > snapshot[0]]
+        if not folders:
+            return None
+        rows = spark.read.parquet(*folders)
+        if where is not None:
+            rows = rows.where(where)
+        values = [c for c in rows.columns if c not in self.keys]
+        rank = F.struct(*self.order, BATCH_COLUMN)
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), rank).alias("_last"))
+        return latest.select(*[F.col(c) if c in self.keys else F.col(f"_last.{c}").alias(c) for c in rows.columns])
+
+    def read(self, spark: SparkSession, empty_schema: StructType | str | None = None, where: Column | None = None) -> DataFrame:
         """The current table: one row per key, from the last write.
 
-        A table no batch has written yet reads as empty with ``empty_schema``.
+        ``where`` restricts it by key or partition columns. A table no batch has
+        written yet reads as empty with ``empty_schema``.
         """
-        try:
-            rows = spark.read.parquet(self.path)
-        except AnalysisException:
-            if empty_schema is None:
-                raise
-            return spark.createDataFrame([], empty_schema)
-        values = [c for c in rows.columns if c not in self.keys and c != BATCH_COLUMN]
-        rank: Column = F.struct(*[F.col(c) for c in self.order], F.col(BATCH_COLUMN))
-        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), rank).alias("_last"))
-        written = [c for c in rows.columns if c != BATCH_COLUMN]
-        return latest.select(*[F.col(c) if c in self.keys else F.col(f"_last.{c}").alias(c) for c in written])
+        rows = self._current(spark, where)
+        if rows is not None:
+            return rows.drop(BATCH_COLUMN)
+        if empty_schema is None:
+            raise ValueError(f"nothing has been written to the table at {self.path}")
+        return spark.createDataFrame([], empty_schema)
 
     def rows_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         """Every row written by batches before ``batch_id`` (None when there are none)."""
-        try:
-            rows = spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
-        return rows.filter(F.col(BATCH_COLUMN) < F.lit(batch_id)).drop(BATCH_COLUMN)
-
-    def compact(self, spark: SparkSession, snapshot_path: str) -> DataFrame:
-        """Write the current table as one snapshot at ``snapshot_path`` and return it."""
-        self.read(spark).write.mode("overwrite").parquet(snapshot_path)
-        return spark.read.parquet(snapshot_path)
+        folders = [self._folder("batch", n) for n in finished_folders(spark, self.path, "batch") if n < batch_id * _CORRECTIONS]
+        return spark.read.parquet(*folders).drop(BATCH_COLUMN) if folders else None
 
 
 def upsert_by_key(stream: DataFrame, table: KeyedTable, checkpoint: str, output_mode: str = "update",
-                  trigger: dict | None = None, query_name: str | None = None):
+                  trigger: dict | None = None, transform=None):
     """Start a streaming query writing ``stream`` into ``table`` (last write per key wins).
 
     The query checkpoint records progress, so a restarted query resumes after
     the last committed batch, and a batch that is re-run overwrites its own output.
     """
-    writer = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-              .foreachBatch(table.foreach_batch()))
-    if query_name:
-        writer = writer.queryName(query_name)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    return (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+            .foreachBatch(table.foreach_batch(transform)).trigger(**(trigger or {"availableNow": True})).start())
