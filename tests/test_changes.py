@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 
 import duckdb
 import pytest
 
 from table_folders import folder
-from tickflow.operators import changes
+from tickflow.operators import cells, changes
 from tickflow.schemas import CELL_MUTATIONS_SCHEMA
+from tickflow.streaming.change_store import CompactedLog
 
 # One cell's history: (seq, op, value, version) and the value the cell holds afterwards.
 WORKED = [
@@ -209,3 +211,22 @@ def test_cells_whose_joined_names_are_equal_share_an_entry(spark):
                                     "row_key string, family string, qualifier string, version long, value string")
     row = cells.cells_current_rows(current).first()
     assert (row["cells"], row["max_version"], row["columns"]) == (2, 2, {"a:b:c": "new"})
+
+
+def test_compacting_in_parts_equals_the_whole_log(spark, tmp_path):
+    ops = ["put", "put", "increment", "append", "delete_version", "delete_column", "delete_family", "delete_row"]
+    chance = random.Random(4)
+    rows = []
+    for seq in range(1, 400):
+        op = chance.choice(ops)
+        rows.append((seq, chance.choice("rs"), None if op == "delete_row" else "f", None if op in ops[-2:] else chance.choice("abc"), op,
+                     str(chance.randint(0, 9)) if op in ("put", "append") else None, 1 if op == "increment" else None,
+                     chance.choice([None, chance.randint(0, 400)]) if op not in ("increment", "append") else None))
+    log = spark.createDataFrame(rows, CELL_MUTATIONS_SCHEMA)
+    whole = changes.held_versions(log)
+    store = CompactedLog(str(tmp_path / "log"))
+    for cut in (0, 90, 91, 250, 399):
+        parts = store.compact(log.where(f"seq <= {cut}")) if cut else None
+    assert sorted(parts.collect()) == sorted(whole.collect())
+    assert store.covers(spark) == 399
+    assert sorted(whole.where("is_current").drop("is_current").collect()) == sorted(changes.apply_changes(log).collect())

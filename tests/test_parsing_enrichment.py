@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickflow.operators import enrich, ingest, reports
-from tickflow.schemas import FEED_SCHEMA, LOOKUP_HASH_SCHEMA
+from tickflow.schemas import FEED_SCHEMA, LOOKUP_HASH_SCHEMA, LOOKUP_UPDATES_SCHEMA
 from tickflow.sources.feed import distinct_messages
-from tickflow.sources.lookup import product_dimension, store_dimension
+from tickflow.sources.lookup import change_history, product_dimension, store_dimension
 
 T0 = dt.datetime(2026, 3, 2, 10, 0, 0)
 
@@ -178,3 +178,19 @@ def test_payment_method_mix(feed, dims):
     mix = reports.payment_method_mix(ingest.accepted_tickets(ingest.parse_tickets(messages)), enrich.enrich_sale_lines(messages, dims))
     got = {r["payment_method"]: (r["tickets"], r["lines"], str(r["revenue"])) for r in mix.collect()}
     assert got == {"Vale": (9, 6, "31.27"), " vale": (1, 0, "0.00")}
+
+
+def test_text_that_closes_an_array_is_no_ticket(spark):
+    """The texts are made up: a complete ticket with more behind it."""
+    ticket = '{"id_Transaccion": 1, "id_Tienda": 2, "fecha": 3, "metodoPago": "x", "Prendas": []}'
+    texts = [ticket, ticket + ",0]", ticket + '],["', ticket + ', ""]']
+    messages = spark.createDataFrame([(0, k, None, dt.datetime(2026, 3, 2), text) for k, text in enumerate(texts)], FEED_SCHEMA)
+    found = {row["msg_offset"]: row["status"] for row in ingest.parse_tickets(messages).collect()}
+    assert found == {0: None, 1: "malformed_json", 2: "malformed_json", 3: "malformed_json"}
+
+
+def test_live_dimensions_refuse_two_values_too(spark):
+    conflict = spark.createDataFrame([("7", "cadena", "A"), ("7", "cadena", "B")], LOOKUP_HASH_SCHEMA)
+    edits = spark.createDataFrame([], LOOKUP_UPDATES_SCHEMA)
+    with pytest.raises(Exception, match="two values"):
+        change_history(conflict, edits).collect()

@@ -17,6 +17,8 @@ QUERY_FUNCTIONS["read_ticket_stream"] = queries.read_ticket_messages
 QUERY_FUNCTIONS["ingest_ticket_feed"] = queries.accepted_tickets
 QUERY_FUNCTIONS["stream_color_units_running"] = stream_queries.stream_color_units_running
 QUERY_FUNCTIONS["enrich_live_dimensions"] = queries.enrich_live_dimensions
+QUERY_FUNCTIONS["live_kpi_tables"] = stream_queries.live_kpi_tables
+QUERY_FUNCTIONS["restate_late_hours"] = stream_queries.restate_late_hours
 
 FOLDERS = ["sf0.001", "odd"]
 

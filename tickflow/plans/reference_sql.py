@@ -723,3 +723,100 @@ lines AS (
 ENRICH_LIVE_DIMENSIONS_SQL = "WITH " + LIVE_TICKET_CTES + "SELECT * FROM lines"
 
 REFERENCE_SQL["enrich_live_dimensions"] = ENRICH_LIVE_DIMENSIONS_SQL
+
+DAILY_SALES_CUBE_SQL = _with("""
+SELECT CAST(sale_ts AS DATE) AS day, sales_zone, country, brand, section,
+  count(DISTINCT (topic_partition, msg_offset)) AS tickets, count(*) AS lines, count(DISTINCT product_id) AS products,
+  CAST(sum(price) AS DECIMAL(18, 2)) AS revenue, CAST(sum(profit) AS DECIMAL(18, 2)) AS profit
+FROM lines GROUP BY CAST(sale_ts AS DATE), CUBE (sales_zone, country, brand, section)
+""")
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH groups AS (SELECT DISTINCT brand, ticket_id, product_class, model FROM ({SALE_LINES_TABLE_SQL})),
+totals AS (SELECT brand, count(DISTINCT ticket_id) AS n FROM groups GROUP BY brand),
+single AS (SELECT brand, product_class, model, count(*) AS n FROM groups GROUP BY ALL),
+pairs AS (
+  SELECT a.brand, a.product_class AS product_class_a, a.model AS model_a, b.product_class AS product_class_b,
+    b.model AS model_b, count(*) AS baskets
+  FROM groups a JOIN groups b USING (brand, ticket_id)
+  WHERE a.product_class < b.product_class OR (a.product_class = b.product_class AND a.model < b.model)
+  GROUP BY ALL
+)
+SELECT p.*, a.n AS baskets_a, b.n AS baskets_b, CAST(p.baskets * t.n AS DOUBLE) / (a.n * b.n) AS lift
+FROM pairs p JOIN totals t USING (brand)
+JOIN single a ON a.brand = p.brand AND a.product_class = p.product_class_a AND a.model = p.model_a
+JOIN single b ON b.brand = p.brand AND b.product_class = p.product_class_b AND b.model = p.model_b
+"""
+
+RESTATE_LATE_HOURS_SQL = _with("""
+, named AS (
+  SELECT 'brand' AS source, brand AS name, * FROM lines UNION ALL SELECT 'country', country, * FROM lines
+), timed AS (
+  SELECT *, date_trunc('hour', sale_ts) AS hour,
+    arrival_ts >= date_trunc('hour', sale_ts) + INTERVAL 70 MINUTE AS late FROM named
+)
+SELECT source, hour, name, count(*) AS lines, count(*) FILTER (WHERE late) AS late_lines,
+  CAST(sum(price) FILTER (WHERE NOT late) AS DECIMAL(18, 2)) AS revenue_at_close, CAST(sum(price) AS DECIMAL(18, 2)) AS revenue
+FROM timed GROUP BY source, hour, name HAVING count(*) FILTER (WHERE late) > 0
+""")
+
+# Every line is put into each of the 120 windows that hold it, and windows overwrite one another in the order of their end.
+LIVE_KPI_TABLES_SQL = "WITH " + LIVE_TICKET_CTES + """
+, placed AS (
+  SELECT *, {'a': sale_ts, 'b': ticket_id, 'c': item_pos, 'd': topic_partition, 'e': msg_offset} AS place FROM lines
+), windowed AS (
+  SELECT *, time_bucket(INTERVAL 30 SECOND, sale_ts) + k * INTERVAL 30 SECOND AS window_end FROM placed, range(1, 121) AS t(k)
+), store_windows AS (
+  SELECT store_id, window_end, max(sale_ts) AS last_sale_ts, sum(price) AS revenue, unnest(arg_min(
+    {'brand': brand, 'section': section, 'country': country, 'store_region': store_region, 'sales_zone': sales_zone}, place))
+  FROM windowed GROUP BY store_id, window_end
+), product_windows AS (
+  SELECT brand, model, product_class, window_end, max(sale_ts) AS last_sale_ts, count(*) AS units
+  FROM windowed GROUP BY brand, model, product_class, window_end
+), color_windows AS (
+  SELECT color, window_end, max(sale_ts) AS last_sale_ts, count(*) AS units FROM windowed GROUP BY color, window_end
+), results AS (
+  SELECT 'store' AS source, * FROM store_windows
+  QUALIFY row_number() OVER (PARTITION BY brand, store_id ORDER BY window_end DESC) = 1
+  UNION ALL BY NAME SELECT 'product' AS source, date_trunc('hour', last_sale_ts) AS hour, * FROM product_windows
+  QUALIFY row_number() OVER (PARTITION BY hour, brand, model, product_class ORDER BY window_end DESC) = 1
+  UNION ALL BY NAME SELECT 'color' AS source, date_trunc('hour', last_sale_ts) AS hour, * FROM color_windows
+  QUALIFY row_number() OVER (PARTITION BY hour, color ORDER BY window_end DESC) = 1
+  UNION ALL BY NAME SELECT 'brand' AS source, date_trunc('hour', sale_ts) AS hour, brand, max(sale_ts) AS last_sale_ts,
+    sum(price) AS revenue FROM lines GROUP BY ALL
+  UNION ALL BY NAME SELECT 'country' AS source, date_trunc('hour', sale_ts) AS hour, country,
+    arg_min(sales_zone, place) AS sales_zone, max(sale_ts) AS last_sale_ts, sum(price) AS revenue FROM placed GROUP BY ALL
+)
+SELECT source, hour, brand, store_id, section, country, store_region, sales_zone, model, product_class, color, window_end,
+  last_sale_ts, CAST(revenue AS DECIMAL(18, 2)) AS revenue, units FROM results
+"""
+
+_AT_END_SQL = ENRICH_LIVE_DIMENSIONS_SQL
+for _time in ("p.arrival_ts", "i.arrival_ts"):
+    _AT_END_SQL = _AT_END_SQL.replace(f"AND (v.ts IS NULL OR v.ts <= {_time})", "")
+
+STORE_ATTRIBUTE_DRIFT_SQL = f"""
+WITH paired AS (
+  SELECT store_id, price, a IS NOT NULL AS in_a, e IS NOT NULL AS in_e,
+    in_a AND in_e AND (a.brand, a.section, a.country, a.store_region, a.sales_zone)
+      IS DISTINCT FROM (e.brand, e.section, e.country, e.store_region, e.sales_zone) AS store_changed,
+    in_a AND in_e AND (a.profit, a.color, a.size_label, a.product_name, a.model, a.product_class)
+      IS DISTINCT FROM (e.profit, e.color, e.size_label, e.product_name, e.model, e.product_class) AS product_changed
+  FROM (SELECT topic_partition, msg_offset, item_pos, store_id, price, x AS a FROM ({ENRICH_LIVE_DIMENSIONS_SQL}) x)
+  FULL JOIN (SELECT topic_partition, msg_offset, item_pos, store_id, price, x AS e FROM ({_AT_END_SQL}) x)
+  USING (topic_partition, msg_offset, item_pos, store_id, price)
+)
+SELECT store_id, count(*) FILTER (WHERE in_a) AS lines_at_arrival, count(*) FILTER (WHERE in_e) AS lines_at_end,
+  count(*) FILTER (WHERE store_changed) AS store_changed, count(*) FILTER (WHERE product_changed) AS product_changed,
+  count(*) FILTER (WHERE store_changed OR product_changed OR in_a <> in_e) AS drifted_lines,
+  CAST(coalesce(sum(price) FILTER (WHERE store_changed OR product_changed OR in_a <> in_e), 0) AS DECIMAL(18, 2)) AS drifted_revenue
+FROM paired GROUP BY store_id
+"""
+
+REFERENCE_SQL.update({
+    "daily_sales_cube": DAILY_SALES_CUBE_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "restate_late_hours": RESTATE_LATE_HOURS_SQL,
+    "live_kpi_tables": LIVE_KPI_TABLES_SQL,
+    "store_attribute_drift": STORE_ATTRIBUTE_DRIFT_SQL,
+})

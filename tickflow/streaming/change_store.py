@@ -8,25 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.operators import changes
-from tickflow.streaming.sinks import finished_folders
+from tickflow.streaming.sinks import finished_versions, version_folder
 
 
 class CompactedLog:
-    """Tables below ``path``: ``cells-<seq>`` has all versions held after the change ``seq``, ``invalid-<seq>`` the changes left out."""
+    """Tables below ``path``, one version for each compaction, numbered by the highest ``seq`` that it covers.
 
-    def __init__(self, path: str):
-        self.path = path
+    ``cells`` has all cell versions held after that change, ``invalid`` the changes that were left out.
+    """
 
-    def _folder(self, kind: str, seq: int) -> str:
-        return os.path.join(self.path, f"{kind}-{seq:019d}")
+    def __init__(self, path: str):
+        self.cells, self.invalid = os.path.join(path, "cells"), os.path.join(path, "invalid")
 
     def covers(self, spark: SparkSession) -> int | None:
         """The highest ``seq`` that has been compacted; None before the first compaction."""
-        return max(finished_folders(spark, self.path, "cells"), default=None)
+        return max(finished_versions(spark, self.cells), default=None)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The versions still held: ``row_key, family, qualifier, version, value, is_current``."""
-        return spark.read.parquet(self._folder("cells", self.covers(spark)))
+        return spark.read.parquet(version_folder(self.cells, self.covers(spark)))
 
     def compact(self, log: DataFrame) -> DataFrame:
         """Take in the changes of ``log`` beyond those covered, and return the versions still held.
@@ -39,7 +39,7 @@ class CompactedLog:
             log = log.where(F.col("seq") > covered)
         newest = log.agg(F.max("seq")).first()[0]
         if newest is not None:
-            changes.invalid_changes(log).write.mode("overwrite").parquet(self._folder("invalid", newest))
+            changes.invalid_changes(log).write.mode("overwrite").parquet(version_folder(self.invalid, newest))
             held = changes.held_versions(log, None if covered is None else self.read(spark))
-            held.write.mode("overwrite").parquet(self._folder("cells", newest))
+            held.write.mode("overwrite").parquet(version_folder(self.cells, newest))
         return self.read(spark)

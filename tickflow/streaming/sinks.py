@@ -1,7 +1,7 @@
 """Keyed tables on plain Parquet where the last write per key wins.
 
-A table is a folder with one subfolder for each micro-batch and, now and then, a
-snapshot of the whole table. A replayed batch overwrites its own folder, so retries
+A table has a folder for each micro-batch and, now and then, a snapshot of the whole
+table. A replayed batch overwrites its own folder, so retries
 never duplicate anything. Readers open the latest snapshot and the batches since,
 and keep, per key, the row with the highest order columns, or else the latest batch.
 Folders without Spark's success mark are unfinished and are not read.
@@ -20,15 +20,19 @@ SNAPSHOT_EVERY = 50  # batches between two snapshots
 _CORRECTIONS = 1000  # places for corrections after each batch
 
 
-def finished_folders(spark: SparkSession, path: str, kind: str) -> list[int]:
-    """The numbers of all folders ``<kind>-<number>`` in ``path`` that carry Spark's success mark, rising."""
+def version_folder(path: str, number: int) -> str:
+    return os.path.join(path, f"version={number:019d}")
+
+
+def finished_versions(spark: SparkSession, path: str) -> list[int]:
+    """The numbers of all version folders in ``path`` that carry Spark's success mark, rising."""
     new_path = spark._jvm.org.apache.hadoop.fs.Path
     storage = new_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
     if not storage.exists(new_path(path)):
         return []
-    found = [status.getPath() for status in storage.listStatus(new_path(path))]
-    return sorted(int(folder.getName().rpartition("-")[2]) for folder in found
-                  if folder.getName().startswith(kind + "-") and storage.exists(new_path(folder, "_SUCCESS")))
+    folders = [status.getPath() for status in storage.listStatus(new_path(path))]
+    return sorted(int(folder.getName().removeprefix("version=")) for folder in folders
+                  if folder.getName().startswith("version=") and storage.exists(new_path(folder, "_SUCCESS")))
 
 
 class KeyedTable:
@@ -40,37 +44,39 @@ class KeyedTable:
 
     def __init__(self, path: str, keys: list[str], order: list[str] | None = None, partition_by: list[str] | None = None):
         self.path = path
+        self.batches, self.snapshots = os.path.join(path, "batches"), os.path.join(path, "snapshots")
         self.keys = list(keys)
         self.order = list(order or [])
         self.partition_by = list(partition_by or [])
 
-    def _folder(self, kind: str, number: int) -> str:
-        return os.path.join(self.path, f"{kind}-{number:015d}")
-
-    def _write(self, rows: DataFrame, kind: str, number: int) -> None:
+    def _write(self, rows: DataFrame, path: str, number: int) -> None:
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.mode("overwrite").partitionBy(*self.partition_by).parquet(self._folder(kind, number))
+        rows.write.mode("overwrite").partitionBy(*self.partition_by).parquet(version_folder(path, number))
+
+    def _load(self, spark: SparkSession, path: str, numbers: list[int]) -> DataFrame:
+        folders = [version_folder(path, number) for number in numbers]
+        return spark.read.option("basePath", path).parquet(*folders).drop("version")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Write one micro-batch; writing the same batch again replaces it."""
         spark, number = rows.sparkSession, batch_id * _CORRECTIONS
-        self._write(rows.withColumn(BATCH_COLUMN, F.lit(number).cast("long")), "batch", number)
-        if number - max(finished_folders(spark, self.path, "snapshot"), default=-_CORRECTIONS) >= SNAPSHOT_EVERY * _CORRECTIONS:
+        self._write(rows.withColumn(BATCH_COLUMN, F.lit(number).cast("long")), self.batches, number)
+        if number - max(finished_versions(spark, self.snapshots), default=-_CORRECTIONS) >= SNAPSHOT_EVERY * _CORRECTIONS:
             self.write_snapshot(spark)
 
     def correct(self, rows: DataFrame) -> None:
         """Upsert rows between two batches, without taking a number from the stream that writes the table."""
-        number = max(finished_folders(rows.sparkSession, self.path, "batch"), default=-1) + 1
-        self._write(rows.withColumn(BATCH_COLUMN, F.lit(number).cast("long")), "batch", number)
+        number = max(finished_versions(rows.sparkSession, self.batches), default=-1) + 1
+        self._write(rows.withColumn(BATCH_COLUMN, F.lit(number).cast("long")), self.batches, number)
 
     def batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The rows of one written batch."""
-        return spark.read.parquet(self._folder("batch", batch_id * _CORRECTIONS)).drop(BATCH_COLUMN)
+        return self._load(spark, self.batches, [batch_id * _CORRECTIONS]).drop(BATCH_COLUMN)
 
     def write_snapshot(self, spark: SparkSession) -> None:
         """Store the table as it stands, so that readers need only the batches from now on."""
-        self._write(self._current(spark), "snapshot", finished_folders(spark, self.path, "batch")[-1])
+        self._write(self._current(spark), self.snapshots, finished_versions(spark, self.batches)[-1])
 
     def foreach_batch(self, transform=None):
         """A ``foreachBatch`` function writing each batch (optionally transformed) into the table."""
@@ -79,12 +85,12 @@ class KeyedTable:
         return write
 
     def _current(self, spark: SparkSession, where: Column | None = None) -> DataFrame | None:
-        snapshot = finished_folders(spark, self.path, "snapshot")[-1:]
-        folders = [self._folder("snapshot", n) for n in snapshot]
-        folders += [self._folder("batch", n) for n in finished_folders(spark, self.path, "batch") if not snapshot or n > snapshot[0]]
-        if not folders:
+        snapshot = finished_versions(spark, self.snapshots)[-1:]
+        since = [n for n in finished_versions(spark, self.batches) if not snapshot or n > snapshot[0]]
+        parts = [self._load(spark, path, numbers) for path, numbers in ((self.snapshots, snapshot), (self.batches, since)) if numbers]
+        if not parts:
             return None
-        rows = spark.read.parquet(*folders)
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         if where is not None:
             rows = rows.where(where)
         values = [c for c in rows.columns if c not in self.keys]
@@ -107,8 +113,8 @@ class KeyedTable:
 
     def rows_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         """Every row written by batches before ``batch_id`` (None when there are none)."""
-        folders = [self._folder("batch", n) for n in finished_folders(spark, self.path, "batch") if n < batch_id * _CORRECTIONS]
-        return spark.read.parquet(*folders).drop(BATCH_COLUMN) if folders else None
+        earlier = [n for n in finished_versions(spark, self.batches) if n < batch_id * _CORRECTIONS]
+        return self._load(spark, self.batches, earlier).drop(BATCH_COLUMN) if earlier else None
 
 
 def upsert_by_key(stream: DataFrame, table: KeyedTable, checkpoint: str, output_mode: str = "update",
