@@ -40,26 +40,26 @@ RESULT_SCHEMA = ("doc_id long, held_out boolean, n_tokens long, n_known long, tr
                  "score double")
 
 
-def _pack(rows):
+def _pack(block_words: int):
     """Blocks of documents ``(doc_id, held_out, text)``."""
-    prefix, held, size, number = TaskContext.get().partitionId() << 32, [], 0, 0
-
-    def block():
+    def block(number, held):
         vocabulary, words = np.unique(np.concatenate([h for *_, hashes in held for h in (hashes, [_END])]), return_inverse=True)
         out, lengths = np.array([out for _, out, _ in held]), np.array([len(hashes) + 1 for *_, hashes in held])
-        return (prefix + number, int(lengths.sum()), int(lengths[~out].sum()), [doc_id for doc_id, *_ in held],
-                out.tobytes(), lengths.tobytes(), vocabulary.tobytes(),
-                zlib.compress(words.astype("<u4").tobytes(), 1))
+        return (number, int(lengths.sum()), int(lengths[~out].sum()), [doc_id for doc_id, *_ in held],
+                out.tobytes(), lengths.tobytes(), vocabulary.tobytes(), zlib.compress(words.astype("<u4").tobytes(), 1))
 
-    for doc_id, out, text in rows:
-        hashes = word_hashes(text.lower() if text else None)
-        if held and size + len(hashes) > BLOCK_WORDS:
-            yield block()
-            held, size, number = [], 0, number + 1
-        held.append((doc_id, out, hashes))
-        size += len(hashes) + 1
-    if held:
-        yield block()
+    def run(rows):
+        number, held, size = TaskContext.get().partitionId() << 32, [], 0
+        for doc_id, out, text in rows:
+            hashes = word_hashes(text.lower() if text else None)
+            if held and size + len(hashes) > block_words:
+                yield block(number, held)
+                number, held, size = number + 1, [], 0
+            held.append((doc_id, out, hashes))
+            size += len(hashes) + 1
+        if held:
+            yield block(number, held)
+    return run
 
 
 class _Grams:
@@ -152,7 +152,7 @@ def _score(all_words: int, kinds: int):
     return run
 
 
-def text_log_probabilities(docs: DataFrame, held_out: Column) -> DataFrame:
+def text_log_probabilities(docs: DataFrame, held_out: Column, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Score all texts of ``docs (doc_id, text)`` under a model of those for which ``held_out`` is not true.
 
     Returns one row per input row: ``doc_id``, ``held_out``, ``n_tokens`` (words and
@@ -166,7 +166,7 @@ def text_log_probabilities(docs: DataFrame, held_out: Column) -> DataFrame:
     empty table gives an empty result. Memory is bounded by a block, or the longest text.
     """
     chosen = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), text_bytes())
-    blocks = stored(map_rows(chosen, _pack, BLOCK_SCHEMA, rows_per_batch=1), "text-blocks")
+    blocks = stored(map_rows(chosen, _pack(block_words), BLOCK_SCHEMA, rows_per_batch=1), "text-blocks")
     packed = ["held_out", "lengths", "vocabulary", "words"]
     tokens, learned = blocks.agg(F.sum("n_tokens"), F.sum("n_learned")).first()
     if tokens is None:
