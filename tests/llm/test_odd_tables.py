@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from tickflow.llm.text_rules import quality_rules
 from tickflow.llm.token_counts import token_counts
 from tickflow.llm.toxicity import toxicity_scores, without_toxic_documents
 from tickflow.llm.warc import base32_sha1, capture_digests, read_captures, write_archives
+from tickflow.llm.weak_labels import quality_scores
 
 PAGES = "page_id long, url string, html string"
 DOCS = "doc_id long, text string, source string"
@@ -30,6 +33,15 @@ def test_empty_archive(spark, tmp_path):
     assert read_captures(spark, str(tmp_path / "a")).isEmpty()
 
 
+def test_quality_does_not_depend_on_the_partitions(spark):
+    """The texts are made up of random letters."""
+    chance = random.Random(2)
+    texts = [" ".join("".join(chance.choices("abcdefg .", k=7)) for _ in range(chance.randint(1, 80))) for _ in range(300)]
+    docs = spark.createDataFrame([(k, text, None) for k, text in enumerate(texts)], DOCS)
+    one, other = (quality_scores(docs.repartition(n), sample_rows=100).orderBy("doc_id").collect() for n in (2, 7))
+    assert one == other
+
+
 @pytest.mark.parametrize("operator", [token_counts, quality_rules])
 def test_no_documents(spark, operator):
     assert operator(spark.createDataFrame([], DOCS)).isEmpty()

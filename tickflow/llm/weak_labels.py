@@ -126,12 +126,13 @@ def quality_scores(docs: DataFrame, threshold: float = 0.5, sample_rows: int = 4
     share = min(1.0, 1.2 * sample_rows / count)
 
     def describe(rows):
-        for _, text in rows:
+        for place, text in rows:
             words = word_hashes(text)
-            yield posterior[votes(text or b"", words)], features(text or b"", words).tolist()
+            yield place, posterior[votes(text or b"", words)], features(text or b"", words).tolist()
 
-    chosen = texts.where(F.pmod(order, F.lit(1_000_003)) < int(share * 1_000_003) + 1)
-    sample = map_rows(chosen, describe, "target double, features array<int>").limit(sample_rows).collect()
+    chosen = texts.select(F.pmod(order, F.lit(1_000_003)).alias("place"), "text").where(F.col("place") <= int(share * 1_000_003))
+    sample = (map_rows(chosen, describe, "place long, target double, features array<int>")
+              .orderBy("place", "target", "features").limit(sample_rows).collect())
     weights = (fit_linear_scorer([np.array(r.features) for r in sample], np.array([r.target for r in sample]))
                if sample else np.zeros((1 << FEATURE_BITS) + 1))
     model = docs.sparkSession.sparkContext.broadcast((weights, posterior))
