@@ -35,6 +35,7 @@ LENGTH_POWER = 0.75
 THRESHOLD = 0.7
 FOLDS = {"fold0": (1,), "fold1": (0,), "all": (0, 1)}  # the folds that texts of a fold, and all texts, are scored by
 BROADCAST_LABELS = 1 << 22  # most labels, of 12 bytes each, that are sent to every executor
+BROADCAST_PRINTS = 1 << 20  # most digests of toxic texts, of 32 bytes each, that are sent to every executor
 _HELD_WORDS = 1 << 18  # distinct words counted in memory at once
 _SLOTS = 1 << 26       # bits that tell which words may move the score
 _PAGE = 1 << 15        # bits of one Spark bitmap
@@ -233,4 +234,6 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = THRES
 def without_toxic_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` whose toxicity score is below ``threshold``, with all their columns; null texts stay."""
     toxic = stored(_scored(docs, labels).where(F.col("score") >= threshold).select("print").distinct(), "toxic-texts")
+    if toxic.count() <= BROADCAST_PRINTS:
+        toxic = F.broadcast(toxic)  # or else the join shuffles all texts
     return docs.join(toxic, text_print() == toxic["print"], "left_anti")
