@@ -53,6 +53,8 @@ def test_kpi_tables_agree_however_messages_are_dealt_to_batches(spark, catalog,
         parts.write_batch(catalog.feed().where(f"msg_offset % 3 = {batch} or msg_offset % 5 = 0"), dims, batch)
     expected, found = (stored_kpis.all_kpi_rows(spark, out) for out in (whole, parts))
     assert expected.exceptAll(found).isEmpty() and found.exceptAll(expected).isEmpty()
+    facts, lines = parts.sale_lines(spark), queries.enrich_live_dimensions(spark, folder("sf0.001"))
+    assert sorted(facts.collect()) == sorted(tables.sale_lines_table(lines).collect())
     revenue = found.groupBy("source").agg(F.sum("revenue").alias("r")).where("source in ('brand', 'country')").collect()
     assert {row["r"] for row in revenue} == {whole.lines.read(spark).agg(F.sum("price")).first()[0]}
 

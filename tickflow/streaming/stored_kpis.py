@@ -70,6 +70,10 @@ class StoredKpis:
         rows = self.tables[source].read(spark)
         return rows.select(F.inline("rows")) if source == STORE else rows
 
+    def sale_lines(self, spark: SparkSession) -> DataFrame:
+        """The fact table: the latest line of every brand, ticket and item."""
+        return tables.sale_lines_table(self.lines.read(spark))
+
     def write_batch(self, messages: DataFrame, dims: enrich.Dimensions, batch_id: int) -> None:
         """Enrich the messages of one micro-batch and bring all tables up to date."""
         spark = messages.sparkSession
