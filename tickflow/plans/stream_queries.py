@@ -3,8 +3,8 @@
 Each function reads ``ticket_feed`` as a stream with the declared schema, runs
 the job with an ``availableNow`` trigger (process everything available, then
 stop), and returns the table the job wrote. Outputs and checkpoints go to a
-fresh folder below the session's checkpoint folder. Re-running a job on the
-same checkpoint resumes after the last committed batch.
+fresh folder below the session's checkpoint folder. Functions that take a
+``run_folder`` resume there after the last committed batch.
 
 Append-mode jobs emit a window only once the watermark has passed it. When
 the input ends, the windows still open are exactly the batch aggregate of the
