@@ -257,11 +257,15 @@ def classify_items(classified: DataFrame, dims: Dimensions) -> DataFrame:
             .withColumn("item_reason", item_reason()))
 
 
+def line_id() -> Column:
+    """Ten times the ticket id plus the item's position; null where that leaves 64 bits."""
+    return F.try_add(F.try_multiply(F.col("ticket_id"), F.lit(10)), F.col("item_pos").cast("bigint"))
+
+
 def lines_from_items(items: DataFrame) -> DataFrame:
     """The usable items as sale lines in the fact-table layout."""
     good = items.filter(F.col("item_reason").isNull())
-    line_id = F.try_add(F.try_multiply(F.col("ticket_id"), F.lit(10)), F.col("item_pos").cast("bigint"))
-    return good.withColumn("line_id", line_id).select(*SALE_LINE_COLUMNS)
+    return good.withColumn("line_id", line_id()).select(*SALE_LINE_COLUMNS)
 
 
 def enrich_sale_lines(messages: DataFrame, dims: Dimensions) -> DataFrame:

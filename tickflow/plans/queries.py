@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.operators import baskets, cells, changes, drift, enrich, ingest, kpis, ranking, reports, running, tables
+from tickflow.operators import baskets, cells, changes, drift, enrich, forecast, ingest, kpis, ranking, reports, running, spellings, tables
 from tickflow.plans.catalog import Catalog
-from tickflow.session import materialize
+from tickflow.session import materialize, work_dir
 from tickflow.sources import lookup
+from tickflow.streaming.sinks import KeyedTable
 
 
 def _lines(cat: Catalog, dims: enrich.Dimensions | None = None) -> DataFrame:
@@ -356,3 +357,21 @@ def store_attribute_drift(spark: SparkSession, folder: str) -> DataFrame:
     cat = Catalog(spark, folder)
     at_end = enrich.Dimensions.from_hash(lookup.hash_as_of(cat.lookup_hash(), cat.lookup_updates(), None))
     return drift.store_attribute_drift(cat.messages(), cat.live_dimensions(), at_end)
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected units per day, brand and product group, beside what was sold, for restocking."""
+    return forecast.demand_forecast(materialize(_lines(Catalog(spark, folder)).select(
+        *forecast.GROUP, "sale_ts", "arrival_ts")))
+
+
+def conform_lookup_values(spark: SparkSession, folder: str, run_folder: str | None = None) -> DataFrame:
+    """Lookup values that differ only in case or outer white space, with the sales affected; writes the corrected hash.
+
+    The corrected hash is a table keyed by ``hkey`` and ``field`` in ``run_folder``.
+    """
+    cat = Catalog(spark, folder)
+    odd = materialize(spellings.odd_spellings(cat.lookup_hash()))
+    corrected = KeyedTable(run_folder or work_dir(spark, "conform_lookup_values"), ["hkey", "field"])
+    corrected.write_batch(spellings.conformed_hash(cat.lookup_hash(), odd), 0)
+    return spellings.sales_by_spelling(odd, _lines(cat))

@@ -820,3 +820,75 @@ REFERENCE_SQL.update({
     "live_kpi_tables": LIVE_KPI_TABLES_SQL,
     "store_attribute_drift": STORE_ATTRIBUTE_DRIFT_SQL,
 })
+
+# Every refused item is tried after each edit of its store or product that follows its arrival.
+_RECOVERY_CTES = LIVE_TICKET_CTES.replace("WHERE c.reason IS NULL\n", "WHERE c.status IS NULL\n", 1).replace(
+    "WHERE regexp_full_match(i.price_text", "WHERE i.reason IS NULL AND regexp_full_match(i.price_text", 1) + r"""
+, refused AS (
+  SELECT i.*, CAST(i.price_text AS DECIMAL(18, 2)) AS price,
+    coalesce(i.reason, CASE WHEN coalesce(r.known_fields, 0) = 0 THEN 'unknown_product' ELSE 'incomplete_dimension' END) AS why
+  FROM items i LEFT JOIN product_rows r USING (topic_partition, msg_offset, item_pos)
+  WHERE regexp_full_match(i.price_text, '-?[0-9]+(\.[0-9]+)?') AND TRY_CAST(i.price_text AS DECIMAL(18, 2)) IS NOT NULL
+    AND NOT EXISTS (FROM lines l WHERE (l.topic_partition, l.msg_offset, l.item_pos) = (i.topic_partition, i.msg_offset, i.item_pos))
+), tries AS (
+  SELECT DISTINCT topic_partition, msg_offset, item_pos, store_id, product_id, e.update_ts AS tried_ts
+  FROM refused JOIN edits e ON e.hkey IN (CAST(store_id AS VARCHAR), product_id) AND e.update_ts > arrival_ts
+), found AS (
+  SELECT t.topic_partition, t.msg_offset, t.item_pos, t.tried_ts, v.field, v.value
+  FROM tries t JOIN versions v ON (v.ts IS NULL OR v.ts <= t.tried_ts) AND (
+    (v.hkey = CAST(t.store_id AS VARCHAR) AND v.field IN ('cadena', 'sexo', 'pais', 'region', 'zona'))
+    OR (v.hkey = t.product_id AND v.field IN ('ben', 'color', 'talla', 'nombre', 'modelo', 'clase')))
+  QUALIFY row_number() OVER (PARTITION BY t.topic_partition, t.msg_offset, t.item_pos, t.tried_ts, v.field ORDER BY v.seq DESC) = 1
+), states AS (
+  SELECT topic_partition, msg_offset, item_pos, tried_ts, count(value) AS known,
+""" + ",\n".join(f"    max(value) FILTER (WHERE field = '{field}') AS {column}" for field, column in (
+    ("cadena", "brand"), ("sexo", "section"), ("pais", "country"), ("region", "store_region"), ("zona", "sales_zone"), ("ben", "ben"),
+    ("color", "color"), ("talla", "size_label"), ("nombre", "product_name"), ("modelo", "model"), ("clase", "product_class"))) + r"""
+  FROM found GROUP BY ALL
+), recovered AS (
+  SELECT r.topic_partition, r.msg_offset, r.item_pos, r.why AS reason, s.tried_ts AS recovered_ts, r.arrival_ts, r.ticket_id,
+    r.ticket_id * 10 + r.item_pos AS line_id, r.sale_ts, r.payment_method, r.store_id, s.brand, s.section, s.country,
+    s.store_region, s.sales_zone, r.product_id, r.price, CAST(s.ben AS DECIMAL(18, 2)) AS profit, s.color, s.size_label,
+    s.product_name, s.model, s.product_class
+  FROM refused r JOIN states s USING (topic_partition, msg_offset, item_pos)
+  WHERE s.known = 11 AND regexp_full_match(s.ben, '-?[0-9]+(\.[0-9]+)?')
+  QUALIFY row_number() OVER (PARTITION BY r.topic_partition, r.msg_offset, r.item_pos ORDER BY s.tried_ts) = 1
+)
+"""
+
+REPROCESS_QUARANTINE_SQL = "WITH " + _RECOVERY_CTES + "SELECT * FROM recovered"
+
+SETTLE_DAILY_SALES_SQL = "WITH " + _RECOVERY_CTES + """
+, both_kinds AS (
+  SELECT 'live' AS kind, * FROM lines UNION ALL BY NAME SELECT 'recovered' AS kind, * EXCLUDE (reason, recovered_ts) FROM recovered
+), marked AS (
+  SELECT *, row_number() OVER (PARTITION BY ticket_id, item_pos ORDER BY arrival_ts, topic_partition, msg_offset) = 1 AS counts FROM both_kinds
+)
+SELECT CAST(sale_ts AS DATE) AS day, store_id, count(*) FILTER (WHERE counts) AS sales,
+  CAST(coalesce(sum(price) FILTER (WHERE kind = 'live'), 0) AS DECIMAL(18, 2)) AS live_revenue,
+  CAST(coalesce(sum(price) FILTER (WHERE kind = 'recovered'), 0) AS DECIMAL(18, 2)) AS recovered_revenue,
+  CAST(coalesce(sum(price) FILTER (WHERE NOT counts), 0) AS DECIMAL(18, 2)) AS repeated_revenue,
+  CAST(coalesce(sum(price) FILTER (WHERE counts), 0) AS DECIMAL(18, 2)) AS final_revenue
+FROM marked GROUP BY ALL
+"""
+
+REFERENCE_SQL["reprocess_quarantine"] = REPROCESS_QUARANTINE_SQL
+REFERENCE_SQL["settle_daily_sales"] = SETTLE_DAILY_SALES_SQL
+
+CONFORM_LOOKUP_VALUES_SQL = _with(r"""
+, counted AS (
+  SELECT field, value, count(*) AS keys, lower(regexp_replace(value, '^[\s\x0B\x{85}\p{Z}]+|[\s\x0B\x{85}\p{Z}]+$', '', 'g')) AS plain
+  FROM hash WHERE field IN ('cadena', 'sexo', 'pais', 'region', 'zona', 'color', 'talla', 'modelo', 'clase') GROUP BY field, value
+), spelled AS (
+  SELECT *, first_value(value) OVER (PARTITION BY field, plain ORDER BY keys DESC, value) AS preferred FROM counted
+), carried AS (
+  SELECT price, unnest([{'field': 'cadena', 'value': brand}, {'field': 'sexo', 'value': section}, {'field': 'pais', 'value': country},
+    {'field': 'region', 'value': store_region}, {'field': 'zona', 'value': sales_zone}, {'field': 'color', 'value': color},
+    {'field': 'talla', 'value': size_label}, {'field': 'modelo', 'value': model}, {'field': 'clase', 'value': product_class}], recursive := true)
+  FROM lines
+)
+SELECT s.field, s.value, s.preferred, s.keys, count(c.price) AS lines, CAST(coalesce(sum(c.price), 0) AS DECIMAL(18, 2)) AS revenue
+FROM spelled s LEFT JOIN carried c USING (field, value) WHERE s.value <> s.preferred GROUP BY ALL
+""")
+
+REFERENCE_SQL["conform_lookup_values"] = CONFORM_LOOKUP_VALUES_SQL

@@ -20,13 +20,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.operators import enrich, kpis, ranking, restatement, tables
+from tickflow.operators import enrich, kpis, ranking, recovery, restatement, tables
 from tickflow.plans.catalog import Catalog
 from tickflow.schemas import FEED_SCHEMA, SALE_LINE_COLUMNS
 from tickflow.session import materialize, use_rocksdb_state, work_dir
 from tickflow.sources.feed import distinct_messages, read_feed_stream
 from tickflow.streaming import jobs, sinks, stored_kpis
 from tickflow.streaming.change_store import CompactedLog
+from tickflow.streaming.recovery_store import RecoverableLines
 from tickflow.streaming.sinks import KeyedTable
 
 
@@ -313,3 +314,33 @@ def compact_change_log(spark: SparkSession, folder: str, run_folder: str | None
     """Compact the change log into the cell versions still held; a later run takes in only the changes since."""
     run = _Run(spark, "compact_change_log", run_folder)
     return CompactedLog(run.path("cells")).compact(Catalog(spark, folder).cell_mutations())
+
+
+# ---- rejects that became usable ---------------------------------------------------
+
+def reprocess_quarantine(spark: SparkSession, folder: str, run_folder: str | None = None) -> DataFrame:
+    """Sale lines recovered from the quarantine once edits of the lookup hash had supplied what was missing.
+
+    The feed is enriched as a stream, under the hash as of each message's arrival. Then the
+    rejects are tried again, and those that have become usable move to the fact table.
+    """
+    cat, run = Catalog(spark, folder), _Run(spark, "reprocess_quarantine", run_folder)
+    out, live = RecoverableLines(run.path("tables")), cat.live_dimensions()
+    jobs.await_all(jobs.start_enrichment(_feed(cat), lambda: live, out.lines, out.quarantine, run.checkpoint("enrich")))
+    return out.recover(cat.messages(), live)
+
+
+def settle_daily_sales(spark: SparkSession, folder: str, run_folder: str | None = None) -> DataFrame:
+    """Each store's revenue by day: counted live, recovered from the quarantine, and less what resent tickets counted again.
+
+    The figures are kept in a table of which a later run writes only the rows that changed.
+    """
+    cat, run = Catalog(spark, folder), _Run(spark, "settle_daily_sales", run_folder)
+    live = cat.live_dimensions()
+    items = materialize(recovery.items_at_arrival(cat.messages(), live))
+    settled = materialize(recovery.daily_settlement(recovery.lines_at_arrival(items), recovery.recovered_lines(items, live)))
+    table = KeyedTable(run.path("settled"), ["day", "store_id"])
+    changed = settled.exceptAll(table.read(spark, settled.schema).select(settled.columns))
+    if not changed.isEmpty():
+        table.correct(changed)
+    return table.read(spark, settled.schema).select(settled.columns)
