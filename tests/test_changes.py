@@ -11,6 +11,8 @@ import pytest
 
 from table_folders import folder
 from tickflow.operators import cells, changes
+from tickflow.plans import stream_queries
+from tickflow.plans.catalog import Catalog
 from tickflow.schemas import CELL_MUTATIONS_SCHEMA
 from tickflow.streaming.change_store import CompactedLog
 
@@ -230,3 +232,29 @@ def test_compacting_in_parts_equals_the_whole_log(spark, tmp_path):
     assert sorted(parts.collect()) == sorted(whole.collect())
     assert store.covers(spark) == 399
     assert sorted(whole.where("is_current").drop("is_current").collect()) == sorted(changes.apply_changes(log).collect())
+
+
+def test_a_hot_cell_of_all_kinds_of_changes(spark):
+    """20,000 made-up changes of one cell: appends to a growing text, and versions that are put and deleted."""
+    kinds = "CASE WHEN id % 10 < 6 THEN 'append' WHEN id % 10 < 8 THEN 'put' WHEN id % 100 = 99 THEN 'delete_column' ELSE 'delete_version' END"
+    log = spark.range(20_000).selectExpr(
+        "id AS seq", "'r' AS row_key", "'f' AS family", "'q' AS qualifier", f"{kinds} AS op",
+        f"CASE WHEN {kinds} IN ('append', 'put') THEN cast(id AS string) END AS value", "cast(NULL AS long) AS amount",
+        f"CASE WHEN {kinds} = 'delete_column' THEN id DIV 2 WHEN {kinds} = 'put' THEN id - 50 + id % 7 END AS version").where("version is null or version >= 0")
+    got = changes.apply_changes(log).first()
+    assert (got["version"], got["value"]) == brute_force([tuple(r) for r in log.collect()])[("r", "f", "q")]
+
+
+def test_counters_may_leave_64_bits(spark):
+    log = spark.createDataFrame([(1, "r", "f", "q", "put", str(2**63 - 1), None, None), (2, "r", "f", "q", "increment", None, 1, None)],
+                                CELL_MUTATIONS_SCHEMA)
+    assert changes.apply_changes(log).first()["value"] == str(2**63)
+
+
+def test_cells_are_stored_beside_the_changes_that_were_refused(spark, tmp_path):
+    path = folder("odd")
+    stored = stream_queries.apply_changes(spark, path, str(tmp_path))
+    log = Catalog(spark, path).cell_mutations()
+    assert sorted(stored.collect()) == sorted(changes.apply_changes(log).collect())
+    refused = spark.read.parquet(str(tmp_path / "quarantine" / "batches")).select("seq", "reason")
+    assert sorted(refused.collect()) == sorted(changes.invalid_changes(log).collect())

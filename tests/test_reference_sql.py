@@ -19,6 +19,8 @@ QUERY_FUNCTIONS["stream_color_units_running"] = stream_queries.stream_color_unit
 QUERY_FUNCTIONS["enrich_live_dimensions"] = queries.enrich_live_dimensions
 QUERY_FUNCTIONS["live_kpi_tables"] = stream_queries.live_kpi_tables
 QUERY_FUNCTIONS["restate_late_hours"] = stream_queries.restate_late_hours
+QUERY_FUNCTIONS["enrich_sale_lines"] = stream_queries.enrich_sale_lines
+QUERY_FUNCTIONS["rejected_records"] = stream_queries.rejected_records
 QUERY_FUNCTIONS["reprocess_quarantine"] = stream_queries.reprocess_quarantine
 QUERY_FUNCTIONS["settle_daily_sales"] = stream_queries.settle_daily_sales
 

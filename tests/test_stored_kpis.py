@@ -25,7 +25,7 @@ def test_keyed_table_reads_snapshot_and_later_batches_only(spark, tmp_path, monk
         table.write_batch(_rows(spark, ("a", batch), (f"b{batch}", batch)), batch)
     current = table.read(spark)
     assert dict(current.collect()) == {"a": 4, "b0": 0, "b1": 1, "b2": 2, "b3": 3, "b4": 4}
-    opened = {(file.split("/")[-3], int(file.split("/")[-2].removeprefix("version="))) for file in current.inputFiles()}
+    opened = {(file.split("/")[-3], int(file.split("/")[-2].removeprefix("table_version="))) for file in current.inputFiles()}
     assert opened == {("snapshots", 2000), ("batches", 3000), ("batches", 4000)}
 
 
@@ -63,7 +63,7 @@ def test_a_run_goes_on_in_its_folder(spark, tmp_path):
     first = stream_queries.brand_sales_table(spark, folder("sf0.001"), str(tmp_path / "run")).collect()
     again = stream_queries.brand_sales_table(spark, folder("sf0.001"), str(tmp_path / "run"))
     assert sorted(first) == sorted(again.collect())
-    batches = [name for name in os.listdir(tmp_path / "run" / "tables" / "brand" / "batches") if name.startswith("version=")]
+    batches = [name for name in os.listdir(tmp_path / "run" / "tables" / "brand" / "batches") if name.startswith("table_version=")]
     assert len(batches) == 1
 
 
@@ -83,4 +83,4 @@ def test_restating_twice_changes_nothing(spark, tmp_path):
     table = sinks.KeyedTable(str(tmp_path / "run" / "brand"), ["hour", "brand"])
     right = queries.brand_sales_table(spark, folder("sf0.001"))
     assert right.join(table.read(spark), ["hour", "brand", "revenue"], "left_anti").isEmpty()
-    assert len([name for name in os.listdir(table.batches) if name.startswith("version=")]) == 2
+    assert len([name for name in os.listdir(table.batches) if name.startswith("table_version=")]) == 2

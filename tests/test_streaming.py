@@ -136,56 +136,52 @@ def test_resent_tickets_processed_once(spark, replay):
     assert kept.exceptAll(first).count() == 0 and first.exceptAll(kept).count() == 0
 
 
-def test_application_tables_equal_batch(spark):
+def test_application_tables_equal_batch(spark, tmp_path):
     from tickflow.plans import queries as q
-    from tickflow.session import use_rocksdb_state
+    from tickflow.plans import stream_queries
+    from tickflow.streaming import stored_kpis
 
     path = folder("sf0.001")
-    cat = Catalog(spark, path)
-    use_rocksdb_state(spark)
-    root = tempfile.mkdtemp(prefix="tickflow-app-")
-    out = jobs.TicketControlTables(os.path.join(root, "tables"))
-    started = jobs.start_ticket_control_job(spark, lambda: read_feed_stream(spark, cat.path("ticket_feed")),
-                                            cat.lookup_hash(), cat.dimensions, out, os.path.join(root, "ck"))
-    jobs.await_all(*started)
-    dims = cat.dimensions()
+    brand = stream_queries.ticket_control_job(spark, path, str(tmp_path))
+    out = stored_kpis.StoredKpis(str(tmp_path / "tables"))
     pairs = [
-        (out.store_sales_table(spark, dims.stores), q.store_sales_table(spark, path)),
-        (out.product_units_table(spark), q.product_units_table(spark, path)),
-        (out.color_units_table(spark), q.color_units_table(spark, path)),
-        (out.brand_sales.read(spark), q.brand_sales_table(spark, path)),
-        (out.country_sales.read(spark), q.country_sales_table(spark, path)),
-        (out.sale_lines.read(spark), q.sale_lines_table(spark, path)),
+        (brand, q.brand_sales_table(spark, path)),
+        (out.read(spark, stored_kpis.STORE), q.store_sales_table(spark, path)),
+        (out.read(spark, stored_kpis.PRODUCT), q.product_units_table(spark, path)),
+        (out.read(spark, stored_kpis.COLOR), q.color_units_table(spark, path)),
+        (out.read(spark, stored_kpis.COUNTRY), q.country_sales_table(spark, path)),
+        (out.sale_lines(spark), q.sale_lines_table(spark, path)),
+        (out.quarantine.read(spark), q.rejected_records(spark, path)),
     ]
     for streamed, batch in pairs:
         streamed = streamed.select(*batch.columns)
-        assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+        assert streamed.exceptAll(batch).isEmpty() and batch.exceptAll(streamed).isEmpty()
 
 
-def test_closed_windows_emitted_once_across_batches(spark, replay):
+def test_closed_windows_are_emitted_once_though_a_partition_lags(spark):
+    """The feed in four files, with one partition three hours (half its length) behind; the job restarts after two files."""
     from tickflow.operators import ranking
+    from tickflow.streaming.closed_windows import ClosedWindows, start_closed_windows
 
-    cat, parts = replay
+    cat = Catalog(spark, folder("sf0.001"))
     dims = cat.dimensions()
-    source = _stage(parts, SLICES)
-    work = tempfile.mkdtemp(prefix="tickflow-job-")
-    pane_table = KeyedTable(os.path.join(work, "panes"), ["color", "pane_start"])
-    top = KeyedTable(os.path.join(work, "top"), ["window_start", "rank"])
-    lines = jobs.line_stream(read_feed_stream(spark, source, max_files_per_trigger=1), dims)
-    panes = jobs.pane_stream(lines.withWatermark("arrival_ts", jobs.ARRIVAL_LATENESS), ["color"], [kpis.UNITS],
-                             time_col="arrival_ts")
-    jobs.await_all(jobs.start_closed_windows(panes, pane_table, top, ["color"], [kpis.UNITS], jobs.rank_colors,
-                                             os.path.join(work, "ck")))
-    raw = spark.read.parquet(top.path)
-    assert raw.groupBy("window_start", "rank").count().filter(F.col("count") > 1).count() == 0
-    batch_units = kpis.sliding_kpi(enrich.enrich_sale_lines(cat.messages(), dims), ["color"], [kpis.UNITS],
-                                   time_col="arrival_ts")
-    expected = ranking.top_colors(batch_units)
-    last = raw.agg(F.max("window_end")).first()[0]
-    assert last is not None
-    emitted = top.read(spark).select(*expected.columns)
-    closed = expected.filter(F.col("window_end") <= F.lit(last))
-    assert emitted.exceptAll(closed).count() == 0 and closed.exceptAll(emitted).count() == 0
+    begin = dt.datetime(2026, 3, 4, 6, tzinfo=dt.timezone.utc)
+    feed = cat.feed().where(F.col("arrival_ts").between(begin, begin + dt.timedelta(hours=6)))
+    partitions = {row[0] for row in feed.select("topic_partition").distinct().collect()}
+    read_at = F.unix_seconds("arrival_ts") - int(begin.timestamp()) + F.when(F.col("topic_partition") == min(partitions), 10800).otherwise(0)
+    source, work = tempfile.mkdtemp(prefix="tickflow-feed-"), tempfile.mkdtemp(prefix="tickflow-job-")
+    out = ClosedWindows(work + "/colors", ["color"], [kpis.UNITS], ranking.top_colors, ["window_start", "rank"], partitions)
+
+    for part in range(4):
+        feed.where(F.floor(read_at / 8200) == part).coalesce(1).write.mode("append").parquet(source)
+        if part % 2:
+            jobs.await_all(start_closed_windows(read_feed_stream(spark, source, max_files_per_trigger=1), lambda: dims, out, work + "/ck"))
+    expected = ranking.top_colors(kpis.sliding_kpi(enrich.enrich_sale_lines(feed.distinct(), dims), ["color"], [kpis.UNITS], time_col="arrival_ts"))
+    emitted = spark.read.parquet(out.closed.batches)
+    assert emitted.select("batch").distinct().count() > 1
+    assert emitted.groupBy("window_start").agg(F.countDistinct("batch").alias("n")).where("n > 1").isEmpty()
+    streamed = emitted.select(expected.columns).unionByName(out.still_open(spark))
+    assert streamed.exceptAll(expected).isEmpty() and expected.exceptAll(streamed).isEmpty()
 
 
 def test_lagging_partition_and_rejected_future_ticket_lose_nothing(spark):

@@ -229,9 +229,11 @@ def _scoped_deletes(cell_level: DataFrame, deletes: DataFrame, scope: list[str])
                        F.lit(None).cast("bigint").alias("amount"), F.col("_bound").alias("version"))
 
 
-def fold_changes(changes: DataFrame, scoped_deletes: bool = True) -> DataFrame:
+def fold_changes(changes: DataFrame, scoped_deletes: bool = True, only_current: bool = False) -> DataFrame:
     """Every ``version`` that a cell holds after folding its changes in seq order, with its ``value`` and ``is_current``.
 
+    With ``only_current``, only the highest version of each cell is written out.
+
     Row and family deletes reach a cell as bounded column deletes right after
     one of its own changes (:func:`_scoped_deletes`), so the fold input stays
     close to the size of the log. A delete that bounds every version empties
@@ -256,16 +258,13 @@ def fold_changes(changes: DataFrame, scoped_deletes: bool = True) -> DataFrame:
     tail = (cells.withColumn("_clear", last_clear)
             .filter(F.col("_clear").isNull() | (F.col("seq") > F.col("_clear"))).drop("_clear"))
     ordered = tail.sortWithinPartitions(*CELL, "seq", "_after").drop("_after")
-    return ordered.mapInArrow(cellfold.fold_sorted_cells, cellfold.FOLD_SCHEMA)
-
-
-def _current(held: DataFrame) -> DataFrame:
-    return held.where("is_current").drop("is_current")
+    fold = cellfold.fold_current if only_current else cellfold.fold_sorted_cells
+    return ordered.select(*FOLD_INPUT).mapInArrow(fold, cellfold.FOLD_SCHEMA)
 
 
 def apply_changes(log: DataFrame) -> DataFrame:
     """Every cell's current value and version after the whole mixed log."""
-    return _current(fold_changes(valid_changes(log)))
+    return fold_changes(valid_changes(log), only_current=True).drop("is_current")
 
 
 def held_versions(log: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
@@ -283,4 +282,4 @@ def held_versions(log: DataFrame, earlier: DataFrame | None = None) -> DataFrame
 
 def changes_delete_version(log: DataFrame) -> DataFrame:
     """Current values after puts and single-version deletes (older versions resurface)."""
-    return _current(fold_changes(valid_changes(log, [PUT, DELETE_VERSION]), scoped_deletes=False))
+    return fold_changes(valid_changes(log, [PUT, DELETE_VERSION]), scoped_deletes=False, only_current=True).drop("is_current")

@@ -14,18 +14,17 @@ was ever late), so those are added as the final emission.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.operators import enrich, kpis, ranking, recovery, restatement, tables
+from tickflow.operators import changes, enrich, kpis, ranking, recovery, restatement, tables
 from tickflow.plans.catalog import Catalog
 from tickflow.schemas import FEED_SCHEMA, SALE_LINE_COLUMNS
 from tickflow.session import materialize, use_rocksdb_state, work_dir
 from tickflow.sources.feed import distinct_messages, read_feed_stream
-from tickflow.streaming import jobs, sinks, stored_kpis
+from tickflow.streaming import closed_windows, jobs, sinks, stored_kpis
 from tickflow.streaming.change_store import CompactedLog
 from tickflow.streaming.recovery_store import RecoverableLines
 from tickflow.streaming.sinks import KeyedTable
@@ -76,10 +75,10 @@ def ingest_ticket_feed(spark: SparkSession, folder: str) -> DataFrame:
 def sale_lines_table(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table kept by the streaming enrichment: latest arrival per (brand, ticket, position)."""
     cat, run = Catalog(spark, folder), _Run(spark, "sale_lines_table")
-    out = jobs.TicketControlTables(run.root)
-    jobs.await_all(jobs.start_enrichment(_feed(cat), cat.dimensions, out.sale_lines, out.quarantine,
-                                         run.checkpoint("facts")))
-    return out.sale_lines.read(spark).select(*tables.SALE_LINES_TABLE_COLUMNS)
+    lines = KeyedTable(run.path("sale_lines"), ["brand", "ticket_id", "item_pos"], ["arrival_ts", "topic_partition", "msg_offset"])
+    quarantine = KeyedTable(run.path("quarantine"), ["topic_partition", "msg_offset", "item_pos"])
+    jobs.await_all(jobs.start_enrichment(_feed(cat), cat.dimensions, lines, quarantine, run.checkpoint("facts")))
+    return lines.read(spark).select(*tables.SALE_LINES_TABLE_COLUMNS)
 
 
 def enrich_live_dimensions(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,35 +148,18 @@ def stream_color_units_running(spark: SparkSession, folder: str) -> DataFrame:
     return table.read(spark).select("color", "units", "last_sale_ts")
 
 
-def stream_top_colors(spark: SparkSession, folder: str) -> DataFrame:
+def stream_top_colors(spark: SparkSession, folder: str, run_folder: str | None = None) -> DataFrame:
     """Top five colors per sliding hour on arrival time, each window emitted once after it closes.
 
-    The stream keeps 30-second panes per color as state; a window is ranked
-    and emitted once all its panes have closed.
+    The slowest partition closes the windows. Those still open when the feed ends are added as they stand.
     """
-    cat, run = Catalog(spark, folder), _Run(spark, "stream_top_colors")
+    cat, run = Catalog(spark, folder), _Run(spark, "stream_top_colors", run_folder)
     dims = cat.dimensions()
-    measures = [kpis.UNITS]
-    lines = jobs.line_stream(_feed(cat), dims).withWatermark("arrival_ts", jobs.ARRIVAL_LATENESS)
-    panes = jobs.pane_stream(lines, ["color"], measures, time_col="arrival_ts")
-    pane_table = KeyedTable(run.path("color_panes"), ["color", "pane_start"])
-    top = KeyedTable(run.path("top"), ["window_start", "rank"])
-    query = jobs.start_closed_windows(panes, pane_table, top, ["color"], measures, jobs.rank_colors,
-                                      run.checkpoint("top"))
-    jobs.await_all(query)
-    batch_units = kpis.sliding_kpi(_batch_lines(cat, dims), ["color"], measures, time_col="arrival_ts")
-    still_open = ranking.top_colors(_after(batch_units, _last_closed(pane_table, spark)))
-    emitted = top.read(spark, still_open.schema)
-    return emitted.select(*still_open.columns).unionByName(still_open)
-
-
-def _last_closed(pane_table: KeyedTable, spark: SparkSession):
-    """End of the last pane a closed-window stream stored (None before any)."""
-    rows = pane_table.rows_before(spark, 1 << 62)
-    if rows is None:
-        return None
-    end = rows.agg(F.max("pane_start").alias("p")).first()["p"]
-    return None if end is None else end + dt.timedelta(seconds=kpis.SLIDE)
+    partitions = {row[0] for row in cat.feed().select("topic_partition").distinct().collect()}
+    out = closed_windows.ClosedWindows(run.path("colors"), ["color"], [kpis.UNITS], ranking.top_colors, ["window_start", "rank"], partitions)
+    jobs.await_all(closed_windows.start_closed_windows(_feed(cat), lambda: dims, out, run.checkpoint("colors")))
+    still_open = out.still_open(spark)
+    return out.closed.read(spark, still_open.schema).select(still_open.columns).unionByName(still_open)
 
 
 def stream_dedup_tickets(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,14 +185,13 @@ def upsert_by_key(spark: SparkSession, folder: str) -> DataFrame:
     return tables.store_table_from_panes(table.read(spark), dims.stores)
 
 
-def ticket_control_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the whole application over the feed and return its flagship table (hourly brand revenue)."""
-    cat, run = Catalog(spark, folder), _Run(spark, "ticket_control_job")
-    out = jobs.TicketControlTables(run.path("tables"))
-    queries = jobs.start_ticket_control_job(spark, lambda: _feed(cat), cat.lookup_hash(), cat.dimensions, out,
-                                            run.checkpoint("app"))
-    jobs.await_all(*queries)
-    return out.brand_sales.read(spark).select("hour", "brand", "last_sale_ts", "revenue")
+def ticket_control_job(spark: SparkSession, folder: str, run_folder: str | None = None) -> DataFrame:
+    """Run the whole application over the feed and return its flagship table (hourly brand revenue).
+
+    One stage parses and enriches each message once, and keeps the fact table, the quarantine and all five KPI tables.
+    """
+    out = _stored_kpis(spark, folder, "ticket_control_job", stored_kpis.SOURCES, run_folder)
+    return out.read(spark, stored_kpis.BRAND)
 
 
 def kpi_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -344,3 +325,31 @@ def settle_daily_sales(spark: SparkSession, folder: str, run_folder: str | None
     if not changed.isEmpty():
         table.correct(changed)
     return table.read(spark, settled.schema).select(settled.columns)
+
+
+# ---- results of one pass, stored together with what it refused ----------------------
+
+def _enriched_feed(spark: SparkSession, folder: str, name: str, run_folder: str | None) -> stored_kpis.StoredKpis:
+    cat, run = Catalog(spark, folder), _Run(spark, name, run_folder)
+    out = stored_kpis.StoredKpis(run.path("tables"), ())
+    out.write_batch(cat.feed(), cat.dimensions(), 0)
+    return out
+
+
+def enrich_sale_lines(spark: SparkSession, folder: str, run_folder: str | None = None) -> DataFrame:
+    """All enriched sale lines; messages and items that cannot be used go to the quarantine table beside them."""
+    return _enriched_feed(spark, folder, "enrich_sale_lines", run_folder).lines.batch(spark, 0).select(*SALE_LINE_COLUMNS)
+
+
+def rejected_records(spark: SparkSession, folder: str, run_folder: str | None = None) -> DataFrame:
+    """The quarantine table that enriching the feed leaves, with a reason for each message and item."""
+    return _enriched_feed(spark, folder, "rejected_records", run_folder).quarantine.batch(spark, 0)
+
+
+def apply_changes(spark: SparkSession, folder: str, run_folder: str | None = None) -> DataFrame:
+    """Every cell's current value after the whole change log, as a stored table; invalid changes go to a quarantine table."""
+    run, log = _Run(spark, "apply_changes", run_folder), Catalog(spark, folder).cell_mutations()
+    KeyedTable(run.path("quarantine"), ["seq"]).write_batch(changes.invalid_changes(log), 0)
+    cells = KeyedTable(run.path("cells"), changes.CELL)
+    cells.write_batch(changes.apply_changes(log), 0)
+    return cells.batch(spark, 0)

@@ -21,7 +21,7 @@ _CORRECTIONS = 1000  # places for corrections after each batch
 
 
 def version_folder(path: str, number: int) -> str:
-    return os.path.join(path, f"version={number:019d}")
+    return os.path.join(path, f"table_version={number:019d}")
 
 
 def finished_versions(spark: SparkSession, path: str) -> list[int]:
@@ -31,8 +31,8 @@ def finished_versions(spark: SparkSession, path: str) -> list[int]:
     if not storage.exists(new_path(path)):
         return []
     folders = [status.getPath() for status in storage.listStatus(new_path(path))]
-    return sorted(int(folder.getName().removeprefix("version=")) for folder in folders
-                  if folder.getName().startswith("version=") and storage.exists(new_path(folder, "_SUCCESS")))
+    return sorted(int(folder.getName().removeprefix("table_version=")) for folder in folders
+                  if folder.getName().startswith("table_version=") and storage.exists(new_path(folder, "_SUCCESS")))
 
 
 class KeyedTable:
@@ -56,7 +56,7 @@ class KeyedTable:
 
     def _load(self, spark: SparkSession, path: str, numbers: list[int]) -> DataFrame:
         folders = [version_folder(path, number) for number in numbers]
-        return spark.read.option("basePath", path).parquet(*folders).drop("version")
+        return spark.read.option("basePath", path).parquet(*folders).drop("table_version")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Write one micro-batch; writing the same batch again replaces it."""
@@ -111,11 +111,6 @@ class KeyedTable:
             raise ValueError(f"nothing has been written to the table at {self.path}")
         return spark.createDataFrame([], empty_schema)
 
-    def rows_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        """Every row written by batches before ``batch_id`` (None when there are none)."""
-        earlier = [n for n in finished_versions(spark, self.batches) if n < batch_id * _CORRECTIONS]
-        return self._load(spark, self.batches, earlier).drop(BATCH_COLUMN) if earlier else None
-
 
 def upsert_by_key(stream: DataFrame, table: KeyedTable, checkpoint: str, output_mode: str = "update",
                   trigger: dict | None = None, transform=None):
