@@ -9,7 +9,7 @@ No message is dropped for arriving late: a partition may lag behind the others
 by hours after an outage. Tables keyed by message position need no removal of
 redeliveries, since a copy overwrites itself; aggregates drop them by position,
 remembering every position in the state store. Queries that emit closed windows
-set a watermark on the enriched lines, so that rejected tickets never move it.
+of sale time set a watermark on the enriched lines, so that rejected tickets never move it.
 """
 
 from __future__ import annotations
