@@ -131,6 +131,11 @@ def test_running_count_matches_plain_window_across_buckets(spark):
     assert ours.exceptAll(plain.select(*ours.columns)).count() == 0
 
 
+def test_running_counts_of_many_keys_are_merged_not_broadcast(lines):
+    plan = running.product_units_running(lines)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_top_colors_ties_by_name(lines):
     def first_window(part):
         top = ranking.top_colors(kpis.color_units_sliding(part))

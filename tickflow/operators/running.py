@@ -7,7 +7,8 @@ whatever the cluster size. Instead the order is cut into consecutive buckets:
 1. a running aggregate inside each (key, bucket), partitioned by both;
 2. per (key, bucket) totals, pre-aggregated before their shuffle, and a
    running aggregate of earlier buckets per key over that small table (the carry);
-3. the carry joined back on (key, bucket) and combined.
+3. the carry joined back on (key, bucket) and combined. With many keys it is nearly
+   as long as the rows themselves, so it is merged in and never broadcast.
 
 The bucket must be monotone in the order, e.g. the sale time cut into
 minutes when the order starts with the sale time, or a sequence number
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.timefmt import MICROS
+from tickflow.session import materialize
 
 LINE_ORDER = ["sale_ts", "ticket_id", "item_pos", "topic_partition", "msg_offset"]
 DEFAULT_BUCKET_SECONDS = 60
@@ -48,7 +50,7 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[Column], bucke
     bucket_order = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
     earlier = Window.partitionBy(*keys).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*part, agg("_total").over(earlier).alias("_carry"))
-    joined = local.join(carry, part, "left")
+    joined = local.join(carry.hint("merge"), part, "left")
     if how == "sum":
         combined = F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0))
     else:
@@ -58,18 +60,22 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[Column], bucke
 
 def running_count(df: DataFrame, keys: list[str], order: list[str], bucket: Column,
                   name: str = "units_so_far") -> DataFrame:
-    """Add ``name``: rows of the same key at or before each row in ``order``."""
-    out = running_aggregate(df, keys, [F.col(c) for c in order], bucket, F.lit(1).cast("bigint"), "sum", name)
+    """Add ``name``: rows of the same key at or before each row in ``order``.
+
+    The rows are stored first, since they are read twice.
+    """
+    out = running_aggregate(materialize(df), keys, [F.col(c) for c in order], bucket, F.lit(1).cast("bigint"), "sum", name)
     return out.withColumn(name, F.col(name).cast("bigint"))
 
 
 def color_units_running(lines: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    out = running_count(lines, ["color"], LINE_ORDER, time_bucket(F.col("sale_ts"), bucket_seconds))
+    out = running_count(lines.select(*LINE_ORDER, "color"), ["color"], LINE_ORDER, time_bucket(F.col("sale_ts"), bucket_seconds))
     return out.select("topic_partition", "msg_offset", "item_pos", "sale_ts", "color", "units_so_far")
 
 
 def product_units_running(lines: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    out = running_count(lines, ["brand", "model", "product_class"], LINE_ORDER,
+    keys = ["brand", "model", "product_class"]
+    out = running_count(lines.select(*LINE_ORDER, *keys), keys, LINE_ORDER,
                         time_bucket(F.col("sale_ts"), bucket_seconds))
     return out.select("topic_partition", "msg_offset", "item_pos", "sale_ts", "brand", "model",
                       "product_class", "units_so_far")
