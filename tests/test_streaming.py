@@ -15,7 +15,7 @@ from tickflow.operators import enrich, kpis
 from tickflow.plans.catalog import Catalog
 from tickflow.schemas import FEED_SCHEMA, LOOKUP_HASH_SCHEMA
 from tickflow.sources.feed import read_feed_stream
-from tickflow.streaming import jobs
+from tickflow.streaming import jobs, resends
 from tickflow.streaming.sinks import KeyedTable, upsert_by_key
 
 SLICES = 4
@@ -136,6 +136,42 @@ def test_resent_tickets_processed_once(spark, replay):
     assert kept.exceptAll(first).count() == 0 and first.exceptAll(kept).count() == 0
 
 
+def test_tickets_of_one_group_are_remembered_apart():
+    """Made-up messages: ticket 1 is resent at once and in the next batch, ticket 2 after both have been forgotten."""
+    class State:
+        exists = hasTimedOut = False
+        watermark = 0
+
+        def getCurrentWatermarkMs(self):
+            return self.watermark
+
+        def update(self, value):
+            self.get, self.exists = value, True
+
+        def setTimeoutTimestamp(self, ms):
+            assert ms > self.watermark
+            self.timeout = ms
+
+        def remove(self):
+            self.exists = False
+
+    def first(*messages):
+        rows = pd.DataFrame(messages, columns=["ticket_id", "msg_offset", "arrival_ts"])
+        rows["arrival_ts"] = pd.to_datetime(rows["arrival_ts"], unit="s")
+        rows = rows.reindex(columns=resends.MESSAGE_SCHEMA.names).assign(topic_partition=0)
+        out = resends.first_message_per_ticket((7,), iter([rows.iloc[:1], rows.iloc[1:]]), state)
+        return [(t, o) for part in out for t, o in zip(part["ticket_id"], part["msg_offset"])]
+
+    state = State()
+    assert sorted(first((1, 11, 1060), (1, 10, 1000), (2, 12, 1100))) == [(1, 10), (2, 12)]
+    assert state.timeout == 1_600_000
+    assert first((1, 13, 1200), (3, 14, 1300)) == [(3, 14)]
+    state.watermark, state.hasTimedOut = 1_750_000, True
+    assert list(resends.first_message_per_ticket((7,), iter([]), state)) == []
+    state.hasTimedOut = False
+    assert first((2, 15, 1800), (3, 16, 1800)) == [(2, 15)]
+
+
 def test_application_tables_equal_batch(spark, tmp_path):
     from tickflow.plans import queries as q
     from tickflow.plans import stream_queries

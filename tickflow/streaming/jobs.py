@@ -29,6 +29,7 @@ from tickflow.streaming.sinks import KeyedTable
 
 # How long ticket ids are remembered, by arrival time, to recognise resends.
 RESEND_MEMORY = "2 days"
+TICKET_GROUPS = 1024
 # Lateness allowance of sale-time windows.
 SALE_TIME_LATENESS = "10 minutes"
 
@@ -168,11 +169,13 @@ def first_ticket_messages(feed: DataFrame) -> DataFrame:
 
     Per ticket id, a state function keeps the earliest-arriving message of
     each batch unless the ticket is already remembered; state expires with the
-    arrival-time watermark, so it stays bounded.
+    arrival-time watermark, so it stays bounded. Tickets share their state in
+    ``TICKET_GROUPS`` groups by hash.
     """
     parsed = parse_tickets(distinct_message_stream(feed).withWatermark("arrival_ts", RESEND_MEMORY))
     accepted = accepted_tickets(parsed).select(*resends.MESSAGE_SCHEMA.names)
-    return accepted.groupBy("ticket_id").applyInPandasWithState(
+    grouped = accepted.withColumn("ticket_group", F.pmod(F.xxhash64("ticket_id"), F.lit(TICKET_GROUPS)))
+    return grouped.groupBy("ticket_group").applyInPandasWithState(
         resends.first_message_per_ticket, resends.MESSAGE_SCHEMA, resends.STATE_SCHEMA, "append",
         GroupStateTimeout.EventTimeTimeout)
 
