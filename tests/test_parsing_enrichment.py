@@ -172,6 +172,13 @@ def test_plans_parse_a_message_once(feed, dims):
         assert plan.lower().count("parsejson") + plan.lower().count("parse_json") == 1
 
 
+def test_filters_do_not_repeat_the_field_checks(feed):
+    parsed = ingest.parse_tickets(distinct_messages(feed))
+    checks = [df._jdf.queryExecution().optimizedPlan().toString().count("schemaOfVariant")
+              for df in (parsed, ingest.accepted_tickets(parsed))]
+    assert checks[0] == checks[1] > 0
+
+
 def test_payment_method_mix(feed, dims):
     """Accepted tickets without lines count as tickets; " vale" is a method of its own."""
     messages = distinct_messages(feed)

@@ -13,8 +13,8 @@ The status of a message is the first failing check: ``malformed_json`` (null,
 empty or not a JSON object), ``missing_field`` (a field absent or JSON null),
 ``bad_field`` (a field of the wrong kind). Other fields are ignored.
 
-The parse stands below a generator, which filters do not pass, so every plan
-parses a message once.
+The fields leave the parse through a generator, which filters do not pass, so
+every plan parses a message and checks its fields once.
 """
 
 from __future__ import annotations
@@ -58,8 +58,7 @@ def parse_ticket_frame(messages: DataFrame, value: str = "value") -> DataFrame:
     # exactly one value. A text that closes the array itself can't end it with the digest of the whole text.
     digest = F.md5(value)
     doc = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit(',"'), digest, F.lit('"]')))
-    # A generator keeps later filters from being merged into the parse, which would repeat it.
-    staged = messages.select("*", F.explode(F.array(doc)).alias("_doc"))
+    staged = messages.select("*", doc.alias("_doc"))
     staged = staged.withColumn("_is_object", F.coalesce(
         F.col(value).rlike(r"^\s*\{") & (F.try_variant_get("_doc", "$[1]", "string") == digest)
         & (F.size(F.try_variant_get("_doc", "$", "array<variant>")) == 2), F.lit(False)))
@@ -95,8 +94,7 @@ def parse_ticket_frame(messages: DataFrame, value: str = "value") -> DataFrame:
     def keep(c: Column) -> Column:
         return F.when(F.col("_is_object"), c)
 
-    out = staged.select(
-        *messages.columns,
+    fields = F.struct(
         keep(F.col("_tid")).alias("ticket_id"),
         keep(F.col("_sid")).alias("store_id"),
         keep(F.when(fecha_ok, F.timestamp_seconds(F.col("_fecha")))).alias("sale_ts"),
@@ -104,4 +102,5 @@ def parse_ticket_frame(messages: DataFrame, value: str = "value") -> DataFrame:
         keep(F.col("_items.text")).alias("items"),
         keep(F.col("_items.quoted")).alias("items_quoted"),
         status.alias("status"))
-    return out
+    # A generator keeps later filters from being merged into the steps above, which would repeat them.
+    return staged.select(*messages.columns, F.inline(F.array(fields)))
