@@ -187,3 +187,10 @@ def test_sliding_plans_agree_on_dense_and_sparse_keys(spark):
                                                        measures[:3]), ["color"], 120, 30) == "range"
     by_arrival = [kpis.sliding_kpi(df, ["color"], [measures[3]], time_col="sale_ts", plan=p) for p in ("expand", "range")]
     assert by_arrival[0].exceptAll(by_arrival[1]).count() == 0
+
+
+def test_windows_of_sparse_keys_are_combined_only_where_they_change(spark):
+    sale = dt.datetime(2026, 3, 2, 10, 0, 0)
+    panes = kpis.pane_aggregate(spark.createDataFrame([("Gris", sale)], "color string, sale_ts timestamp"), ["color"], [kpis.UNITS])
+    assert kpis.choose_window_plan(panes, ["color"], 120, 30) == "range"
+    assert kpis.windows_from_pane_table(panes, ["color"], [kpis.UNITS]).count() == 120

@@ -7,10 +7,9 @@ Every windowed result carries ``window_start``, ``window_end`` and
 Sliding windows (one hour, every 30 s) put each line in 120 windows. Instead
 of expanding lines 120-fold, lines are first summed into 30-second panes per
 key (partial aggregation absorbs hot keys before the shuffle). Panes then
-become windows by one of two exact plans, chosen by pane density: expansion
-of each pane to its windows inside key partitions (cheapest when panes are
-sparse), or one row per distinct window start summed with a range frame
-(linear in panes plus windows, for dense keys at large scale).
+become windows by one of two exact plans: expansion of each pane to its windows
+inside key partitions (cheapest when a window has few panes), or a range frame
+over the windows at which the result changes, repeated up to the next change.
 """
 
 from __future__ import annotations
@@ -115,8 +114,7 @@ def sliding_kpi(lines: DataFrame, keys: list[str], measures: list[Measure], size
 
     Lines are first summed into panes of one slide per key. ``plan`` picks how
     panes become windows: ``expand`` (each pane to every window holding it),
-    ``range`` (each window start generated once, panes summed by a range
-    frame) or ``auto``, which materialises the pane table with ``checkpoint()``
+    ``range`` (panes summed by a range frame wherever the result changes) or ``auto``, which materialises the pane table with ``checkpoint()``
     and picks the cheaper plan for its density (:func:`choose_window_plan`).
     Spark's ``window`` expression is used when the slide does not divide the size.
     """
@@ -149,19 +147,18 @@ RANGE_PLAN_ROW_COST = 6
 
 
 def choose_window_plan(panes: DataFrame, keys: list[str], panes_per_window: int, slide_seconds: int) -> str:
-    """``range`` when panes are dense enough that generating each window start once pays off.
+    """``range`` when windows are so long that combining panes only where the result changes pays off.
 
-    Expansion handles ``panes_per_window`` rows per pane; the range plan handles
-    one row per pane plus one per distinct window start, at most the key's span
-    in slides plus one window. Sparse keys gain nothing from it, dense ones
-    (a pane in most slides) up to ``panes_per_window`` times.
+    Expansion combines ``panes_per_window`` rows per pane; the range plan handles
+    one row per pane plus one per change, at most two per pane and at most
+    the key's span in slides plus one window.
     """
     step = slide_seconds * MICROS
     span = (F.max(F.unix_micros("pane_start")) - F.min(F.unix_micros("pane_start"))) / F.lit(step) + F.lit(1)
     per_key = panes.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), span.alias("span"))
     row = per_key.agg(
         F.sum("n").alias("panes"),
-        F.sum(F.least(F.col("span") + F.lit(panes_per_window - 1), F.col("n") * F.lit(panes_per_window)))
+        F.sum(F.least(F.col("span") + F.lit(panes_per_window - 1), F.col("n") * F.lit(2)))
         .alias("starts")).first()
     if not row["panes"]:
         return "expand"
@@ -201,29 +198,32 @@ def windows_from_panes(panes: DataFrame, keys: list[str], measures: list[Measure
                        slide_seconds: int = SLIDE) -> DataFrame:
     """Combine pane results into every sliding window holding at least one pane (range plan).
 
-    Each pane adds only the window starts no earlier pane of its key already
-    produced (those after the previous pane, up to the pane itself), so every
-    window start is generated once; a range frame of one window length then
-    sums the panes of each window. Work is linear in panes plus windows, and
-    a key's partition never holds more than two rows per slide of the period,
-    however hot the key is. Both window functions share one partitioning.
+    From one window to the next the result changes only where a pane enters or
+    leaves. So each pane adds two window starts, the first that holds it and the
+    first after it, and a range frame of one window length combines the panes of
+    these windows alone. Each result is then repeated for the starts up to the
+    next change. A key's partition never holds more than three rows per pane,
+    however hot the key is, and all window functions share one partitioning.
     """
     size_us = size_seconds * MICROS
     step = slide_seconds * MICROS
     by_key = Window.partitionBy(*keys)
     t = F.unix_micros("pane_start")
-    prev = F.lag(t).over(by_key.orderBy("pane_start"))
-    first_new = F.when(prev.isNull(), t - F.lit(size_us - step)).otherwise(
-        F.greatest(t - F.lit(size_us - step), prev + F.lit(step)))
+    # The start after a pane is left out where another pane enters at the same time.
+    enters = F.max("_t").over(by_key.orderBy("_t").rangeBetween(size_us, size_us))
     value_fields = [c for m in measures for c in ([m.name] + ([f"{m.name}__ord"] if m.kind == "max_by" else []))]
-    pane_row = F.struct(t.alias("t"), F.lit(False).alias("is_start"), *[F.col(c) for c in value_fields])
     null_values = [F.lit(None).cast(panes.schema[c].dataType).alias(c) for c in value_fields]
-    start_rows = F.transform(F.sequence(F.col("_first"), t, F.lit(step)),
-                             lambda s: F.struct(s.alias("t"), F.lit(True).alias("is_start"), *null_values))
-    rows = (panes.withColumn("_first", first_new)
-            .select(*keys, F.inline(F.concat(F.array(pane_row), start_rows))))
+
+    def start_row(at: Column) -> Column:
+        return F.struct(at.alias("t"), F.lit(True).alias("is_start"), *null_values)
+
+    pane_row = F.struct(F.col("_t").alias("t"), F.lit(False).alias("is_start"), *[F.col(c) for c in value_fields])
+    first, after = start_row(F.col("_t") - F.lit(size_us - step)), start_row(F.col("_t") + F.lit(step))
+    rows = (panes.withColumn("_t", t).withColumn("_enters", enters)
+            .select(*keys, F.inline(F.when(F.col("_enters").isNull(), F.array(pane_row, first, after))
+                                    .otherwise(F.array(pane_row, first)))))
     frame = by_key.orderBy("t").rangeBetween(0, size_us - 1)
-    over = []
+    over = [F.count(F.when(~F.col("is_start"), True)).over(frame).alias("_panes")]
     for m in measures:
         if m.kind in ("sum", "count", "money"):
             over.append(F.sum(m.name).over(frame).alias(m.name))
@@ -232,9 +232,13 @@ def windows_from_panes(panes: DataFrame, keys: list[str], measures: list[Measure
         else:
             best = F.max(F.struct(F.col(f"{m.name}__ord").alias("o"), F.col(m.name).alias("v"))).over(frame)
             over.append(best["v"].alias(m.name))
-    windows = rows.select(*keys, "t", "is_start", *over).filter(F.col("is_start"))
-    out = windows.select(F.timestamp_micros("t").alias("window_start"),
-                         F.timestamp_micros(F.col("t") + F.lit(size_us)).alias("window_end"),
+    changes = rows.select(*keys, "t", "is_start", *over).filter(F.col("is_start"))
+    changes = changes.withColumn("_next", F.lead("t").over(by_key.orderBy("t")))
+    # Of two changes at the same time, the first has no window.
+    starts = F.when(F.col("_next") > F.col("t"), F.sequence(F.col("t"), F.col("_next") - F.lit(step), F.lit(step)))
+    windows = changes.filter(F.col("_panes") > 0).select(*keys, *[m.name for m in measures], F.explode(starts).alias("_start"))
+    out = windows.select(F.timestamp_micros("_start").alias("window_start"),
+                         F.timestamp_micros(F.col("_start") + F.lit(size_us)).alias("window_end"),
                          *keys, *[m.name for m in measures])
     return _finish(out, measures)
 
