@@ -84,3 +84,9 @@ def test_restating_twice_changes_nothing(spark, tmp_path):
     right = queries.brand_sales_table(spark, folder("sf0.001"))
     assert right.join(table.read(spark), ["hour", "brand", "revenue"], "left_anti").isEmpty()
     assert len([name for name in os.listdir(table.batches) if name.startswith("table_version=")]) == 2
+
+
+def test_keyed_table_reads_only_the_named_columns(spark, tmp_path):
+    table = sinks.KeyedTable(str(tmp_path), ["k"], ["at"])
+    table.write_batch(spark.createDataFrame([(1, 2, "new", "x"), (1, 1, "old", "y")], "k int, at int, v string, w string"), 0)
+    assert [row.asDict() for row in table.read(spark, columns=["v"]).collect()] == [{"k": 1, "at": 2, "v": "new"}]

@@ -84,7 +84,7 @@ class KeyedTable:
             self.write_batch(transform(batch) if transform else batch, batch_id)
         return write
 
-    def _current(self, spark: SparkSession, where: Column | None = None) -> DataFrame | None:
+    def _current(self, spark: SparkSession, where: Column | None = None, columns: list[str] | None = None) -> DataFrame | None:
         snapshot = finished_versions(spark, self.snapshots)[-1:]
         since = [n for n in finished_versions(spark, self.batches) if not snapshot or n > snapshot[0]]
         parts = [self._load(spark, path, numbers) for path, numbers in ((self.snapshots, snapshot), (self.batches, since)) if numbers]
@@ -93,18 +93,22 @@ class KeyedTable:
         rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         if where is not None:
             rows = rows.where(where)
+        if columns is not None:
+            rows = rows.select(*dict.fromkeys([*self.keys, *self.order, *columns, BATCH_COLUMN]))
         values = [c for c in rows.columns if c not in self.keys]
         rank = F.struct(*self.order, BATCH_COLUMN)
         latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), rank).alias("_last"))
         return latest.select(*[F.col(c) if c in self.keys else F.col(f"_last.{c}").alias(c) for c in rows.columns])
 
-    def read(self, spark: SparkSession, empty_schema: StructType | str | None = None, where: Column | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, empty_schema: StructType | str | None = None, where: Column | None = None,
+             columns: list[str] | None = None) -> DataFrame:
         """The current table: one row per key, from the last write.
 
-        ``where`` restricts it by key or partition columns. A table no batch has
+        ``where`` restricts it by key or partition columns, ``columns`` names the values
+        to read beside the keys and order columns. A table no batch has
         written yet reads as empty with ``empty_schema``.
         """
-        rows = self._current(spark, where)
+        rows = self._current(spark, where, columns)
         if rows is not None:
             return rows.drop(BATCH_COLUMN)
         if empty_schema is None:

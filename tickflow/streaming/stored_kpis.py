@@ -24,6 +24,8 @@ from tickflow.streaming.sinks import KeyedTable
 
 STORE, BRAND, COUNTRY, PRODUCT, COLOR = SOURCES = ("store", "brand", "country", "product", "color")
 _EARLIEST = ["sale_ts", "ticket_id", "item_pos", "topic_partition", "msg_offset"]
+# What the KPI tables need of a stored line, beside its key.
+_KPI_INPUT = ["sale_ts", "ticket_id", "store_id", *STORE_COLUMNS, "price", "model", "product_class", "color"]
 _TABLE_KEYS = {BRAND: ["hour", "brand"], COUNTRY: ["hour", "country"], COLOR: ["hour", "color"],
                PRODUCT: ["hour", "brand", "model", "product_class"], STORE: ["store_id"]}
 
@@ -98,7 +100,8 @@ class StoredKpis:
             return F.unix_micros(hour_start(F.col(column))).isin(around[reach])
 
         days = spark.createDataFrame([(hour,) for hour in around[2]], "us long").select(_day(F.timestamp_micros("us"))).distinct()
-        stored = self.lines.read(spark, where=F.col("day").isin([row[0] for row in days.collect()]) & in_hours("sale_ts", 2)).persist()
+        near = F.col("day").isin([row[0] for row in days.collect()]) & in_hours("sale_ts", 2)
+        stored = self.lines.read(spark, where=near, columns=_KPI_INPUT).persist()
         try:
             for source in self.sources:
                 self.tables[source].write_batch(self._rows(spark, source, stored, new, in_hours, batch_id), batch_id)
