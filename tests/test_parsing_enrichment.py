@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tickflow.functions import tickets
 from tickflow.operators import enrich, ingest, reports
 from tickflow.schemas import FEED_SCHEMA, LOOKUP_HASH_SCHEMA, LOOKUP_UPDATES_SCHEMA
 from tickflow.sources.feed import distinct_messages
@@ -201,3 +202,21 @@ def test_live_dimensions_refuse_two_values_too(spark):
     edits = spark.createDataFrame([], LOOKUP_UPDATES_SCHEMA)
     with pytest.raises(Exception, match="two values"):
         change_history(conflict, edits).collect()
+
+
+def test_plain_tickets_are_taken_apart_without_a_full_parse(spark):
+    # Made-up texts: plain ones first, then texts that look plain but need the full parse.
+    plain = [ticket(1, '["771:1.00"]'), ticket(2, '["a,b" , "]","",","]', metodoPago='""', id_Tienda='"088"'), " " + ticket(-3, '[""]') + "\n"]
+    other = [ticket(4, '["a\\"b"]'), ticket(5, "[]"), ticket(6, '["a"]', fecha='1,"fecha":2'), ticket(7, '["a"]', id_Tienda="01"),
+             ticket(8, '["a",]'), ticket(9, '["a"]', metodoPago="5"), ticket(10, '["a"]', id_Tienda="9999999999999999999"),
+             '1\x012\x013\x01"x\x01"a', ticket(11, '["a"]')[:-1] + ",}"]
+    texts = spark.createDataFrame(list(enumerate(plain + other)), "n int, value string")
+    parts = tickets._plain_parts(F.col("value"))
+    assert [r[0] for r in texts.where((F.size(parts) == 5) & ~F.array_contains(parts, "")).select("n").sort("n").collect()] == [0, 1, 2]
+    rows = ingest.parse_tickets(texts).sort("n").collect()
+    assert [(r.ticket_id, r.store_id, r.payment_method, r["items"], r.status) for r in rows[:3]] == [
+        (1, 88, "Vale", ["771:1.00"], None), (2, 88, "", ["a,b", "]", "", ","], None), (-3, 88, "Vale", [""], None)]
+    assert rows[1].items_quoted == [True] * 4
+    assert rows[3]["items"] == ['a"b'] and rows[4]["items"] == []
+    assert [r.status for r in rows[3:]] == [None, None, "malformed_json", "malformed_json", "malformed_json", "bad_field", "bad_field",
+                                            "malformed_json", "malformed_json"]
