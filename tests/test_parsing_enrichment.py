@@ -220,3 +220,9 @@ def test_plain_tickets_are_taken_apart_without_a_full_parse(spark):
     assert rows[3]["items"] == ['a"b'] and rows[4]["items"] == []
     assert [r.status for r in rows[3:]] == [None, None, "malformed_json", "malformed_json", "malformed_json", "bad_field", "bad_field",
                                             "malformed_json", "malformed_json"]
+
+
+def test_cached_messages_keep_only_rejected_texts(feed, dims):
+    cached = enrich.without_used_texts(enrich.classify_messages(feed, dims))
+    assert cached.where("reason is null and value is not null").isEmpty()
+    assert cached.where("reason is not null and value is not null").count() > 5

@@ -119,7 +119,7 @@ def start_enrichment(feed: DataFrame, load_dimensions, lines: KeyedTable, quaran
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         dims = load_dimensions()
-        classified = enrich.classify_messages(distinct_messages(batch), dims).persist()
+        classified = enrich.without_used_texts(enrich.classify_messages(distinct_messages(batch), dims)).persist()
         try:
             items = enrich.classify_items(classified, dims)
             lines.write_batch(enrich.lines_from_items(items), batch_id)
