@@ -39,6 +39,18 @@ def test_corrections_stand_until_the_stream_writes_the_key_again(spark, tmp_path
     assert dict(table.read(spark).collect()) == {"a": 3, "b": 2}
 
 
+def test_one_batch_of_distinct_keys_is_read_without_a_shuffle(spark, tmp_path, capsys):
+    table = sinks.KeyedTable(str(tmp_path / "t"), ["k"], distinct_keys=True)
+    table.write_batch(_rows(spark, ("a", 1), ("b", 1)), 0)
+    table.read(spark).explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert dict(table.read(spark).collect()) == {"a": 1, "b": 1}
+    table.write_batch(_rows(spark, ("b", 2)), 1)
+    assert dict(table.read(spark).collect()) == {"a": 1, "b": 2}
+    table.write_snapshot(spark)
+    assert dict(table.read(spark).collect()) == {"a": 1, "b": 2}
+
+
 @pytest.fixture(scope="module")
 def catalog(spark):
     return Catalog(spark, folder("sf0.001"))

@@ -66,7 +66,7 @@ def read_ticket_stream(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_ticket_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Valid tickets written by the streaming ingestion (rejects go to its quarantine table)."""
     cat, run = Catalog(spark, folder), _Run(spark, "ingest_ticket_feed")
-    tickets = KeyedTable(run.path("tickets"), ["topic_partition", "msg_offset"])
+    tickets = KeyedTable(run.path("tickets"), ["topic_partition", "msg_offset"], distinct_keys=True)
     quarantine = KeyedTable(run.path("quarantine"), ["topic_partition", "msg_offset"])
     jobs.await_all(jobs.start_ingest(_feed(cat), tickets, quarantine, run.checkpoint("ingest")))
     return tickets.read(spark)
@@ -84,7 +84,7 @@ def sale_lines_table(spark: SparkSession, folder: str) -> DataFrame:
 def enrich_live_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """Lines enriched per micro-batch against the hash as of each message's arrival."""
     cat, run = Catalog(spark, folder), _Run(spark, "enrich_live_dimensions")
-    lines = KeyedTable(run.path("lines"), ["topic_partition", "msg_offset", "item_pos"])
+    lines = KeyedTable(run.path("lines"), ["topic_partition", "msg_offset", "item_pos"], distinct_keys=True)
     quarantine = KeyedTable(run.path("quarantine"), ["topic_partition", "msg_offset", "item_pos"])
     jobs.await_all(jobs.start_enrichment(_feed(cat), cat.live_dimensions, lines, quarantine,
                                          run.checkpoint("enrich")))
@@ -96,7 +96,7 @@ def arrival_time_brand_sales(spark: SparkSession, folder: str) -> DataFrame:
     cat, run = Catalog(spark, folder), _Run(spark, "arrival_time_brand_sales")
     lines = jobs.line_stream(_feed(cat), cat.dimensions())
     result = jobs.tumbling_stream(lines, ["brand"], time_col="arrival_ts", lateness=None)
-    table = KeyedTable(run.path("brand"), ["window_start", "brand"])
+    table = KeyedTable(run.path("brand"), ["window_start", "brand"], distinct_keys=True)
     jobs.await_all(sinks.upsert_by_key(result, table, run.checkpoint("brand")))
     return table.read(spark)
 
@@ -108,7 +108,7 @@ def arrival_time_store_sales_sliding(spark: SparkSession, folder: str) -> DataFr
     dims = cat.dimensions()
     measures = [kpis.LAST_ARRIVED_SALE, kpis.REVENUE]
     panes = jobs.pane_stream(jobs.line_stream(_feed(cat), dims), ["store_id"], measures, time_col="arrival_ts")
-    table = KeyedTable(run.path("store_panes"), ["store_id", "pane_start"])
+    table = KeyedTable(run.path("store_panes"), ["store_id", "pane_start"], distinct_keys=True)
     jobs.await_all(sinks.upsert_by_key(panes, table, run.checkpoint("store_panes")))
     return kpis.store_sales_sliding_from_panes(table.read(spark), dims.stores, measures)
 
@@ -118,7 +118,7 @@ def stream_brand_sales_watermarked(spark: SparkSession, folder: str) -> DataFram
     cat, run = Catalog(spark, folder), _Run(spark, "stream_brand_sales_watermarked")
     dims = cat.dimensions()
     result = jobs.tumbling_stream(jobs.sale_time_line_stream(_feed(cat), dims), ["brand"])
-    table = KeyedTable(run.path("brand"), ["window_start", "brand"])
+    table = KeyedTable(run.path("brand"), ["window_start", "brand"], distinct_keys=True)
     query = sinks.upsert_by_key(result, table, run.checkpoint("brand"), output_mode="append")
     jobs.await_all(query)
     emitted = table.read(spark, result.schema)
@@ -133,7 +133,7 @@ def stream_store_sales_sliding(spark: SparkSession, folder: str) -> DataFrame:
     dims = cat.dimensions()
     panes = jobs.pane_stream(jobs.sale_time_line_stream(_feed(cat), dims), ["store_id"],
                              tables.STORE_PANE_MEASURES)
-    table = KeyedTable(run.path("store_panes"), ["store_id", "pane_start"])
+    table = KeyedTable(run.path("store_panes"), ["store_id", "pane_start"], distinct_keys=True)
     jobs.await_all(sinks.upsert_by_key(panes, table, run.checkpoint("store_panes")))
     return kpis.store_sales_sliding_from_panes(table.read(spark), dims.stores, tables.STORE_PANE_MEASURES)
 
@@ -143,7 +143,7 @@ def stream_color_units_running(spark: SparkSession, folder: str) -> DataFrame:
     cat, run = Catalog(spark, folder), _Run(spark, "stream_color_units_running")
     lines = jobs.line_stream(_feed(cat), cat.dimensions())
     counts = lines.groupBy("color").agg(F.count(F.lit(1)).alias("units"), F.max("sale_ts").alias("last_sale_ts"))
-    table = KeyedTable(run.path("colors"), ["color"])
+    table = KeyedTable(run.path("colors"), ["color"], distinct_keys=True)
     jobs.await_all(sinks.upsert_by_key(counts, table, run.checkpoint("colors")))
     return table.read(spark).select("color", "units", "last_sale_ts")
 
@@ -166,7 +166,7 @@ def stream_dedup_tickets(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of first messages only: a ticket resent within the resend window is processed once."""
     cat, run = Catalog(spark, folder), _Run(spark, "stream_dedup_tickets")
     lines = jobs.deduplicated_line_stream(_feed(cat), cat.dimensions())
-    table = KeyedTable(run.path("lines"), ["topic_partition", "msg_offset", "item_pos"])
+    table = KeyedTable(run.path("lines"), ["topic_partition", "msg_offset", "item_pos"], distinct_keys=True)
     jobs.await_all(sinks.upsert_by_key(lines, table, run.checkpoint("lines"), output_mode="append"))
     return table.read(spark).select("topic_partition", "msg_offset", "item_pos", "ticket_id", "arrival_ts",
                                     "sale_ts", "store_id", "brand", "product_id", "price")
@@ -180,7 +180,7 @@ def upsert_by_key(spark: SparkSession, folder: str) -> DataFrame:
     dims = cat.dimensions()
     panes = jobs.pane_stream(jobs.sale_time_line_stream(_feed(cat), dims), ["store_id"],
                              tables.STORE_PANE_MEASURES)
-    table = KeyedTable(run.path("store_panes"), ["store_id", "pane_start"])
+    table = KeyedTable(run.path("store_panes"), ["store_id", "pane_start"], distinct_keys=True)
     jobs.await_all(sinks.upsert_by_key(panes, table, run.checkpoint("store_panes")))
     return tables.store_table_from_panes(table.read(spark), dims.stores)
 

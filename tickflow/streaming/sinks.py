@@ -40,14 +40,18 @@ class KeyedTable:
 
     ``partition_by`` names columns that depend on the key alone, such as a day:
     reading with a condition on them opens only the files that can match.
+    ``distinct_keys`` says that no batch holds a key twice; a table of one batch is
+    then read as it is, without a shuffle to find the last write of each key.
     """
 
-    def __init__(self, path: str, keys: list[str], order: list[str] | None = None, partition_by: list[str] | None = None):
+    def __init__(self, path: str, keys: list[str], order: list[str] | None = None, partition_by: list[str] | None = None,
+                 distinct_keys: bool = False):
         self.path = path
         self.batches, self.snapshots = os.path.join(path, "batches"), os.path.join(path, "snapshots")
         self.keys = list(keys)
         self.order = list(order or [])
         self.partition_by = list(partition_by or [])
+        self.distinct_keys = distinct_keys
 
     def _write(self, rows: DataFrame, path: str, number: int) -> None:
         if self.partition_by:
@@ -95,6 +99,8 @@ class KeyedTable:
             rows = rows.where(where)
         if columns is not None:
             rows = rows.select(*dict.fromkeys([*self.keys, *self.order, *columns, BATCH_COLUMN]))
+        if len(snapshot) + len(since) == 1 and (snapshot or self.distinct_keys):
+            return rows
         values = [c for c in rows.columns if c not in self.keys]
         rank = F.struct(*self.order, BATCH_COLUMN)
         latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), rank).alias("_last"))

@@ -62,10 +62,10 @@ class StoredKpis:
 
     def __init__(self, root: str, sources: tuple[str, ...] = SOURCES):
         self.sources = sources
-        self.lines = KeyedTable(os.path.join(root, "lines"), [*LINE_KEY, "day"], partition_by=["day"])
+        self.lines = KeyedTable(os.path.join(root, "lines"), [*LINE_KEY, "day"], partition_by=["day"], distinct_keys=True)
         self.quarantine = KeyedTable(os.path.join(root, "quarantine"), LINE_KEY)
-        self.store_panes = KeyedTable(os.path.join(root, "store_panes"), ["store_id", "pane_start"])
-        self.tables = {name: KeyedTable(os.path.join(root, name), keys) for name, keys in _TABLE_KEYS.items()}
+        self.store_panes = KeyedTable(os.path.join(root, "store_panes"), ["store_id", "pane_start"], distinct_keys=True)
+        self.tables = {name: KeyedTable(os.path.join(root, name), keys, distinct_keys=True) for name, keys in _TABLE_KEYS.items()}
 
     def read(self, spark: SparkSession, source: str) -> DataFrame:
         """A KPI table as it stands."""
@@ -79,7 +79,7 @@ class StoredKpis:
     def write_batch(self, messages: DataFrame, dims: enrich.Dimensions, batch_id: int) -> None:
         """Enrich the messages of one micro-batch and bring all tables up to date."""
         spark = messages.sparkSession
-        classified = enrich.classify_messages(distinct_messages(messages), dims).persist()
+        classified = enrich.without_used_texts(enrich.classify_messages(distinct_messages(messages), dims)).persist()
         try:
             items = enrich.classify_items(classified, dims)
             lines = enrich.lines_from_items(items).withColumn("day", _day(F.col("sale_ts")))
@@ -101,7 +101,9 @@ class StoredKpis:
 
         days = spark.createDataFrame([(hour,) for hour in around[2]], "us long").select(_day(F.timestamp_micros("us"))).distinct()
         near = F.col("day").isin([row[0] for row in days.collect()]) & in_hours("sale_ts", 2)
-        stored = self.lines.read(spark, where=near, columns=_KPI_INPUT).persist()
+        stored = self.lines.read(spark, where=near, columns=_KPI_INPUT)
+        if len(self.sources) > 1:
+            stored = stored.persist()
         try:
             for source in self.sources:
                 self.tables[source].write_batch(self._rows(spark, source, stored, new, in_hours, batch_id), batch_id)
