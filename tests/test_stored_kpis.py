@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from table_folders import folder
-from tickflow.operators import kpis, tables
+from tickflow.operators import baskets, enrich, kpis, tables
 from tickflow.plans import queries, stream_queries
 from tickflow.plans.catalog import Catalog
 from tickflow.streaming import sinks, stored_kpis
@@ -102,3 +102,12 @@ def test_keyed_table_reads_only_the_named_columns(spark, tmp_path):
     table = sinks.KeyedTable(str(tmp_path), ["k"], ["at"])
     table.write_batch(spark.createDataFrame([(1, 2, "new", "x"), (1, 1, "old", "y")], "k int, at int, v string, w string"), 0)
     assert [row.asDict() for row in table.read(spark, columns=["v"]).collect()] == [{"k": 1, "at": 2, "v": "new"}]
+
+
+def test_fact_table_sorts_only_the_columns_asked_for(catalog, capsys):
+    lines = enrich.enrich_sale_lines(catalog.messages(), catalog.dimensions())
+    few = tables.sale_lines_table(lines, baskets.BASKET_COLUMNS)
+    few.explain()
+    latest = [step for step in capsys.readouterr().out.splitlines() if "max_by" in step]
+    assert latest and not any("product_name" in step for step in latest)
+    assert few.exceptAll(tables.sale_lines_table(lines).select(*baskets.BASKET_COLUMNS)).isEmpty()

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BASKET_COLUMNS = ["brand", "ticket_id", "product_class", "model"]
+
 
 def products_bought_together(sale_lines: DataFrame) -> DataFrame:
     """Per brand the pairs of product groups bought in one ticket, and how much more often than by chance.

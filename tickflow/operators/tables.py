@@ -8,6 +8,8 @@ computed here directly in batch, as of a time ``as_of`` (a multiple of the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,14 +35,15 @@ SALE_LINES_TABLE_COLUMNS = [
 ]
 
 
-def sale_lines_table(lines: DataFrame) -> DataFrame:
+def sale_lines_table(lines: DataFrame, columns: Sequence[str] = SALE_LINES_TABLE_COLUMNS) -> DataFrame:
     """The fact table keyed by (brand, ticket_id, item_pos); a resent ticket overwrites its lines.
 
     The line from the latest-arriving message wins, ties to the larger feed position.
+    Only ``columns`` and what decides between lines are sorted and shuffled.
     """
-    latest = latest_per_key(lines, ["brand", "ticket_id", "item_pos"],
-                            ["arrival_ts", "topic_partition", "msg_offset"])
-    return latest.select(*SALE_LINES_TABLE_COLUMNS)
+    keys, order = ["brand", "ticket_id", "item_pos"], ["arrival_ts", "topic_partition", "msg_offset"]
+    needed = lines.select(*dict.fromkeys([*keys, *order, *columns]))
+    return latest_per_key(needed, keys, order).select(*columns)
 
 
 def _as_of_col(as_of) -> Column | None:

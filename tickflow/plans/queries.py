@@ -349,7 +349,7 @@ def daily_sales_cube(spark: SparkSession, folder: str) -> DataFrame:
 
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of product groups in the baskets of each brand, for cross-selling."""
-    return baskets.products_bought_together(sale_lines_table(spark, folder))
+    return baskets.products_bought_together(tables.sale_lines_table(_lines(Catalog(spark, folder)), baskets.BASKET_COLUMNS))
 
 
 def store_attribute_drift(spark: SparkSession, folder: str) -> DataFrame:
