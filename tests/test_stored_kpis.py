@@ -111,3 +111,8 @@ def test_fact_table_sorts_only_the_columns_asked_for(catalog, capsys):
     latest = [step for step in capsys.readouterr().out.splitlines() if "max_by" in step]
     assert latest and not any("product_name" in step for step in latest)
     assert few.exceptAll(tables.sale_lines_table(lines).select(*baskets.BASKET_COLUMNS)).isEmpty()
+
+
+def test_sales_cube_deals_lines_by_message_once(spark, capsys):
+    queries.daily_sales_cube(spark, folder("sf0.001")).explain()
+    assert capsys.readouterr().out.count("hashpartitioning(topic_partition") == 1

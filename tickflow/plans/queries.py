@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from tickflow.operators import baskets, cells, changes, drift, enrich, forecast, ingest, kpis, ranking, reports, running, spellings, tables
 from tickflow.plans.catalog import Catalog
+from tickflow.schemas import MESSAGE_KEY
 from tickflow.session import materialize, work_dir
 from tickflow.sources import lookup
+from tickflow.sources.feed import distinct_messages
 from tickflow.streaming.sinks import KeyedTable
 
 
@@ -344,7 +346,10 @@ def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_sales_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Daily tickets, lines, products, revenue and profit by zone, country, brand and section, with every subtotal."""
-    return reports.daily_sales_cube(_lines(Catalog(spark, folder)))
+    cat = Catalog(spark, folder)
+    # Dealt by message, the lines need no shuffle to find each ticket's first one.
+    messages = distinct_messages(cat.feed().repartition(*MESSAGE_KEY))
+    return reports.daily_sales_cube(enrich.enrich_sale_lines(messages, cat.dimensions()))
 
 
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
