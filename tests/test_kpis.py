@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -194,3 +195,18 @@ def test_windows_of_sparse_keys_are_combined_only_where_they_change(spark):
     panes = kpis.pane_aggregate(spark.createDataFrame([("Gris", sale)], "color string, sale_ts timestamp"), ["color"], [kpis.UNITS])
     assert kpis.choose_window_plan(panes, ["color"], 120, 30) == "range"
     assert kpis.windows_from_pane_table(panes, ["color"], [kpis.UNITS]).count() == 120
+
+
+def test_window_totals_follow_panes_that_enter_and_leave(spark):
+    """Made-up sales in every pane for three hours; the work per pane must not grow with the panes of an hour."""
+    sales = spark.range(2000).select(
+        F.lit("dense").alias("color"), F.timestamp_seconds(F.lit(1772442000) + F.col("id") * 6).alias("sale_ts"),
+        F.timestamp_seconds(F.lit(1772452000) - F.col("id")).alias("arrival_ts"), F.lit(0).alias("topic_partition"),
+        F.col("id").alias("msg_offset"), F.lit(0).alias("item_pos"), F.when(F.col("id") % 700 < 620, F.lit(D("1.25"))).cast(MONEY).alias("price"),
+        (F.col("id") % 7 / 3).alias("weight"))
+    measures = [kpis.LAST_SALE, kpis.REVENUE, kpis.UNITS, kpis.Measure("weight", "sum", "weight"),
+                kpis.Measure("arrived", "max", "arrival_ts"), kpis.Measure("by_arrival", "max_by", "sale_ts", kpis.LAST_ARRIVED_SALE.order)]
+    expand, ranged = (kpis.sliding_kpi(sales, ["color"], measures, plan=p) for p in ("expand", "range"))
+    assert expand.exceptAll(ranged).isEmpty() and ranged.exceptAll(expand).isEmpty()
+    plan = kpis.sliding_kpi(sales, ["color"], measures[:3])._jdf.queryExecution().optimizedPlan().toString()
+    assert set(re.findall(r"specifiedwindowframe\(RangeFrame, ([^,]*),", plan)) == {"unboundedpreceding$()"}

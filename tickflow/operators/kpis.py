@@ -8,8 +8,8 @@ Sliding windows (one hour, every 30 s) put each line in 120 windows. Instead
 of expanding lines 120-fold, lines are first summed into 30-second panes per
 key (partial aggregation absorbs hot keys before the shuffle). Panes then
 become windows by one of two exact plans: expansion of each pane to its windows
-inside key partitions (cheapest when a window has few panes), or a range frame
-over the windows at which the result changes, repeated up to the next change.
+inside key partitions (cheapest when a window has few panes), or running totals
+over the panes that enter and leave, repeated up to the next change.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, FractionalType
 
 from tickflow.functions.timefmt import MICROS, bucket_start, shift_seconds
 from tickflow.schemas import MONEY
@@ -114,8 +114,9 @@ def sliding_kpi(lines: DataFrame, keys: list[str], measures: list[Measure], size
 
     Lines are first summed into panes of one slide per key. ``plan`` picks how
     panes become windows: ``expand`` (each pane to every window holding it),
-    ``range`` (panes summed by a range frame wherever the result changes) or ``auto``, which materialises the pane table with ``checkpoint()``
-    and picks the cheaper plan for its density (:func:`choose_window_plan`).
+    ``range`` (running totals over the panes that enter and leave) or ``auto``, which takes
+    ``range`` for windows of many panes. For others it materialises the pane table with
+    ``checkpoint()`` and picks the cheaper plan for its density (:func:`choose_window_plan`).
     Spark's ``window`` expression is used when the slide does not divide the size.
     """
     if size_seconds % slide_seconds != 0:
@@ -127,23 +128,29 @@ def sliding_kpi(lines: DataFrame, keys: list[str], measures: list[Measure], size
         return _finish(out, measures)
 
     panes = pane_aggregate(lines, keys, measures, slide_seconds, time_col)
-    return windows_from_pane_table(panes, keys, measures, size_seconds, slide_seconds, plan)
+    return windows_from_pane_table(panes, keys, measures, size_seconds, slide_seconds, plan, time_col)
 
 
 def windows_from_pane_table(panes: DataFrame, keys: list[str], measures: list[Measure], size_seconds: int = HOUR,
-                            slide_seconds: int = SLIDE, plan: str = "auto") -> DataFrame:
-    """Sliding windows from a table of pane partial results (``keys``, ``pane_start``, measures)."""
+                            slide_seconds: int = SLIDE, plan: str = "auto", time_col: str = "sale_ts") -> DataFrame:
+    """Sliding windows from a table of pane partial results (``keys``, ``pane_start``, measures).
+
+    ``time_col`` is the column by which the lines were put into panes.
+    """
+    if plan == "auto" and size_seconds // slide_seconds > MOST_RANGE_ROWS * RANGE_PLAN_ROW_COST:
+        plan = "range"  # cheaper at any density
     if plan == "auto":
         checkpoint_root(panes.sparkSession)
         panes = panes.checkpoint()
         plan = choose_window_plan(panes, keys, size_seconds // slide_seconds, slide_seconds)
     if plan == "range":
-        return windows_from_panes(panes, keys, measures, size_seconds, slide_seconds)
+        return windows_from_panes(panes, keys, measures, size_seconds, slide_seconds, time_col)
     return windows_by_expansion(panes, keys, measures, size_seconds, slide_seconds)
 
 
 # Per-row cost of the range-frame plan relative to the expansion plan (measured on local[8]).
 RANGE_PLAN_ROW_COST = 6
+MOST_RANGE_ROWS = 3  # rows per pane that the range plan is taken to handle at most
 
 
 def choose_window_plan(panes: DataFrame, keys: list[str], panes_per_window: int, slide_seconds: int) -> str:
@@ -194,53 +201,59 @@ def windows_by_expansion(panes: DataFrame, keys: list[str], measures: list[Measu
     return _finish(out.select("window_start", "window_end", *keys, *[m.name for m in measures]), measures)
 
 
+def _follows_time(measure: Measure, time_col: str) -> bool:
+    """Whether a later pane always holds a larger value of a maximum."""
+    return measure.column == time_col if measure.kind == "max" else measure.order[:1] == (time_col,)
+
+
 def windows_from_panes(panes: DataFrame, keys: list[str], measures: list[Measure], size_seconds: int = HOUR,
-                       slide_seconds: int = SLIDE) -> DataFrame:
+                       slide_seconds: int = SLIDE, time_col: str = "sale_ts") -> DataFrame:
     """Combine pane results into every sliding window holding at least one pane (range plan).
 
     From one window to the next the result changes only where a pane enters or
-    leaves. So each pane adds two window starts, the first that holds it and the
-    first after it, and a range frame of one window length combines the panes of
-    these windows alone. Each result is then repeated for the starts up to the
-    next change. A key's partition never holds more than three rows per pane,
-    however hot the key is, and all window functions share one partitioning.
+    leaves. So each pane becomes two rows, one at the first window start that holds
+    it and one, with its sums negated, at the first start after it. Running totals
+    over these rows are the windows' sums, and the latest pane to enter has the
+    largest value of all that rises with ``time_col``. The work per pane therefore does
+    not grow with the panes that share its windows. Only other maxima, and sums of
+    floating-point numbers, are taken anew over each window's panes. Each result
+    is then repeated for the starts up to the next change.
     """
-    size_us = size_seconds * MICROS
-    step = slide_seconds * MICROS
-    by_key = Window.partitionBy(*keys)
-    t = F.unix_micros("pane_start")
-    # The start after a pane is left out where another pane enters at the same time.
-    enters = F.max("_t").over(by_key.orderBy("_t").rangeBetween(size_us, size_us))
-    value_fields = [c for m in measures for c in ([m.name] + ([f"{m.name}__ord"] if m.kind == "max_by" else []))]
-    null_values = [F.lit(None).cast(panes.schema[c].dataType).alias(c) for c in value_fields]
-
-    def start_row(at: Column) -> Column:
-        return F.struct(at.alias("t"), F.lit(True).alias("is_start"), *null_values)
-
-    pane_row = F.struct(F.col("_t").alias("t"), F.lit(False).alias("is_start"), *[F.col(c) for c in value_fields])
-    first, after = start_row(F.col("_t") - F.lit(size_us - step)), start_row(F.col("_t") + F.lit(step))
-    rows = (panes.withColumn("_t", t).withColumn("_enters", enters)
-            .select(*keys, F.inline(F.when(F.col("_enters").isNull(), F.array(pane_row, first, after))
-                                    .otherwise(F.array(pane_row, first)))))
-    frame = by_key.orderBy("t").rangeBetween(0, size_us - 1)
-    over = [F.count(F.when(~F.col("is_start"), True)).over(frame).alias("_panes")]
+    size_us, step = size_seconds * MICROS, slide_seconds * MICROS
+    by_time = Window.partitionBy(*keys).orderBy("_t")
+    so_far = by_time.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = by_time.rangeBetween(step - size_us, Window.currentRow)
+    enters = [(F.unix_micros("pane_start") - F.lit(size_us - step)).alias("_t"), F.lit(1).cast("bigint").alias("_panes")]
+    leaves = [(F.unix_micros("pane_start") + F.lit(step)).alias("_t"), F.lit(-1).cast("bigint").alias("_panes")]
+    results = [F.sum("_panes").over(so_far).alias("_panes")]
     for m in measures:
+        value, kind = F.col(m.name), panes.schema[m.name].dataType
         if m.kind in ("sum", "count", "money"):
-            over.append(F.sum(m.name).over(frame).alias(m.name))
-        elif m.kind == "max":
-            over.append(F.max(m.name).over(frame).alias(m.name))
-        else:
-            best = F.max(F.struct(F.col(f"{m.name}__ord").alias("o"), F.col(m.name).alias("v"))).over(frame)
-            over.append(best["v"].alias(m.name))
-    changes = rows.select(*keys, "t", "is_start", *over).filter(F.col("is_start"))
-    changes = changes.withColumn("_next", F.lead("t").over(by_key.orderBy("t")))
-    # Of two changes at the same time, the first has no window.
-    starts = F.when(F.col("_next") > F.col("t"), F.sequence(F.col("t"), F.col("_next") - F.lit(step), F.lit(step)))
-    windows = changes.filter(F.col("_panes") > 0).select(*keys, *[m.name for m in measures], F.explode(starts).alias("_start"))
-    out = windows.select(F.timestamp_micros("_start").alias("window_start"),
-                         F.timestamp_micros(F.col("_start") + F.lit(size_us)).alias("window_end"),
-                         *keys, *[m.name for m in measures])
-    return _finish(out, measures)
+            enters.append(value)
+            if isinstance(kind, FractionalType) and not isinstance(kind, DecimalType):
+                leaves.append(F.lit(None).cast(kind).alias(m.name))
+                results.append(F.sum(m.name).over(inside).alias(m.name))
+                continue
+            held = F.when(value.isNotNull(), F.lit(1)).otherwise(F.lit(0))
+            enters.append(held.alias(f"{m.name}__held"))
+            leaves += [(-value).alias(m.name), (-held).alias(f"{m.name}__held")]
+            results.append(F.when(F.sum(f"{m.name}__held").over(so_far) > 0, F.sum(m.name).over(so_far)).alias(m.name))
+            continue
+        frame = so_far if _follows_time(m, time_col) else inside
+        fields = [m.name] + ([f"{m.name}__ord"] if m.kind == "max_by" else [])
+        enters += [F.col(c) for c in fields]
+        leaves += [F.lit(None).cast(panes.schema[c].dataType).alias(c) for c in fields]
+        results.append(F.max(m.name).over(frame).alias(m.name) if m.kind == "max"
+                       else F.max_by(m.name, f"{m.name}__ord").over(frame).alias(m.name))
+    changes = panes.select(*keys, F.inline(F.array(F.struct(*enters), F.struct(*leaves))))
+    changes = changes.select(*keys, "_t", *results, F.lead("_t").over(by_time).alias("_next"))
+    # Of several changes at the same time, only the last has windows.
+    changes = _finish(changes.filter((F.col("_panes") > 0) & (F.col("_next") > F.col("_t"))), measures)
+    starts = F.sequence(F.col("_t"), F.col("_next") - F.lit(step), F.lit(step))
+    windows = changes.select(*keys, *[m.name for m in measures], F.explode(starts).alias("_start"))
+    return windows.select(F.timestamp_micros("_start").alias("window_start"),
+                          F.timestamp_micros(F.col("_start") + F.lit(size_us)).alias("window_end"),
+                          *keys, *[m.name for m in measures])
 
 
 def total_sales_tumbling(lines: DataFrame, size_seconds: int = 20) -> DataFrame:
@@ -276,27 +289,29 @@ def store_attributes(dims_stores: DataFrame) -> DataFrame:
     return dims_stores.select("store_key", "brand", "section", "country", "store_region", "sales_zone")
 
 
+def _with_store_attributes(sliding: DataFrame, stores: DataFrame) -> DataFrame:
+    """Windows of stores with the store's attributes, joined by number: only keys that are a number's text can match."""
+    number = F.col("store_key").try_cast("bigint")
+    attrs = store_attributes(stores).withColumn("_number", number).where(F.col("_number").cast("string") == F.col("store_key"))
+    out = sliding.join(attrs, F.col("store_id") == F.col("_number"), "left")
+    return out.select("window_start", "window_end", "store_id", "brand", "section", "country", "store_region",
+                      "sales_zone", "last_sale_ts", "revenue")
+
+
 def store_sales_sliding(lines: DataFrame, stores: DataFrame, time_col: str = "sale_ts") -> DataFrame:
     """Revenue per store over sliding hours, with the store's attributes.
 
     Attributes are joined after aggregation (broadcast, bounded by the store
-    table), keeping strings out of the 120-fold window expansion.
+    table), keeping strings out of the work on panes and windows.
     """
     last = LAST_SALE if time_col == "sale_ts" else LAST_ARRIVED_SALE
-    sliding = sliding_kpi(lines, ["store_id"], [last, REVENUE], time_col=time_col)
-    attrs = store_attributes(stores)
-    out = sliding.join(attrs, F.col("store_id").cast("string") == F.col("store_key"), "left")
-    return out.select("window_start", "window_end", "store_id", "brand", "section", "country", "store_region",
-                      "sales_zone", "last_sale_ts", "revenue")
+    return _with_store_attributes(sliding_kpi(lines, ["store_id"], [last, REVENUE], time_col=time_col), stores)
 
 
-def store_sales_sliding_from_panes(panes: DataFrame, stores: DataFrame, measures: list[Measure]) -> DataFrame:
+def store_sales_sliding_from_panes(panes: DataFrame, stores: DataFrame, measures: list[Measure],
+                                   time_col: str = "sale_ts") -> DataFrame:
     """Per-store sliding windows from a table of per-store pane results, with the store's attributes."""
-    sliding = windows_from_pane_table(panes, ["store_id"], measures)
-    attrs = store_attributes(stores)
-    out = sliding.join(attrs, F.col("store_id").cast("string") == F.col("store_key"), "left")
-    return out.select("window_start", "window_end", "store_id", "brand", "section", "country", "store_region",
-                      "sales_zone", "last_sale_ts", "revenue")
+    return _with_store_attributes(windows_from_pane_table(panes, ["store_id"], measures, time_col=time_col), stores)
 
 
 def product_units_sliding(lines: DataFrame) -> DataFrame:
