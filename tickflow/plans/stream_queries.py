@@ -6,10 +6,8 @@ stop), and returns the table the job wrote. Outputs and checkpoints go to a
 fresh folder below the session's checkpoint folder. Functions that take a
 ``run_folder`` resume there after the last committed batch.
 
-Append-mode jobs emit a window only once the watermark has passed it. When
-the input ends, the windows still open are exactly the batch aggregate of the
-lines for windows ending after the final watermark (no line of such a window
-was ever late), so those are added as the final emission.
+Jobs that emit closed windows write a window only once the feed has passed it. When
+the input ends, the windows still open are added as they stand.
 """
 
 from __future__ import annotations
@@ -24,7 +22,7 @@ from tickflow.plans.catalog import Catalog
 from tickflow.schemas import FEED_SCHEMA, SALE_LINE_COLUMNS
 from tickflow.session import materialize, use_rocksdb_state, work_dir
 from tickflow.sources.feed import distinct_messages, read_feed_stream
-from tickflow.streaming import closed_windows, jobs, sinks, stored_kpis
+from tickflow.streaming import closed_windows, jobs, sinks, stored_kpis, stored_windows
 from tickflow.streaming.change_store import CompactedLog
 from tickflow.streaming.recovery_store import RecoverableLines
 from tickflow.streaming.sinks import KeyedTable
@@ -91,26 +89,29 @@ def enrich_live_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     return lines.read(spark).select(*SALE_LINE_COLUMNS)
 
 
-def arrival_time_brand_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly brand revenue on arrival time, as a stream in update mode into a keyed table."""
-    cat, run = Catalog(spark, folder), _Run(spark, "arrival_time_brand_sales")
-    lines = jobs.line_stream(_feed(cat), cat.dimensions())
-    result = jobs.tumbling_stream(lines, ["brand"], time_col="arrival_ts", lateness=None)
-    table = KeyedTable(run.path("brand"), ["window_start", "brand"], distinct_keys=True)
-    jobs.await_all(sinks.upsert_by_key(result, table, run.checkpoint("brand")))
-    return table.read(spark)
+def _stored_windows(cat: Catalog, run: _Run, dims: enrich.Dimensions, *args, **options) -> stored_windows.StoredWindows:
+    """Run the feed through windows worked out from stored lines."""
+    out = stored_windows.StoredWindows(run.path("tables"), *args, **options)
+    jobs.await_all(stored_windows.start_stored_windows(_feed(cat), lambda: dims, out, run.checkpoint("windows")))
+    return out
 
 
-def arrival_time_store_sales_sliding(spark: SparkSession, folder: str) -> DataFrame:
-    """Sliding per-store revenue on arrival time: 30-second panes kept as stream state and
-    upserted by key, windows derived from the pane table."""
-    cat, run = Catalog(spark, folder), _Run(spark, "arrival_time_store_sales_sliding")
-    dims = cat.dimensions()
-    measures = [kpis.LAST_ARRIVED_SALE, kpis.REVENUE]
-    panes = jobs.pane_stream(jobs.line_stream(_feed(cat), dims), ["store_id"], measures, time_col="arrival_ts")
-    table = KeyedTable(run.path("store_panes"), ["store_id", "pane_start"], distinct_keys=True)
-    jobs.await_all(sinks.upsert_by_key(panes, table, run.checkpoint("store_panes")))
-    return kpis.store_sales_sliding_from_panes(table.read(spark), dims.stores, measures)
+def arrival_time_brand_sales(spark: SparkSession, folder: str, run_folder: str | None = None) -> DataFrame:
+    """Hourly brand revenue on arrival time, as a stream that upserts the hours it touches into a keyed table."""
+    cat, run = Catalog(spark, folder), _Run(spark, "arrival_time_brand_sales", run_folder)
+    out = _stored_windows(cat, run, cat.dimensions(), lambda lines: kpis.brand_sales_hourly(lines, "arrival_ts"), ["window_start", "brand"],
+                          ["brand", "sale_ts", "price"], kpis.HOUR, time_col="arrival_ts")
+    return out.windows.read(spark)
+
+
+def arrival_time_store_sales_sliding(spark: SparkSession, folder: str, run_folder: str | None = None) -> DataFrame:
+    """Sliding per-store revenue on arrival time: 30-second panes upserted by key as the stream
+    touches them, windows derived from the pane table."""
+    cat, run = Catalog(spark, folder), _Run(spark, "arrival_time_store_sales_sliding", run_folder)
+    dims, measures = cat.dimensions(), [kpis.LAST_ARRIVED_SALE, kpis.REVENUE]
+    out = _stored_windows(cat, run, dims, lambda lines: kpis.pane_aggregate(lines, ["store_id"], measures, time_col="arrival_ts"),
+                          ["store_id", "pane_start"], ["store_id", "sale_ts", "price"], kpis.SLIDE, time_col="arrival_ts")
+    return kpis.store_sales_sliding_from_panes(out.windows.read(spark), dims.stores, measures, "arrival_ts")
 
 
 def stream_brand_sales_watermarked(spark: SparkSession, folder: str) -> DataFrame:
