@@ -28,6 +28,9 @@ from tickflow.streaming.recovery_store import RecoverableLines
 from tickflow.streaming.sinks import KeyedTable
 
 
+SALE_TIME_LATENESS = 600  # seconds that a window of sale time stays open after its end
+
+
 class _Run:
     """Folders of one run of a streaming query; a run that is given its old folder goes on where it stopped."""
 
@@ -127,16 +130,14 @@ def stream_brand_sales_watermarked(spark: SparkSession, folder: str) -> DataFram
     return emitted.unionByName(still_open)
 
 
-def stream_store_sales_sliding(spark: SparkSession, folder: str) -> DataFrame:
-    """Sliding per-store revenue on sale time: 30-second panes kept as stream state across
-    restarts and upserted by key; windows derived from the pane table."""
-    cat, run = Catalog(spark, folder), _Run(spark, "stream_store_sales_sliding")
-    dims = cat.dimensions()
-    panes = jobs.pane_stream(jobs.sale_time_line_stream(_feed(cat), dims), ["store_id"],
-                             tables.STORE_PANE_MEASURES)
-    table = KeyedTable(run.path("store_panes"), ["store_id", "pane_start"], distinct_keys=True)
-    jobs.await_all(sinks.upsert_by_key(panes, table, run.checkpoint("store_panes")))
-    return kpis.store_sales_sliding_from_panes(table.read(spark), dims.stores, tables.STORE_PANE_MEASURES)
+def stream_store_sales_sliding(spark: SparkSession, folder: str, run_folder: str | None = None) -> DataFrame:
+    """Sliding per-store revenue on sale time: 30-second panes kept across restarts and
+    upserted by key until they close; windows derived from the pane table."""
+    cat, run = Catalog(spark, folder), _Run(spark, "stream_store_sales_sliding", run_folder)
+    dims, measures = cat.dimensions(), tables.STORE_PANE_MEASURES
+    out = _stored_windows(cat, run, dims, lambda lines: kpis.pane_aggregate(lines, ["store_id"], measures), ["store_id", "pane_start"],
+                          ["store_id", "price"], kpis.SLIDE, lateness_seconds=SALE_TIME_LATENESS)
+    return kpis.store_sales_sliding_from_panes(out.windows.read(spark), dims.stores, measures)
 
 
 def stream_color_units_running(spark: SparkSession, folder: str) -> DataFrame:
