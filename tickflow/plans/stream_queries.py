@@ -53,10 +53,6 @@ def _batch_lines(cat: Catalog, dims: enrich.Dimensions) -> DataFrame:
     return enrich.enrich_sale_lines(cat.messages(), dims)
 
 
-def _after(df: DataFrame, mark) -> DataFrame:
-    return df if mark is None else df.filter(F.col("window_end") > F.lit(mark).cast("timestamp"))
-
-
 def read_ticket_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Each message once (redeliveries dropped), delivered through an exactly-once file sink."""
     cat, run = Catalog(spark, folder), _Run(spark, "read_ticket_stream")
@@ -117,17 +113,16 @@ def arrival_time_store_sales_sliding(spark: SparkSession, folder: str, run_folde
     return kpis.store_sales_sliding_from_panes(out.windows.read(spark), dims.stores, measures, "arrival_ts")
 
 
-def stream_brand_sales_watermarked(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly brand revenue on sale time, each window emitted once after it closes."""
-    cat, run = Catalog(spark, folder), _Run(spark, "stream_brand_sales_watermarked")
-    dims = cat.dimensions()
-    result = jobs.tumbling_stream(jobs.sale_time_line_stream(_feed(cat), dims), ["brand"])
-    table = KeyedTable(run.path("brand"), ["window_start", "brand"], distinct_keys=True)
-    query = sinks.upsert_by_key(result, table, run.checkpoint("brand"), output_mode="append")
-    jobs.await_all(query)
-    emitted = table.read(spark, result.schema)
-    still_open = _after(kpis.brand_sales_hourly(_batch_lines(cat, dims)), jobs.final_watermark(query))
-    return emitted.unionByName(still_open)
+def stream_brand_sales_watermarked(spark: SparkSession, folder: str, run_folder: str | None = None) -> DataFrame:
+    """Hourly brand revenue on sale time, each window emitted once after it closes.
+
+    Those still open when the feed ends are added as they stand.
+    """
+    cat, run = Catalog(spark, folder), _Run(spark, "stream_brand_sales_watermarked", run_folder)
+    out = _stored_windows(cat, run, cat.dimensions(), kpis.brand_sales_hourly, ["window_start", "brand"], ["brand", "price"], kpis.HOUR,
+                          lateness_seconds=SALE_TIME_LATENESS, once=True)
+    still_open = out.still_open(spark)
+    return out.windows.read(spark, still_open.schema).select(still_open.columns).unionByName(still_open)
 
 
 def stream_store_sales_sliding(spark: SparkSession, folder: str, run_folder: str | None = None) -> DataFrame:

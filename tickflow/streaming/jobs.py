@@ -14,8 +14,6 @@ of sale time set a watermark on the enriched lines, so that rejected tickets nev
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -62,15 +60,6 @@ def await_all(*queries) -> None:
             raise RuntimeError(f"streaming query {q.name or q.id} failed: {q.exception()}")
 
 
-def final_watermark(query) -> dt.datetime | None:
-    """The event-time watermark a finished query reached (UTC), or None."""
-    progress = query.lastProgress or {}
-    mark = (progress.get("eventTime") or {}).get("watermark")
-    if not mark:
-        return None
-    return dt.datetime.fromisoformat(mark.replace("Z", "+00:00"))
-
-
 def _window_columns(df: DataFrame) -> DataFrame:
     return df.withColumn("window_start", F.col("window.start")).withColumn("window_end", F.col("window.end")) \
         .drop("window")
