@@ -104,6 +104,17 @@ def test_keyed_table_reads_only_the_named_columns(spark, tmp_path):
     assert [row.asDict() for row in table.read(spark, columns=["v"]).collect()] == [{"k": 1, "at": 2, "v": "new"}]
 
 
+@pytest.mark.parametrize("most", [0, 10])
+def test_fact_table_shuffles_only_lines_written_several_times(spark, tmp_path, monkeypatch, most):
+    monkeypatch.setattr(sinks, "MOST_REWRITTEN", most)
+    table = sinks.KeyedTable(str(tmp_path), ["k"], ["at"], few_rewrites=True)
+    table.write_batch(spark.createDataFrame([("a", 2, 20), ("a", 1, 10), (None, 1, 1), (None, 3, 3), ("b", 1, 5)], "k string, at int, v int"), 0)
+    table.write_batch(spark.createDataFrame([("c", 1, 7), ("b", 1, 6)], "k string, at int, v int"), 1)
+    found = table.read(spark)
+    assert {tuple(row) for row in found.collect()} == {("a", 2, 20), (None, 3, 3), ("b", 1, 6), ("c", 1, 7)} and found.count() == 4
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("LeftAnti") == (most > 0)
+
+
 def test_fact_table_sorts_only_the_columns_asked_for(catalog, capsys):
     lines = enrich.enrich_sale_lines(catalog.messages(), catalog.dimensions())
     few = tables.sale_lines_table(lines, baskets.BASKET_COLUMNS)

@@ -72,7 +72,8 @@ def ingest_ticket_feed(spark: SparkSession, folder: str) -> DataFrame:
 def sale_lines_table(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table kept by the streaming enrichment: latest arrival per (brand, ticket, position)."""
     cat, run = Catalog(spark, folder), _Run(spark, "sale_lines_table")
-    lines = KeyedTable(run.path("sale_lines"), ["brand", "ticket_id", "item_pos"], ["arrival_ts", "topic_partition", "msg_offset"])
+    lines = KeyedTable(run.path("sale_lines"), ["brand", "ticket_id", "item_pos"], ["arrival_ts", "topic_partition", "msg_offset"],
+                       few_rewrites=True)
     quarantine = KeyedTable(run.path("quarantine"), ["topic_partition", "msg_offset", "item_pos"])
     jobs.await_all(jobs.start_enrichment(_feed(cat), cat.dimensions, lines, quarantine, run.checkpoint("facts")))
     return lines.read(spark).select(*tables.SALE_LINES_TABLE_COLUMNS)

@@ -15,9 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickflow.session import materialize
+
 BATCH_COLUMN = "batch"
 SNAPSHOT_EVERY = 50  # batches between two snapshots
 _CORRECTIONS = 1000  # places for corrections after each batch
+MOST_REWRITTEN = 2_000_000  # keys sent to all executors; with more of them, all rows are shuffled
 
 
 def version_folder(path: str, number: int) -> str:
@@ -42,16 +45,18 @@ class KeyedTable:
     reading with a condition on them opens only the files that can match.
     ``distinct_keys`` says that no batch holds a key twice; a table of one batch is
     then read as it is, without a shuffle to find the last write of each key.
+    ``few_rewrites`` says that most keys are written once, as in a fact table: readers
+    then sort and shuffle whole rows only for the other keys.
     """
 
     def __init__(self, path: str, keys: list[str], order: list[str] | None = None, partition_by: list[str] | None = None,
-                 distinct_keys: bool = False):
+                 distinct_keys: bool = False, few_rewrites: bool = False):
         self.path = path
         self.batches, self.snapshots = os.path.join(path, "batches"), os.path.join(path, "snapshots")
         self.keys = list(keys)
         self.order = list(order or [])
         self.partition_by = list(partition_by or [])
-        self.distinct_keys = distinct_keys
+        self.distinct_keys, self.few_rewrites = distinct_keys, few_rewrites
 
     def _write(self, rows: DataFrame, path: str, number: int) -> None:
         if self.partition_by:
@@ -101,11 +106,24 @@ class KeyedTable:
             rows = rows.select(*dict.fromkeys([*self.keys, *self.order, *columns, BATCH_COLUMN]))
         if len(snapshot) + len(since) == 1 and (snapshot or self.distinct_keys):
             return rows
+        return self._last_of_few(rows) if self.few_rewrites else self._last_writes(rows)
+
+    def _last_writes(self, rows: DataFrame) -> DataFrame:
         values = [c for c in rows.columns if c not in self.keys]
         rank = F.struct(*self.order, BATCH_COLUMN)
         latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), rank).alias("_last"))
         return latest.select(*[F.col(c) if c in self.keys else F.col(f"_last.{c}").alias(c) for c in rows.columns])
 
+    def _last_of_few(self, rows: DataFrame) -> DataFrame:
+        """The last writes, found among the rows of keys written several times; all other rows stay where they are."""
+        several = rows.groupBy(*self.keys).count().where("count > 1")
+        several = materialize(several.select(*[F.col(c).alias(f"_several_{c}") for c in self.keys]))
+        if several.count() > MOST_REWRITTEN:
+            return self._last_writes(rows)
+        same = [F.col(c).eqNullSafe(F.col(f"_several_{c}")) for c in self.keys]
+        once, again = (rows.join(F.broadcast(several), same, how) for how in ("left_anti", "left_semi"))
+        return once.unionByName(self._last_writes(again))
+
     def read(self, spark: SparkSession, empty_schema: StructType | str | None = None, where: Column | None = None,
              columns: list[str] | None = None) -> DataFrame:
         """The current table: one row per key, from the last write.
