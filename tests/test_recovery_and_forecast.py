@@ -73,6 +73,16 @@ def test_a_resent_ticket_is_settled_once(tables):
     assert {r["store_id"]: tuple(map(float, r[2:])) for r in rows} == {1: (2, 12, 12, 12, 12), 2: (1, 0, 2, 0, 2)}
 
 
+def test_settling_keeps_texts_of_refused_items_only(tables):
+    messages, live = tables
+    items = recovery.items_at_arrival(messages, live)
+    few = recovery.items_to_settle(items)
+    assert "product_name" not in few.columns
+    assert {(r["reason"] is None, r["token"] is None) for r in few.collect()} == {(True, True), (False, False)}
+    rows, same = (recovery.daily_settlement(recovery.lines_at_arrival(i), recovery.recovered_lines(i, live)).collect() for i in (items, few))
+    assert sorted(rows) == sorted(same)
+
+
 def _sales(spark, rows):
     return spark.createDataFrame([("b", "k", model, _at(60 * 24 * sold), _at(60 * 24 * sent)) for model, sold, sent in rows],
                                  "brand string, product_class string, model string, sale_ts timestamp, arrival_ts timestamp")

@@ -34,9 +34,16 @@ def items_at_arrival(messages: DataFrame, live: enrich.Dimensions) -> DataFrame:
                         F.when(malformed, of_item).otherwise(F.coalesce(of_store, of_item)).alias("reason"))
 
 
+def items_to_settle(items: DataFrame) -> DataFrame:
+    """What the settlement needs of :func:`items_at_arrival`: no attributes, and texts only of refused items, to try them again."""
+    texts = ("payment_method", "product_id", "token")
+    return items.select(*[F.when(F.col("reason").isNotNull(), F.col(c)).alias(c) if c in texts else c for c in _ITEM], "reason")
+
+
 def lines_at_arrival(items: DataFrame) -> DataFrame:
-    """The items that were sale lines when they arrived, in the layout of the fact table."""
-    return enrich.lines_from_items(items.withColumnRenamed("reason", "item_reason"))
+    """The items that were sale lines when they arrived, with those columns of the fact table that ``items`` has."""
+    lines = items.where(F.col("reason").isNull()).withColumn("line_id", enrich.line_id())
+    return lines.select(*[c for c in SALE_LINE_COLUMNS if c in lines.columns])
 
 
 def _usable_stretches(versions: DataFrame, key: str, complete: str) -> DataFrame:

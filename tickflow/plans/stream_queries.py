@@ -316,7 +316,7 @@ def settle_daily_sales(spark: SparkSession, folder: str, run_folder: str | None
     """
     cat, run = Catalog(spark, folder), _Run(spark, "settle_daily_sales", run_folder)
     live = cat.live_dimensions()
-    items = materialize(recovery.items_at_arrival(cat.messages(), live))
+    items = materialize(recovery.items_to_settle(recovery.items_at_arrival(cat.messages(), live)))
     settled = materialize(recovery.daily_settlement(recovery.lines_at_arrival(items), recovery.recovered_lines(items, live)))
     table = KeyedTable(run.path("settled"), ["day", "store_id"])
     changed = settled.exceptAll(table.read(spark, settled.schema).select(settled.columns))
