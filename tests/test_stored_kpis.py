@@ -115,6 +115,12 @@ def test_fact_table_shuffles_only_lines_written_several_times(spark, tmp_path, m
     assert found._jdf.queryExecution().optimizedPlan().toString().count("LeftAnti") == (most > 0)
 
 
+def test_stored_units_are_grouped_once(catalog):
+    """The last pane of an hour is known from the next one, so only the panes themselves need grouping."""
+    lines = enrich.enrich_sale_lines(catalog.messages(), catalog.dimensions()).localCheckpoint()
+    assert tables.product_units_table(lines)._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 1
+
+
 def test_fact_table_sorts_only_the_columns_asked_for(catalog, capsys):
     lines = enrich.enrich_sale_lines(catalog.messages(), catalog.dimensions())
     few = tables.sale_lines_table(lines, baskets.BASKET_COLUMNS)

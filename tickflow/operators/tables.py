@@ -111,8 +111,9 @@ def units_table_from_panes(panes: DataFrame, keys: list[str], as_of=None) -> Dat
         units = F.when(F.col("_next").isNull() & (end > F.unix_micros(cutoff)), last_hour).otherwise(units)
         end = F.least(end, F.unix_micros(cutoff))
     window = F.struct(F.timestamp_micros(end).alias("window_end"), "last_sale_ts", F.coalesce(units, F.col("units")).alias("units"))
-    latest = (panes.select(hour_start(F.col("pane_start")).alias("hour"), *keys, "_start", window.alias("w"))
-              .groupBy("hour", *keys).agg(F.max_by("w", "_start").alias("w")))
+    # A pane is the last of its hour if the key's next one starts in a later hour.
+    last_of_hour = F.col("_next").isNull() | (F.floor(F.col("_next") / F.lit(hour_us)) > F.floor(F.col("_start") / F.lit(hour_us)))
+    latest = panes.select(hour_start(F.col("pane_start")).alias("hour"), *keys, window.alias("w"), last_of_hour.alias("_last")).where("_last")
     return latest.select("hour", *keys, "w.window_end", "w.last_sale_ts", F.col("w.units").cast("bigint").alias("units"))
 
 
